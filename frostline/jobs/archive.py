@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from frostline.session import run_together, use_all_cores
-from frostline.sources.archive_csv import archive_means, malformed_lines, parse_lines, read_export_folder
+from frostline.session import run_together
+from frostline.sources.archive_csv import archive_means, malformed_lines, parse_lines, split_lines
 from frostline.sources.store import Store
 
 
-def land_exports(store: Store, archive_files: DataFrame) -> str:
-    """Unpack a table of file contents into one CSV file each, and return the folder that holds them."""
-    commit = store.export_files.replace(use_all_cores(archive_files))
-    return f"{store.export_files.path}/{commit.folder}"
+def load_exports(store: Store, files: DataFrame) -> DataFrame:
+    """Land the exports in `files`, then rebuild the 3-hour archive history and the quarantine from that folder.
 
-
-def load_exports(store: Store, folder: str) -> DataFrame:
-    """Rebuild the 3-hour archive history, and the quarantine of malformed lines, from the exports in `folder`."""
-    lines = parse_lines(read_export_folder(store.spark, folder))
+    Exports are small and many. They land in a few large, splittable CSV files, in which each line stands
+    unchanged beside its file and its number.
+    """
+    store.landed_lines.replace(split_lines(files))
+    lines = parse_lines(store.landed_lines.read())
     run_together(
         store.spark,
         [

@@ -8,14 +8,14 @@ from frostline.jobs.ingest import export_series
 from frostline.operators import history
 from frostline.plans.workspace import new_store
 from frostline.session import materialize
-from frostline.sources.archive_csv import archive_means, parse_lines
+from frostline.sources.archive_csv import archive_from_files
 from frostline.sources.dataset import read_table
 
 STALE_BEFORE = datetime(2025, 2, 25)
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive_means(parse_lines(read_table(spark, data_dir, "archive_files")))
+    return archive_from_files(read_table(spark, data_dir, "archive_files"))
 
 
 def extend_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.jobs.archive import land_exports, load_exports
+from frostline.jobs.archive import load_exports
 from frostline.jobs.ingest import ingest_downloads, initialise, load_readings
 from frostline.operators.downloads import account_for, first_offers, offered_means
 from frostline.operators.readings import resample, run_windows, usable_readings
 from frostline.plans.workspace import new_store
 from frostline.session import materialize
-from frostline.sources.archive_csv import malformed_lines, parse_lines
+from frostline.sources.archive_csv import malformed_lines, parse_lines, split_lines
 from frostline.sources.dataset import read_table, table_path
 from frostline.sources.feed_json import distinct_downloads, hourly_rows, parse_downloads, rejected_downloads
 
@@ -48,14 +48,13 @@ def read_hourly_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the exports as files, and load that folder into a table of 3-hour means."""
-    store = new_store(spark, data_dir)
-    return load_exports(store, land_exports(store, read_table(spark, data_dir, "archive_files")))
+    """Land the exports as CSV files, and load that folder into a table of 3-hour means."""
+    return load_exports(new_store(spark, data_dir), read_table(spark, data_dir, "archive_files"))
 
 
 def read_hourly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the exports with its place and status. Malformed lines are also quarantined as text."""
-    lines = parse_lines(read_table(spark, data_dir, "archive_files"))
+    lines = parse_lines(split_lines(read_table(spark, data_dir, "archive_files")))
     new_store(spark, data_dir).rejected_lines.replace(malformed_lines(lines))
     return lines.drop("line")
 

@@ -56,8 +56,7 @@ STORED_OBSERVATIONS = f"{OBSERVATIONS}, fetch_id bigint"
 DOWNLOADS = "fetch_id bigint, series_id bigint, feed string, outcome string, offered bigint, inserted bigint"
 REJECTED_DOWNLOADS = f"{FEED_PAYLOADS}, outcome string, reason string"
 FEED_TOTALS = "feed string, n_downloads bigint, n_rejected bigint, offered bigint, inserted bigint"
-EXPORT_FILES = "content string, series_id bigint, file_id bigint"
-REJECTED_LINES = "file_id bigint, line_no int, series_id bigint, line string"
+EXPORT_LINES = "file_id bigint, line_no int, series_id bigint, line string"
 ARCHIVE_HISTORY = f"{OBSERVATIONS}, n_values bigint"
 FIRST_READINGS = (
     "series_id bigint, ts timestamp_ntz, reading_id bigint, feed string, temperature double, n_ignored bigint"

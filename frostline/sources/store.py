@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.sources import schemas
-from frostline.sources.table import JSON_RECORDS, Table, UpsertTable
+from frostline.sources.table import Table, UpsertTable
+
+JSON_RECORDS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+VERBATIM_CSV = {
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 _SERIES_TIME = ("series_id", "ts")
 
@@ -19,15 +27,8 @@ class Store:
         self.downloads = self.table("downloads", schemas.DOWNLOADS)
         self.rejected_downloads = self.table("rejected_downloads", schemas.REJECTED_DOWNLOADS, key=["fetch_id"])
         self.feed_totals = self.table("feed_totals", schemas.FEED_TOTALS)
-        # Each file is closed with CRLF, so that a stray CR at its end stays part of its last line.
-        self.export_files = self.table(
-            "export_files",
-            schemas.EXPORT_FILES,
-            file_format="text",
-            partition_by=["series_id", "file_id"],
-            options={"wholetext": "true", "lineSep": "\r\n"},
-        )
-        self.rejected_lines = self.table("rejected_lines", schemas.REJECTED_LINES)
+        self.landed_lines = self.table("landed_lines", schemas.EXPORT_LINES, file_format="csv", options=VERBATIM_CSV)
+        self.rejected_lines = self.table("rejected_lines", schemas.EXPORT_LINES)
         self.archive_history = self.table("archive_history", schemas.ARCHIVE_HISTORY)
         self.first_readings = self.table("first_readings", schemas.FIRST_READINGS, key=_SERIES_TIME)
         self.reading_means = self.upsert_table("reading_means", schemas.READING_MEANS, "series_id", "feed", "ts")

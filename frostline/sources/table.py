@@ -18,8 +18,6 @@ from pyspark.sql.types import StructType
 from frostline.session import from_records
 from frostline.sources.files import Location
 
-JSON_RECORDS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-
 _MARKER = "_SUCCESS"
 _LINK_NOTE = "_LOCATION"
 _FOLDER_NAME = re.compile(r"(\d+)\.(append|replace|link)\.([\w-]*)")

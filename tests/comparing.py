@@ -44,3 +44,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         if pa.types.is_list(field.type):
             found, wanted = pc.list_flatten(found), pc.list_flatten(wanted)
         np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), tolerance, tolerance, err_msg=field.name)
+
+
+def assert_rows(actual: DataFrame, expected: list[tuple], tolerance: float = 1e-9) -> None:
+    """`actual` holds the `expected` tuples, in any order."""
+    found = actual.toArrow()
+    loose = pa.schema([field.with_nullable(True) for field in found.schema])
+    records = [dict(zip(loose.names, row, strict=True)) for row in expected]
+    assert_same_rows(found, pa.Table.from_pylist(records, loose), tolerance)
