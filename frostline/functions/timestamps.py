@@ -54,11 +54,6 @@ def floor_spans(start: Column | str, end: Column | str, span: timedelta) -> Colu
     return F.call_function("div", micros - F.pmod(micros, width), width)
 
 
-def time_block(ts: Column | str, width: timedelta) -> Column:
-    """A number that never falls as `ts` rises and changes once per `width`."""
-    return whole_spans(time_literal(EPOCH), ts, width)
-
-
 def bucket_start(ts: Column | str, width: timedelta) -> Column:
     """The start of the `width`-long bucket, counted from midnight, that holds `ts`. Drops null times."""
     return F.window(ts, duration(width))["start"]

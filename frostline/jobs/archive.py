@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from frostline.session import run_together
+from frostline.session import cached
 from frostline.sources.archive_csv import archive_means, malformed_lines, parse_lines, split_lines
 from frostline.sources.store import Store
 
@@ -14,12 +14,7 @@ def load_exports(store: Store, files: DataFrame) -> DataFrame:
     unchanged beside its file and its number.
     """
     store.landed_lines.replace(split_lines(files))
-    lines = parse_lines(store.landed_lines.read())
-    run_together(
-        store.spark,
-        [
-            lambda: store.archive_history.replace(archive_means(lines)),
-            lambda: store.rejected_lines.replace(malformed_lines(lines)),
-        ],
-    )
+    with cached(parse_lines(store.landed_lines.read())) as lines:
+        store.rejected_lines.replace(malformed_lines(lines))
+        store.archive_history.replace(archive_means(lines))
     return store.archive_history.read()

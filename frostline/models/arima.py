@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.config import HORIZON, STEP
-from frostline.functions.timestamps import DAY, whole_spans
+from frostline.functions.timestamps import DAY, bucket_start, whole_spans
 from frostline.models.predictors import map_to_arrays
 from frostline.operators.forecasting import forecast_steps
-from frostline.operators.joins import salted_join
+from frostline.operators.joins import lookup_join
 from frostline.operators.readings import resample
 
 SEASON = DAY // STEP
@@ -67,10 +67,10 @@ def _summarise_batch(batch: pa.RecordBatch) -> np.ndarray:
 
 def _stretches(observations: DataFrame) -> DataFrame:
     """Each series' grid values in stretches counted back from its newest one, which ends stretch 0."""
-    on_grid = resample(observations, ["series_id"])
-    ends = on_grid.groupBy("series_id").agg(F.max("ts").alias("last_ts"))
+    newest = observations.where("temperature IS NOT NULL").groupBy("series_id").agg(F.max("ts").alias("ts"))
+    ends = newest.select("series_id", bucket_start("ts", STEP).alias("last_ts"))
     return (
-        salted_join(on_grid, ends, ["series_id"], "ts")
+        lookup_join(resample(observations, ["series_id"]), ends, ["series_id"], "ts")
         .withColumn("age", whole_spans("ts", "last_ts", STEP))
         .groupBy("series_id", "last_ts", F.expr(f"age div {_SLOTS} AS stretch"))
         .agg(F.expr(f"collect_list(struct({_SLOTS - 1} - age % {_SLOTS} AS slot, temperature)) AS points"))

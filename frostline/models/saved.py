@@ -74,11 +74,8 @@ def load_model(models: DataFrame) -> Model:
 
 
 def load_slots(saved_models: DataFrame) -> dict[str, Model]:
-    """Every saved model, by slot. Raises `MissingModelError` if there is none."""
-    records = _fetch(saved_models)
-    if not records:
-        raise MissingModelError("no model has been saved; run the training job first")
-    return {record["slot"]: Model.from_record(record) for record in records}
+    """Every saved model, by slot."""
+    return {record["slot"]: Model.from_record(record) for record in _fetch(saved_models)}
 
 
 def load_serving_model(saved_models: DataFrame) -> Model:

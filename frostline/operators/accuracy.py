@@ -7,7 +7,7 @@ from frostline.functions.measures import error_band, gauge_measures, mae, rmse
 from frostline.functions.periods import in_period
 from frostline.functions.timestamps import DAY, floor_spans
 from frostline.operators.forecast_log import TARGET, batch_starts, join_batches, latest_forecasts, with_step
-from frostline.operators.joins import salted_join
+from frostline.operators.joins import lookup_join, salted_join
 from frostline.operators.quantiles import exact_quantiles
 from frostline.operators.sequences import by_series_time, last_before, top_rows
 
@@ -121,7 +121,7 @@ def regional_accuracy(matches: DataFrame, sites: DataFrame, degrees: int = 5) ->
 def step_accuracy(observations: DataFrame, log: DataFrame) -> DataFrame:
     """The error of all issued forecasts, superseded ones too, per model and step."""
     return (
-        _scored(match_forecasts(observations, with_step(log)))
+        _scored(match_forecasts(observations, with_step(log, log)))
         .groupBy("model_id", "step")
         .agg(F.count("*").alias("n_points"), F.avg("error").alias("bias"), mae().alias("mae"), rmse().alias("rmse"))
     )
@@ -164,15 +164,12 @@ def persistence_skill(observations: DataFrame, log: DataFrame) -> DataFrame:
 
 def open_forecast_ranges(observations: DataFrame, log: DataFrame, low: float = 0.05, high: float = 0.95) -> DataFrame:
     """The latest forecasts beyond each series' last observation, bounded by past errors at the same step."""
-    stepped = with_step(log)
-    errors = _scored(match_forecasts(observations, stepped))
+    errors = _scored(match_forecasts(observations, with_step(log, log)))
     margins = exact_quantiles(errors, ["step"], "error", {"low_error": low, "high_error": high})
 
     ends = observations.groupBy("series_id").agg(F.max("ts").alias("last_ts"))
-    ahead = salted_join(stepped, ends, ["series_id"], "forecast_id", "left").where(
-        "last_ts IS NULL OR target_ts > last_ts"
-    )
-    still_open = latest_forecasts(ahead).where("predicted IS NOT NULL")
+    ahead = lookup_join(log, ends, ["series_id"], "forecast_id", "left").where("last_ts IS NULL OR target_ts > last_ts")
+    still_open = with_step(latest_forecasts(ahead).where("predicted IS NOT NULL"), log)
     return salted_join(still_open, margins, ["step"], "forecast_id", "left").selectExpr(
         *TARGET, "step", "predicted", "predicted + low_error AS lower_bound", "predicted + high_error AS upper_bound"
     )

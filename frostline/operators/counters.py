@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.histogram import LATENCY_HISTOGRAM, Histogram
-from frostline.functions.timestamps import MICROSECOND, MINUTE, bucket_start, duration, time_block, whole_spans
+from frostline.functions.timestamps import MICROSECOND, MINUTE, bucket_start, duration, whole_spans
 from frostline.operators.requests import REFRESH
 from frostline.operators.sequences import Ordering, with_lags
 
 COUNTER = ["instance_id", "endpoint"]
-SAMPLE_BLOCK = timedelta(minutes=10)
 
 
 def _successive_samples(scrapes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each sample once, with the `previous_` value of each of `columns`."""
-    in_time_order = Ordering(COUNTER, ["scraped_at"], time_block("scraped_at", SAMPLE_BLOCK))
+    in_time_order = Ordering(COUNTER, ["scraped_at"], bucket_start("scraped_at", MINUTE))
     samples = scrapes.select(*COUNTER, "scraped_at", *columns).distinct()
     return with_lags(samples, in_time_order, {f"previous_{column}": (column, 1) for column in columns})
 
@@ -32,10 +31,11 @@ def counter_rates(
     the counter taken back beyond the time at which it would have been zero.
     """
     samples = _successive_samples(scrapes.selectExpr("*", f"{counter} AS total").where("total IS NOT NULL"), ["total"])
-    # A window ends with its tick, so each sample is placed just before its own time.
-    ticks = F.window(F.col("scraped_at") - F.lit(MICROSECOND), duration(window), duration(refresh))["end"]
+    # A window includes its tick and not its start, so each sample is placed just before its own time.
+    ticks = F.window("placed_at", duration(window), duration(refresh))["end"]
     windows = (
         samples.selectExpr("*", "IF(total >= previous_total, total - previous_total, total) AS rise")
+        .withColumn("placed_at", F.col("scraped_at") - F.lit(MICROSECOND))
         .groupBy(*COUNTER, ticks.alias("tick"))
         .agg(
             F.count("*").alias("n_samples"),

@@ -9,7 +9,7 @@ from frostline.config import DEFAULT_CUTOFFS, FEATURES, HISTORY_ROWS, Cutoffs
 from frostline.functions.inputs import LAG_COLUMNS, calendar_inputs, rolling_inputs
 from frostline.functions.timestamps import time_literal
 from frostline.operators.history import TAIL_DEFECT, newest_rows, series_tails
-from frostline.operators.joins import salted_join
+from frostline.operators.joins import lookup_join
 from frostline.operators.sequences import by_series_time, with_lags
 
 _TEMPERATURE_LAGS = {name: ("temperature", distance) for distance, name in enumerate(LAG_COLUMNS, start=1)}
@@ -52,7 +52,7 @@ def touched_feature_rows(observations: DataFrame, inserted: DataFrame) -> DataFr
     """
     columns = ["series_id", "ts", "temperature"]
     starts = inserted.groupBy("series_id").agg(F.min("ts").alias("first_new"))
-    affected = salted_join(observations, starts, ["series_id"], "ts")
+    affected = lookup_join(observations, starts, ["series_id"], "ts")
     context = affected.where("ts > first_new").union(newest_rows(affected.where("ts < first_new")))
     stretch = context.selectExpr(*columns, "false AS new_0").union(inserted.selectExpr(*columns, "true AS new_0"))
 

@@ -78,10 +78,10 @@ def join_batches(log: DataFrame, batches: DataFrame) -> DataFrame:
     return rows.join(lookup, ["series_id", "issued_at", "model", "lane"]).drop("model", "lane")
 
 
-def with_step(log: DataFrame) -> DataFrame:
-    """Add `step`: 1 plus the whole 3-hour spans from the batch's earliest target to the row's own."""
+def with_step(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Add to `rows` of the log their `step`: 1 plus the whole 3-hour spans since their batch's earliest target."""
     step = (whole_spans("first_target", "target_ts", STEP) + 1).cast("int")
-    return join_batches(log, batch_starts(log)).withColumn("step", step).drop("first_target")
+    return join_batches(rows, batch_starts(log)).withColumn("step", step).drop("first_target")
 
 
 def audit_batches(log: DataFrame, horizon: int = HORIZON) -> DataFrame:

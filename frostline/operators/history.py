@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from frostline.config import HISTORY_ROWS, STEP
 from frostline.errors import EmptyStoreError
 from frostline.functions.timestamps import MICROSECOND, time_literal, time_text, whole_spans
-from frostline.operators.joins import salted_join
+from frostline.operators.joins import lookup_join
 from frostline.operators.sequences import by_series_time, top_rows, with_lags, with_position
 
 RECENT_ROWS = 15
@@ -36,7 +36,7 @@ def extend_archive(archive: DataFrame, observations: DataFrame) -> DataFrame:
     Stored values are provisional, so they never replace archive rows or fill gaps between them.
     """
     archive_ends = archive.groupBy("series_id").agg(F.max("ts").alias("archive_end"))
-    newer = salted_join(observations, archive_ends, ["series_id"], "ts", "left").where(
+    newer = lookup_join(observations, archive_ends, ["series_id"], "ts", "left").where(
         "archive_end IS NULL OR ts > archive_end"
     )
     columns = ["series_id", "ts", "temperature"]

@@ -1,11 +1,16 @@
-"""A join for keys that may hold a large share of all rows."""
+"""Joins to a per-key lookup, for keys that may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType
+
+from frostline.session import materialize
 
 SALTS = 16
+# At eight bytes a value, a broadcast lookup holds at most 32 MB of data.
+BROADCAST_VALUES = 4_000_000
 
 
 def salted_join(
@@ -20,3 +25,19 @@ def salted_join(
     salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """Like `salted_join`, but if `lookup` proves small it is broadcast and `rows` are not shuffled at all.
+
+    The lookup is computed and counted first, unless the caller has done so and gives its `size` in rows.
+    """
+    if size is None:
+        lookup = materialize(lookup)
+        size = lookup.count()
+    fixed_width = all(isinstance(field.dataType, NumericType | DateType | TimestampNTZType) for field in lookup.schema)
+    if fixed_width and size * len(lookup.columns) <= BROADCAST_VALUES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)

@@ -1,21 +1,20 @@
 """Exact quantiles of groups too large for one task.
 
 `percentile` gathers a group's distinct values in one task's memory. Here each wanted rank is closed in on
-instead: a pass counts the values in equal bins of the range that holds the rank, and the bin in which the
-rank falls becomes the next range. Only the last, short range is ever sorted.
+instead: a pass counts the values per bin, and the bin in which the rank falls is the range that the next pass
+cuts into bins. Only the last, short range is ever sorted.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.operators.joins import salted_join
+from frostline.operators.joins import lookup_join
 from frostline.session import materialize
 
-BINS = 1024
-SORTABLE_ROWS = 50_000
-BROADCAST_ROWS = 100_000
+BINS = 256
+SORTABLE_ROWS = 100_000
 
 
 def exact_quantiles(
@@ -27,37 +26,51 @@ def exact_quantiles(
     """
     values = materialize(rows.selectExpr(*keys, f"{column} AS value").where("value IS NOT NULL"))
     positions = {name: f"({q}D * (n - 1))" for name, q in quantiles.items()}
-    ranks = ", ".join(f"floor({position}), ceil({position})" for position in positions.values())
-    ranges = (
-        values.groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .selectExpr("*", f"explode(array_distinct(array({ranks}))) AS rank", "0L AS below", "n AS size")
-    )
-    while True:
+
+    ranges, n_long = _first_ranges(values, keys, list(positions.values())), None
+    while n_long != 0:
         ranges = materialize(ranges)
         n_ranges, n_long = ranges.selectExpr("count(*)", f"count_if(size > {sortable} AND low < high)").first()
-        ranges = _narrow(values, ranges, keys, sortable, small=n_ranges <= BROADCAST_ROWS)
-        if n_long == 0:
-            break
+        ranges = _narrow(lookup_join(values, ranges, keys, "value", size=n_ranges), keys, sortable)
 
-    def interpolated(position: str) -> str:
-        under, over = (f"max(IF(rank = {side}({position}), low, NULL))" for side in ("floor", "ceil"))
-        return f"{under} + ({over} - {under}) * ({position} - floor({position}))"
-
-    results = [F.expr(interpolated(position)).alias(name) for name, position in positions.items()]
+    results = [_interpolated(position).alias(name) for name, position in positions.items()]
     return ranges.groupBy(*keys, "n").agg(*results).drop("n")
 
 
-def _narrow(values: DataFrame, ranges: DataFrame, keys: Sequence[str], sortable: int, small: bool) -> DataFrame:
+def _bin_measures() -> list[Column]:
+    return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
+
+
+def _in_earlier_bins(keys: Sequence[str]) -> Column:
+    return F.sum("size").over(Window.partitionBy(*keys).orderBy("bin")) - F.col("size")
+
+
+def _holding_the_rank(bins: DataFrame) -> DataFrame:
+    return bins.where("rank >= below AND rank < below + size").drop("bin")
+
+
+def _first_ranges(values: DataFrame, keys: Sequence[str], positions: Sequence[str]) -> DataFrame:
+    """A range for the ranks on both sides of each position. Logarithmic bins need no knowledge of the values."""
+    ranks = ", ".join(f"floor({position}), ceil({position})" for position in positions)
+    return _holding_the_rank(
+        values.groupBy(*keys, F.expr(f"floor(signum(value) * log1p(abs(value)) * {BINS}) AS bin"))
+        .agg(*_bin_measures())
+        .withColumns({"below": _in_earlier_bins(keys), "n": F.sum("size").over(Window.partitionBy(*keys))})
+        .selectExpr("*", f"explode(array_distinct(array({ranks}))) AS rank")
+    )
+
+
+def _narrow(values_with_ranges: DataFrame, keys: Sequence[str], sortable: int) -> DataFrame:
     """Shrink each range to the bin that holds its rank. In a short range, every value is a bin."""
-    joined = values.join(F.broadcast(ranges), list(keys)) if small else salted_join(values, ranges, keys, "value")
-    bin_of_value = f"coalesce(IF(size > {sortable}, width_bucket(value, low, high, {BINS}), NULL), value)"
-    so_far = Window.partitionBy(*keys, "rank").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        joined.where("value BETWEEN low AND high")
-        .groupBy(*keys, "n", "rank", "below", F.expr(bin_of_value).alias("bin"))
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .withColumn("below", F.col("below") + F.sum("size").over(so_far) - F.col("size"))
-        .where("rank >= below AND rank < below + size")
-        .drop("bin")
+    bin_of_value = f"coalesce(IF(size > {sortable}, width_bucket(value, low, high, {BINS}), NULL), value) AS bin"
+    return _holding_the_rank(
+        values_with_ranges.where("value BETWEEN low AND high")
+        .groupBy(*keys, "n", "rank", "below", F.expr(bin_of_value))
+        .agg(*_bin_measures())
+        .withColumn("below", F.col("below") + _in_earlier_bins([*keys, "rank"]))
     )
+
+
+def _interpolated(position: str) -> Column:
+    under, over = (f"max(IF(rank = {side}({position}), low, NULL))" for side in ("floor", "ceil"))
+    return F.expr(f"{under} + ({over} - {under}) * ({position} - floor({position}))")

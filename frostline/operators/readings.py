@@ -14,9 +14,14 @@ from frostline.functions.timestamps import DAY, bucket_start, time_literal
 SETTLING_DAYS = 5
 
 
+def measured(readings: DataFrame) -> DataFrame:
+    """The readings that have a time and a number."""
+    return readings.where(F.isnotnull("ts") & is_number("temperature"))
+
+
 def usable_readings(readings: DataFrame) -> DataFrame:
-    """The readings that have a time and a number, each once. Rows with the same id are whole copies."""
-    return readings.where(F.isnotnull("ts") & is_number("temperature")).distinct()
+    """The `measured` readings, each once. Rows with the same id are whole copies."""
+    return measured(readings).distinct()
 
 
 def resample(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.measures import nan_to_null
-from frostline.functions.timestamps import DAY, time_block
+from frostline.functions.timestamps import MINUTE, bucket_start
 from frostline.operators.joins import salted_join
 from frostline.operators.sequences import Ordering, id_block, top_rows, with_lags, with_position
 
@@ -39,7 +39,7 @@ def unregistered_versions(runs: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy("model_name")
         .agg(F.expr("coalesce(max(version), 0) AS highest"))
     )
-    by_start = Ordering(["model_name"], ["started_at", "run_id"], time_block("started_at", DAY))
+    by_start = Ordering(["model_name"], ["started_at", "run_id"], bucket_start("started_at", MINUTE))
     queued = with_position(pending.where("is_new AND status = 'FINISHED'"), by_start)
     numbered = salted_join(queued, highest, ["model_name"], "run_id").withColumn(
         "version", F.expr("CAST(highest + position AS int)")

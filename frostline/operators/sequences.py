@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from frostline.functions.timestamps import time_block
+from frostline.functions.timestamps import bucket_start
 
 BLOCK = "_block"
 SERIES_BLOCK = timedelta(days=30)
@@ -21,7 +21,7 @@ IDS_PER_BLOCK = 1 << 20
 
 @dataclass(frozen=True)
 class Ordering:
-    """The order of each key's rows. `order` has no ties, and `block` never falls along it."""
+    """The order of each non-null key's rows. `order` has no ties, and `block` never falls along it."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -29,7 +29,8 @@ class Ordering:
 
     def with_block(self, rows: DataFrame) -> DataFrame:
         """Add the column `BLOCK`."""
-        return rows.withColumn(BLOCK, self.block)
+        # A later join would push this filter into only some branches, which then could not share a shuffle.
+        return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in self.keys)).withColumn(BLOCK, self.block)
 
     @property
     def block_keys(self) -> list[str]:
@@ -54,7 +55,7 @@ class Ordering:
 
 def by_series_time(width: timedelta = SERIES_BLOCK) -> Ordering:
     """Each series in order of `ts`. The default block holds 240 rows of the 3-hour grid."""
-    return Ordering(["series_id"], ["ts"], time_block("ts", width))
+    return Ordering(["series_id"], ["ts"], bucket_start("ts", width))
 
 
 def id_block(column: str, size: int = IDS_PER_BLOCK) -> Column:
@@ -107,20 +108,20 @@ def with_running_max(rows: DataFrame, ordering: Ordering, column: str, name: str
 def last_before(probes: DataFrame, rows: DataFrame, ordering: Ordering, column: str) -> DataFrame:
     """Give each probe the last non-null `column` among the rows of its key that come strictly before it.
 
-    Both sides carry the ordering's columns. They are sorted together, so no probe is paired with any row.
+    Both sides carry the ordering's keys and its one order column. They are sorted together, never paired.
     """
-    placed = [*ordering.keys, *ordering.order]
-    known = ordering.with_block(rows.select(*placed, column).where(F.isnotnull(column)))
+    (position,) = ordering.order
+    known = ordering.with_block(rows.select(*ordering.keys, position, column).where(F.isnotnull(column)))
     asked = ordering.with_block(probes).withColumn("_probe", F.lit(True))
     timeline = known.unionByName(asked, allowMissingColumns=True)
 
-    block_end = F.max_by(column, F.when(F.isnull("_probe"), F.struct(*ordering.order)))
+    block_end = F.max_by(column, F.when(F.isnull("_probe"), F.col(position)))
     carried_in = F.last(block_end, ignorenulls=True).over(ordering.earlier_blocks)
     # A seed has null order columns, which puts it at the head of its block.
     seeds = timeline.groupBy(*ordering.block_keys).agg(carried_in.alias(column))
     so_far = (
         Window.partitionBy(*ordering.block_keys)
-        .orderBy(*ordering.order, F.asc_nulls_last("_probe"))
+        .orderBy(position, F.asc_nulls_last("_probe"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostline.jobs.archive import load_exports
 from frostline.jobs.ingest import ingest_downloads, initialise, load_readings
-from frostline.operators.downloads import account_for, first_offers, offered_means
+from frostline.operators.downloads import account_for, first_offers, with_offers
 from frostline.operators.readings import resample, run_windows, usable_readings
 from frostline.plans.workspace import new_store
 from frostline.session import materialize
@@ -34,17 +34,16 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an ingest would make of each download: its outcome, the rows it offers, and how many are new."""
-    parsed = materialize(parse_downloads(distinct_downloads(read_table(spark, data_dir, "feed_payloads"))))
-    offers = offered_means(parsed)
-    inserted = first_offers(offers).join(read_table(spark, data_dir, "observations"), ["series_id", "ts"], "left_anti")
-    return account_for(parsed, offers, inserted)
+    payloads, observations = (read_table(spark, data_dir, name) for name in ("feed_payloads", "observations"))
+    downloads = materialize(with_offers(parse_downloads(distinct_downloads(payloads))))
+    return account_for(downloads, first_offers(downloads).join(observations, ["series_id", "ts"], "left_anti"))
 
 
 def read_hourly_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rows of every usable download. The other downloads are quarantined with a reason."""
     parsed = materialize(parse_downloads(distinct_downloads(read_table(spark, data_dir, "feed_payloads"))))
     new_store(spark, data_dir).rejected_downloads.replace(rejected_downloads(parsed))
-    return hourly_rows(parsed).drop("run_at")
+    return hourly_rows(parsed)
 
 
 def load_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,46 +1,48 @@
 """The API's raw log, in which request lines mix with other messages, stack traces and cut lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.functions.parsing import evaluated_once
+
 _REQUEST_LINE = (
-    r"(?s)\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} \| (?<level>[A-Z]+) * \| [^ ]+ \| "
-    r"\[(?<method>[A-Z]+)\] (?<endpoint>.+) \| status=(?<status>\d{3}) \| "
-    r"latency=(?<latency>\d+\.\d\d)ms \| model=(?<model>[^ ]+)\z"
+    r"(?s)\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} \| [A-Z]+ * \| [^ ]+ \| "
+    r"\[([A-Z]+\] .+? \| status=\d{3} \| latency=\d+\.\d\dms \| model=[^ ]+)\z"
 )
 
-# One match yields all fields. Only the endpoint may hold blanks, so it goes last.
-_FIELDS = "${level} ${method} ${status} ${latency} ${model} ${endpoint}"
-
-
-def _logged_at() -> Column:
-    return F.expr("try_cast(replace(left(line, 23), ',', '.') AS timestamp_ntz)")
-
 
-def _is_request() -> Column:
-    return F.col("line").rlike(_REQUEST_LINE) & _logged_at().isNotNull()
+def _with_message(lines: DataFrame) -> DataFrame:
+    """Add `ts`, and for a line in the form of a request the `message` from its method on."""
+    return lines.withColumn("message", evaluated_once(F.regexp_extract("line", _REQUEST_LINE, 1))).withColumn(
+        "ts", F.expr("IF(message != '', try_cast(replace(left(line, 23), ',', '.') AS timestamp_ntz), NULL)")
+    )
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
-    """The typed record of every complete request line."""
-    fields = F.split(F.regexp_replace("line", _REQUEST_LINE, _FIELDS), " ", len(_FIELDS.split()))
+    """The typed record of every complete request line.
+
+    The endpoint may hold anything, even text that looks like the later fields, so those are cut from the end.
+    """
     return (
-        lines.where(_is_request())
-        .withColumns({"ts": _logged_at(), "fields": fields})
+        _with_message(lines)
+        .where("ts IS NOT NULL")
+        .selectExpr(
+            "*", "substring_index(message, ']', 1) AS method", "substring_index(message, ' | status=', -1) AS ending"
+        )
         .selectExpr(
             "line_id",
             "instance_id",
             "ts",
-            "fields[0] AS level",
-            "fields[1] AS method",
-            "fields[5] AS endpoint",
-            "CAST(fields[2] AS int) AS status",
-            "CAST(fields[3] AS double) AS latency_ms",
-            "fields[4] AS model_id",
+            "substring_index(substring(line, 27), ' ', 1) AS level",
+            "method",
+            "substring(left(message, length(message) - length(' | status=' || ending)), length(method) + 3) AS endpoint",
+            "CAST(left(ending, 3) AS int) AS status",
+            "CAST(substring_index(substring_index(ending, 'ms', 1), '=', -1) AS double) AS latency_ms",
+            "substring_index(ending, ' | model=', -1) AS model_id",
         )
     )
 
 
 def other_lines(lines: DataFrame) -> DataFrame:
     """Every line that `parse_requests` leaves out."""
-    return lines.where(~_is_request())
+    return _with_message(lines).where("ts IS NULL").select(*lines.columns)

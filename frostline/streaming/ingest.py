@@ -1,7 +1,10 @@
 """Streams of downloads and of single readings."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +13,7 @@ from frostline.config import STEP
 from frostline.functions.timestamps import DAY, bucket_start, duration, time_literal
 from frostline.jobs.ingest import merge_downloads
 from frostline.operators.downloads import BY_LANDING
-from frostline.operators.readings import resample, usable_readings
+from frostline.operators.readings import measured, resample
 from frostline.session import materialize, run_together
 from frostline.sources.store import Store
 from frostline.streaming.runner import start_stream, start_upserts
@@ -30,9 +33,23 @@ def start_ingest(store: Store, payloads: DataFrame, every: timedelta | None = No
     return start_stream(store, "ingest", payloads, sink, every)
 
 
+def _thin_out_copies(readings: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    Streaming deduplication has no map-side step, so every copy of a much repeated reading would reach one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["reading_id"].to_numpy(), return_index=True)[1])
+
+    return readings.mapInArrow(thin, readings.schema)
+
+
 def start_resampling(store: Store, readings: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Keep `reading_means` current. Readings, and copies of them, may come in any order and at any age."""
-    means = resample(usable_readings(readings), ["series_id", "feed"])
+    distinct = _thin_out_copies(measured(readings)).dropDuplicates(["reading_id"])
+    means = resample(distinct, ["series_id", "feed"])
     return start_upserts(store, "resample", means, store.reading_means.upsert, every)
 
 
@@ -53,8 +70,13 @@ def start_closing_buckets(
     it does not depend on how the stream is cut into batches.
     """
     # Copies share their `received_at`, so a day's worth of ids is enough to recognise them.
-    recent = readings.where("feed = 'recent'").withColumn("arrival", F.col("received_at").cast("timestamp"))
-    distinct = usable_readings(recent.withWatermark("arrival", duration(DAY))).drop("arrival")
+    distinct = (
+        _thin_out_copies(measured(readings).where("feed = 'recent'"))
+        .withColumn("arrival", F.col("received_at").cast("timestamp"))
+        .withWatermark("arrival", duration(DAY))
+        .dropDuplicates(["reading_id", "arrival"])
+        .drop("arrival")
+    )
     lifetime = F.lit(STEP + grace)
 
     def sink(batch: DataFrame, name: str) -> None:

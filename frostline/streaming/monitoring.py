@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.measures import gauge_measures
 from frostline.functions.timestamps import time_literal
-from frostline.operators.accuracy import latest_matches
+from frostline.operators.accuracy import match_forecasts
+from frostline.operators.forecast_log import TARGET, latest_forecasts
 from frostline.operators.gauges import GAUGE, band_changes, banded_updates, last_settings
 from frostline.operators.requests import DEFAULT_PANEL, Panel, panel_rows, request_panes
+from frostline.session import materialize
 from frostline.sources.store import Store
 from frostline.streaming.runner import start_stream, start_upserts
 
@@ -21,11 +23,9 @@ def start_accuracy(store: Store, observations: DataFrame, every: timedelta | Non
     They are compared with the forecast log as it stands when the stream starts. The state is a few sums per
     series, and only the published values are rounded.
     """
-    gauges = (
-        latest_matches(observations, store.forecast_log.read())
-        .groupBy("series_id")
-        .agg(F.max("ts").alias("last_ts"), *gauge_measures())
-    )
+    latest = materialize(latest_forecasts(store.forecast_log.read()).select(*TARGET, "predicted"))
+    matches = match_forecasts(observations, latest)
+    gauges = matches.groupBy("series_id").agg(F.max("ts").alias("last_ts"), *gauge_measures())
     return start_upserts(store, "accuracy", gauges, store.live_accuracy.upsert, every)
 
 

@@ -11,6 +11,9 @@ from frostline.errors import MissingModelError
 from frostline.models import saved
 from frostline.models.saved import Model, load_serving_model
 from frostline.models.trees import Node
+from frostline.operators.features import feature_rows
+from frostline.operators.forecasting import forecast_with_each
+from frostline.operators.scoring import series_scores
 from frostline.plans import training
 from frostline.sources.dataset import read_table
 from tests import brute_force
@@ -85,3 +88,9 @@ def test_feature_reliance(spark, data_dir):
 @pytest.mark.parametrize("query", [training.score_one_step, training.holdout_metrics, training.feature_reliance])
 def test_no_observations_give_no_scores(spark, empty_data, query):
     assert query(spark, empty_data).isEmpty()
+
+
+def test_no_predictors_give_no_rows(spark, small_data):
+    observations = read_table(spark, small_data, "observations")
+    assert series_scores(feature_rows(observations), {}).collect() == []
+    assert forecast_with_each(observations, {}).collect() == []

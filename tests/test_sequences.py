@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from frostline.operators import quantiles
-from frostline.operators.joins import SALTS, salted_join
+from frostline.operators import joins
+from frostline.operators.quantiles import exact_quantiles
 from frostline.operators.sequences import Ordering, id_block, last_before, with_lags, with_position, with_running_max
 from tests.building import frame, tuples
 from tests.comparing import assert_rows
@@ -79,15 +79,20 @@ def test_last_before(spark, table, probes, size):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_the_plain_join(spark, how):
-    rows = spark.range(40 * SALTS).select("id", F.expr("IF(id % 3 = 0, 0, nullif(id % 7, 6)) AS key"))
-    lookup = frame(spark, "key bigint, label string", [(0, "busy"), (2, "quiet"), (50, "unused")])
-    assert tuples(salted_join(rows, lookup, ["key"], "id", how)) == tuples(rows.join(lookup, "key", how))
-
-
-@pytest.mark.parametrize(("sortable", "broadcast_rows"), [(5, 1000), (5, 0), (100_000, 1000)])
-def test_exact_quantiles_equal_those_of_a_full_sort(spark, monkeypatch, sortable, broadcast_rows):
-    monkeypatch.setattr(quantiles, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize(("limit", "salted"), [(6, False), (5, True)])
+def test_lookup_is_broadcast_up_to_the_limit_and_salted_beyond(spark, monkeypatch, capsys, how, limit, salted):
+    monkeypatch.setattr(joins, "BROADCAST_VALUES", limit)
+    rows = spark.range(600).select("id", F.expr("IF(id % 3 = 0, 0, nullif(id % 7, 6)) AS key"))
+    lookup = frame(spark, "key bigint, weight double", [(0, 0.5), (2, None), (50, 1.0)])
+    joined = joins.lookup_join(rows, lookup, ["key"], "id", how)
+    joined.explain()
+    assert ("_salt" in capsys.readouterr().out) == salted
+    assert tuples(joined) == tuples(rows.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize(("sortable", "broadcast_values"), [(5, 1000), (5, 0), (100_000, 1000)])
+def test_exact_quantiles_equal_those_of_a_full_sort(spark, monkeypatch, sortable, broadcast_values):
+    monkeypatch.setattr(joins, "BROADCAST_VALUES", broadcast_values)
     rng = np.random.default_rng(1)
     groups = {
         "outliers": [*rng.normal(size=3000), 1e12, -1e200],
@@ -97,5 +102,5 @@ def test_exact_quantiles_equal_those_of_a_full_sort(spark, monkeypatch, sortable
     }
     rows = [(name, float(value)) for name, values in groups.items() for value in values] + [("single", None)]
     wanted = {"lowest": 0.0, "low": 0.05, "middle": 0.5, "high": 0.95}
-    found = quantiles.exact_quantiles(frame(spark, "name string, x double", rows), ["name"], "x", wanted, sortable)
+    found = exact_quantiles(frame(spark, "name string, x double", rows), ["name"], "x", wanted, sortable)
     assert_rows(found, [(name, *np.quantile(values, list(wanted.values()))) for name, values in groups.items()])

@@ -33,8 +33,10 @@ from tests.comparing import assert_rows, assert_same_rows
 QUICK = BoostingSettings(n_trees=4, learning_rate=0.4, max_depth=4)
 
 
-def least_squares(rows):
-    weights = np.linalg.lstsq([[1.0, *row.inputs[:-1]] for row in rows], [row.actual for row in rows])[0]
+def least_squares(rows, penalty=0.0):
+    shrinkage = np.sqrt(penalty) * np.eye(11)[1:]
+    design = np.vstack([[[1.0, *row.inputs[:-1]] for row in rows], shrinkage])
+    weights = np.linalg.lstsq(design, [row.actual for row in rows] + [0.0] * len(shrinkage))[0]
     return lambda row: float(weights @ [1.0, *row.inputs[:-1]])
 
 
@@ -203,7 +205,7 @@ def test_walk_forward_refits_on_earlier_rows_only(spark, data_dir):
     for start in {quarter(row) for row in rows if row.ts.year >= 2024}:
         train, test = [row for row in rows if quarter(row) < start], [row for row in rows if quarter(row) == start]
         if len(train) >= 500:
-            line = least_squares(train)
+            line = least_squares(train, experiments.QUARTERLY_REFIT.penalty)
             errors = [row.actual - line(row) for row in test]
             expected.append((start, len(train), len(test), mae(errors), rmse(errors), baseline_mae(test)))
 
