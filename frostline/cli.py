@@ -15,11 +15,12 @@ from frostline.session import build_session
 from frostline.sources.archive_csv import read_export_folder
 from frostline.sources.dataset import read_input, stream_input
 from frostline.sources.store import Store
+from frostline.sources.table import Table
 from frostline.streaming.forecasting import start_features, start_forecasting, start_serving
 from frostline.streaming.ingest import start_closing_buckets, start_ingest, start_resampling
 from frostline.streaming.monitoring import start_accuracy, start_band_alerts, start_request_panel
 
-Job = Callable[[Store, argparse.Namespace], DataFrame]
+Job = Callable[[Store, argparse.Namespace], DataFrame | None]
 
 # Each stream, and the input table whose schema its files have.
 STREAMS = {
@@ -58,6 +59,19 @@ def _run_stream(store: Store, args: argparse.Namespace) -> None:
     start(store, rows, every=timedelta(seconds=args.every) if args.every else None).awaitTermination()
 
 
+def _named_table(store: Store, name: str) -> Table:
+    tables = store.tables()
+    if name not in tables:
+        raise SystemExit(f"there is no table {name!r}; choose one of: {', '.join(tables)}")
+    return tables[name]
+
+
+def _compact(store: Store, args: argparse.Namespace) -> None:
+    table = _named_table(store, args.table)
+    table.compact()
+    print(*table.superseded(), sep="\n")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser. Parsed arguments carry `run(spark, args)`, which returns the command's result, if any."""
     parser = argparse.ArgumentParser(prog="frostline", description="Forecast temperatures and watch the results.")
@@ -122,6 +136,9 @@ def build_parser() -> argparse.ArgumentParser:
         fitting,
     )
 
+    job("show", "read a table of the store", lambda s, a: _named_table(s, a.table).read()).add_argument("table")
+    job("compact", "rewrite a table in one piece and list its superseded folders", _compact).add_argument("table")
+
     stream = job("stream", "run a streaming job", _run_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--source", required=True, help="folder in which Parquet files land")

@@ -34,7 +34,7 @@ class Run:
     name: str
     started_at: datetime
     params: Mapping[str, Any]
-    metrics: Mapping[str, float | None]
+    metrics: Mapping[str, float]
     version: int | None = None
     model_name: str = POOLED_MODEL_NAME
     ended_at: datetime = field(default_factory=utc_now)
@@ -50,13 +50,14 @@ class Run:
             "started_at": self.started_at,
             "ended_at": self.ended_at,
             "params": [(name, str(value)) for name, value in self.params.items()],
-            "metrics": [(name.upper(), value, self.ended_at) for name, value in self.metrics.items() if value is not None],
+            "metrics": [(name.upper(), value, self.ended_at) for name, value in self.metrics.items()],
         }
 
 
 def record_runs(store: Store, runs: Sequence[Run], name: str) -> None:
     """Append `runs` to the run table, unless that was already done under `name`."""
-    store.training_runs.append(from_records(store.spark, [run.to_record() for run in runs], schemas.TRAINING_RUNS), name)
+    rows = from_records(store.spark, [run.to_record() for run in runs], schemas.TRAINING_RUNS)
+    store.training_runs.append(rows, name)
 
 
 def version_for(store: Store, run_name: str, model_name: str = POOLED_MODEL_NAME) -> int:

@@ -79,10 +79,11 @@ def _stretches(observations: DataFrame) -> DataFrame:
 
 def fit_seasonal_arima(observations: DataFrame) -> DataFrame:
     """One model for each series with three days of values: coefficients, innovation `sigma` and final `state`."""
+    stretch = ["series_id", "last_ts", "stretch"]
     candidates = (
-        map_to_arrays(_stretches(observations), ["series_id", "last_ts", "stretch"], ["points"], "all", _summarise_batch)
+        map_to_arrays(_stretches(observations), stretch, ["points"], "summaries", _summarise_batch)
         .select("*", F.posexplode(F.lit(list(SEASONAL_MA_GRID))).alias("index", "seasonal_ma"))
-        .withColumn("summary", F.expr(f"slice(all, index * {_WIDTH} + 1, {_WIDTH})"))
+        .withColumn("summary", F.expr(f"slice(summaries, index * {_WIDTH} + 1, {_WIDTH})"))
         .groupBy("series_id", "last_ts", "seasonal_ma")
         .agg(
             *(F.expr(f"sum(summary[{index}]) AS {name}") for index, name in enumerate(_SUMS)),
@@ -111,5 +112,5 @@ def forecast_seasonal_arima(models: DataFrame, horizon: int = HORIZON) -> DataFr
         return np.column_stack(predictions)
 
     described = ["ar_1", "ar_2", "seasonal_ma", "sigma"]
-    steps = forecast_steps(map_to_arrays(models, ["series_id", "last_ts", *described], ["state"], "forecast", forecasts))
-    return steps.select("series_id", "step", "target_ts", "predicted", *described)
+    arrays = map_to_arrays(models, ["series_id", "last_ts", *described], ["state"], "forecast", forecasts)
+    return forecast_steps(arrays).select("series_id", "step", "target_ts", "predicted", *described)

@@ -4,11 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.measures import nan_to_null
-from frostline.functions.timestamps import MINUTE, bucket_start
 from frostline.operators.joins import salted_join
-from frostline.operators.sequences import Ordering, id_block, top_rows, with_lags, with_position
-
-VERSIONS_PER_BLOCK = 10_000
+from frostline.operators.sequences import in_even_blocks, top_rows, with_lags, with_position
 
 
 def run_metric(name: str) -> Column:
@@ -39,8 +36,8 @@ def unregistered_versions(runs: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy("model_name")
         .agg(F.expr("coalesce(max(version), 0) AS highest"))
     )
-    by_start = Ordering(["model_name"], ["started_at", "run_id"], bucket_start("started_at", MINUTE))
-    queued = with_position(pending.where("is_new AND status = 'FINISHED'"), by_start)
+    finished = pending.where("is_new AND status = 'FINISHED'")
+    queued = with_position(*in_even_blocks(finished, ["model_name"], ["started_at", "run_id"]))
     numbered = salted_join(queued, highest, ["model_name"], "run_id").withColumn(
         "version", F.expr("CAST(highest + position AS int)")
     )
@@ -63,11 +60,10 @@ def version_changes(runs: DataFrame) -> DataFrame:
     versions = runs.where("version IS NOT NULL").select(
         "run_id", "model_name", "version", "params", run_metric("MAE").alias("mae")
     )
-    by_version = Ordering(["model_name"], ["version", "run_id"], id_block("version", VERSIONS_PER_BLOCK))
     previous = {f"previous_{column}": (column, 1) for column in ("version", "params", "mae")}
     differing = "concat(array_except(params, previous_params), array_except(previous_params, params))"
     return (
-        with_lags(versions, by_version, previous)
+        with_lags(*in_even_blocks(versions, ["model_name"], ["version", "run_id"]), previous)
         .where("previous_version IS NOT NULL")
         .selectExpr(
             "run_id",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from frostline.functions.timestamps import bucket_start
+from frostline.session import materialize
 
 BLOCK = "_block"
 SERIES_BLOCK = timedelta(days=30)
@@ -63,6 +64,18 @@ def id_block(column: str, size: int = IDS_PER_BLOCK) -> Column:
     return F.expr(f"{column} div {size}")
 
 
+def in_even_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: int | None = None
+) -> tuple[DataFrame, Ordering]:
+    """Cut rows into blocks of even size, for orders in which any number of rows can share a time or a version.
+
+    The blocks are the ranges of a distributed sort, by default as many as adaptive execution finds useful. They
+    are checkpointed, because another run of the sort would cut elsewhere.
+    """
+    ranged = rows.repartitionByRange(*([blocks] if blocks else []), *keys, *order)
+    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id())), Ordering(keys, order, F.col(BLOCK))
+
+
 def with_lags(rows: DataFrame, ordering: Ordering, lags: Mapping[str, tuple[str, int]]) -> DataFrame:
     """For each `name: (column, distance)` in `lags`, add the column's value `distance` rows earlier.
 
@@ -137,7 +150,8 @@ def top_rows(
 ) -> DataFrame:
     """The first `count` rows of each key, numbered from 1.
 
-    Spark applies the limit in every task before the shuffle, so a key sends at most `count` rows per task.
+    Up to a `count` of 1,000, Spark applies the limit in every task before the shuffle, so a key sends at most
+    `count` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(f"{name} <= {count}")

@@ -44,7 +44,8 @@ ANSWER_MONITORING_CALLS = f"""
     WITH {MATCHES}, texts AS (SELECT *, {text("ts")} AS time_text FROM matches),
     calls AS (
         SELECT * FROM api_requests
-        WHERE endpoint = '/monitoring/data' AND series_id IS NOT NULL AND start_date IS NOT NULL AND end_date IS NOT NULL
+        WHERE endpoint = '/monitoring/data' AND series_id IS NOT NULL
+            AND start_date IS NOT NULL AND end_date IS NOT NULL
     )
     SELECT request_id, count(time_text) AS n_points, {GAUGE_ERRORS}
     FROM calls c LEFT JOIN texts t ON c.series_id = t.series_id AND time_text BETWEEN start_date AND end_date

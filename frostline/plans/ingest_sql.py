@@ -35,7 +35,8 @@ READ_HOURLY_CSV = f"""
 """
 
 FEED_WINDOWS = """
-    SELECT DISTINCT reading_id, series_id, feed, ts, CASE WHEN NOT isnan(temperature) THEN temperature END AS temperature
+    SELECT DISTINCT reading_id, series_id, feed, ts,
+        CASE WHEN NOT isnan(temperature) THEN temperature END AS temperature
     FROM hourly_readings
     WHERE feed = 'archive' AND ts::DATE BETWEEN '2025-01-16' AND '2025-02-20'
         OR feed = 'recent' AND ts::DATE BETWEEN '2025-02-18' AND '2025-02-25'

@@ -21,7 +21,8 @@ def text(ts: str) -> str:
 
 def band(value: str, yellow: float, red: float) -> str:
     """The band of an error gauge."""
-    return f"CASE WHEN {value} >= {red} THEN 'red' WHEN {value} >= {yellow} THEN 'yellow' WHEN {value} < {yellow} THEN 'green' END"
+    return f"""CASE WHEN {value} >= {red} THEN 'red' WHEN {value} >= {yellow} THEN 'yellow'
+        WHEN {value} < {yellow} THEN 'green' END"""
 
 
 def calendar(ts: str) -> str:
@@ -109,7 +110,8 @@ DOWNLOADS = f"""
     ),
     arrays AS (
         SELECT fetch_id, series_id, feed, run_at, http_status,
-            json_type(doc, '$.hourly.time') = 'ARRAY' AND json_type(doc, '$.hourly.temperature_2m') = 'ARRAY' AS both_there,
+            json_type(doc, '$.hourly.time') = 'ARRAY'
+                AND json_type(doc, '$.hourly.temperature_2m') = 'ARRAY' AS both_there,
             [CASE WHEN regexp_full_match(t, '{_REAL_MINUTE}') THEN try_strptime(t, '%Y-%m-%dT%H:%M') END
                 FOR t IN json_extract_string(doc, '$.hourly.time[*]')] AS times,
             json_type(doc, '$.hourly.temperature_2m[*]') AS kinds,

@@ -16,7 +16,8 @@ def _rates(counter: str, name: str) -> str:
         FROM samples WHERE {counter} IS NOT NULL
     ),
     rises AS (
-        SELECT *, total - lag(total) OVER (PARTITION BY instance_id, endpoint, tick_us ORDER BY at_us) AS rise FROM placed
+        SELECT *, total - lag(total) OVER (PARTITION BY instance_id, endpoint, tick_us ORDER BY at_us) AS rise
+        FROM placed
     ),
     windows AS (
         SELECT instance_id, endpoint, tick_us, count(*) AS n_samples,
@@ -65,7 +66,8 @@ REQUEST_COUNTERS = """
             count(*) FILTER (status >= 400) AS n_errors
         FROM api_requests GROUP BY 1, 2
     )
-    SELECT *, (sum(n_requests) OVER so_far)::BIGINT AS requests_total, (sum(n_errors) OVER so_far)::BIGINT AS errors_total
+    SELECT *, (sum(n_requests) OVER so_far)::BIGINT AS requests_total,
+        (sum(n_errors) OVER so_far)::BIGINT AS errors_total
     FROM minutes WINDOW so_far AS (PARTITION BY endpoint ORDER BY minute_start)
 """
 
@@ -82,8 +84,8 @@ PARSE_SERVICE_LOG = r"""
     WITH fields AS (
         SELECT line_id, instance_id, unnest(regexp_extract(
             line,
-            '(?s)^(\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):\d\d:[0-5]\d,\d{3}) \| ([A-Z]+) * \| [^ ]+ \| \[([A-Z]+)\] (.+) \| '
-                || 'status=(\d{3}) \| latency=(\d+\.\d\d)ms \| model=([^ ]+)$',
+            '(?s)^(\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):\d\d:[0-5]\d,\d{3}) \| ([A-Z]+) * \| [^ ]+ \| '
+                || '\[([A-Z]+)\] (.+) \| status=(\d{3}) \| latency=(\d+\.\d\d)ms \| model=([^ ]+)$',
             ['logged_at', 'level', 'method', 'endpoint', 'status', 'latency', 'model_id']
         ))
         FROM service_log

@@ -47,7 +47,8 @@ MODEL_VERSION_CHANGES = f"""
     )
     SELECT run_id, model_name, version, previous_version,
         list_sort(list_distinct([
-            p.name FOR p IN params || previous_params IF NOT (list_contains(params, p) AND list_contains(previous_params, p))
+            p.name FOR p IN params || previous_params
+            IF NOT (list_contains(params, p) AND list_contains(previous_params, p))
         ])) AS changed_params,
         mae_change
     FROM pairs WHERE previous_version IS NOT NULL

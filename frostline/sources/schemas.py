@@ -70,6 +70,7 @@ _INPUTS = ", ".join(f"{name} double" for name in FEATURES)
 FEATURE_ROWS = f"{OBSERVATIONS}, {_INPUTS}"
 FEATURE_CHANGES = f"series_id bigint, ts timestamp_ntz, action string, temperature double, {_INPUTS}"
 TRAINING_SET = f"series_id bigint, ts timestamp_ntz, split string, temperature double, {_INPUTS}"
+TRAINING_COUNTS = "counted_by string, name string, n_rows bigint"
 SERIES_MODELS = f"series_id bigint, {MODEL}"
 UNFITTED_SERIES = "series_id bigint, n_train bigint, n_test bigint"
 REGISTRY = (

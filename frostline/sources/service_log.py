@@ -23,6 +23,7 @@ def parse_requests(lines: DataFrame) -> DataFrame:
 
     The endpoint may hold anything, even text that looks like the later fields, so those are cut from the end.
     """
+    before_ending = "left(message, length(message) - length(' | status=' || ending))"
     return (
         _with_message(lines)
         .where("ts IS NOT NULL")
@@ -35,7 +36,7 @@ def parse_requests(lines: DataFrame) -> DataFrame:
             "ts",
             "substring_index(substring(line, 27), ' ', 1) AS level",
             "method",
-            "substring(left(message, length(message) - length(' | status=' || ending)), length(method) + 3) AS endpoint",
+            f"substring({before_ending}, length(method || '] ') + 1) AS endpoint",
             "CAST(left(ending, 3) AS int) AS status",
             "CAST(substring_index(substring_index(ending, 'ms', 1), '=', -1) AS double) AS latency_ms",
             "substring_index(ending, ' | model=', -1) AS model_id",

@@ -16,6 +16,11 @@ VERBATIM_CSV = {
 _SERIES_TIME = ("series_id", "ts")
 
 
+def _month_then_series(ts: str) -> list[str]:
+    """A file order in which a period is one stretch, and a series' rows still lie together."""
+    return [f"trunc(CAST({ts} AS date), 'month')", "series_id", ts]
+
+
 class Store:
     """The tables under `root`. Opening a store touches no file, and absent tables read as empty."""
 
@@ -23,7 +28,9 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-        self.observations = self.table("observations", schemas.STORED_OBSERVATIONS, key=_SERIES_TIME)
+        self.observations = self.table(
+            "observations", schemas.STORED_OBSERVATIONS, key=_SERIES_TIME, sort_by=_month_then_series("ts")
+        )
         self.downloads = self.table("downloads", schemas.DOWNLOADS)
         self.rejected_downloads = self.table("rejected_downloads", schemas.REJECTED_DOWNLOADS, key=["fetch_id"])
         self.feed_totals = self.table("feed_totals", schemas.FEED_TOTALS)
@@ -41,6 +48,7 @@ class Store:
         self.live_features = self.table("live_features", schemas.FEATURE_ROWS)
         self.feature_tails = self.upsert_table("feature_tails", schemas.SERIES_TAILS, "series_id")
         self.training_set = self.table("training_set", schemas.TRAINING_SET, partition_by=["split"])
+        self.training_counts = self.table("training_counts", schemas.TRAINING_COUNTS)
         self.training_runs = self.table("training_runs", schemas.TRAINING_RUNS)
         self.registry = self.table("registry", schemas.REGISTRY)
         self.fitted_models = self.table("fitted_models", schemas.MODEL)
@@ -48,7 +56,9 @@ class Store:
         self.series_models = self.table("series_models", schemas.SERIES_MODELS)
         self.unfitted_series = self.table("unfitted_series", schemas.UNFITTED_SERIES)
 
-        self.forecast_log = self.table("forecast_log", schemas.FORECAST_LOG, key=["forecast_id"])
+        self.forecast_log = self.table(
+            "forecast_log", schemas.FORECAST_LOG, key=["forecast_id"], sort_by=_month_then_series("target_ts")
+        )
         self.skipped_series = self.table("skipped_series", schemas.SKIPPED_SERIES)
         self.skipped_days = self.table("skipped_days", schemas.SKIPPED_DAYS)
         self.published_forecasts = self.json_table("published_forecasts", schemas.PUBLISHED_FORECASTS)
@@ -67,6 +77,10 @@ class Store:
         self.logged_requests = self.table("logged_requests", schemas.LOGGED_REQUESTS)
         self.other_log_lines = self.table("other_log_lines", schemas.SERVICE_LOG)
 
+    def tables(self) -> dict[str, Table]:
+        """All of the tables above, by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+
     def read_observations(self) -> DataFrame:
         """The stored temperatures, without the note of which download each came from."""
         return self.observations.read().drop("fetch_id")

@@ -38,7 +38,10 @@ class Commit(NamedTuple):
 
 @dataclass
 class Table:
-    """A table with a declared schema. A write that carries a name happens at most once."""
+    """A table with a declared schema. A write that carries a name happens at most once.
+
+    Each file is sorted by the expressions in `sort_by`, so that Parquet statistics let filters skip most of it.
+    """
 
     spark: SparkSession
     path: str
@@ -46,6 +49,7 @@ class Table:
     key: Sequence[str] = ()
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
@@ -105,6 +109,10 @@ class Table:
         """Append those of `rows`, themselves unique by key, whose key the table lacks."""
         return self.append(rows.join(self.read(), list(self.key), "left_anti"), name)
 
+    def compact(self) -> Commit:
+        """Rewrite the table in one piece, after many small writes. Its rows stay the same."""
+        return self.replace(self.read())
+
     def start_from(self, path: str) -> None:
         """Let a new table begin with the files at `path`, which are read in place and never changed."""
         if not self.commits():
@@ -129,10 +137,11 @@ class Table:
         if name and (done := self.find(name)):
             return done
         commit = self._next_commit(kind, name)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*map(F.expr, self.sort_by))
         (
-            rows.selectExpr(*self.schema.names)
-            .to(self.schema)
-            .write.format(self.file_format)
+            rows.write.format(self.file_format)
             .options(**self.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .save(f"{self.path}/{commit.folder}", partitionBy=list(self.partition_by) or None)
@@ -153,7 +162,7 @@ class UpsertTable(Table):
         """Add or replace `rows`, which must be unique by key."""
         commit = self.append(rows, name)
         if len(self.commits()) > self.compact_after:
-            self.replace(self.read())
+            self.compact()
         return commit
 
     def read(self) -> DataFrame:

@@ -178,7 +178,8 @@ def _training_runs(rng):
         model = rng.choice(["temp_pooled", "temp_pooled", "Temp_Pooled", "temp_new"])
         version = None if model == "temp_new" else rng.choice([None, None, 1, 2, 7, 25_000, 90_000])
         status = _sometimes(rng, "FINISHED", "FAILED", "finished", share=0.3)
-        rows.append((f"{rng.getrandbits(32):08x}", f"run_{number}", model, version, status, started, None, params, metrics))
+        run_id = f"{rng.getrandbits(32):08x}"
+        rows.append((run_id, f"run_{number}", model, version, status, started, None, params, metrics))
     return rows
 
 

@@ -1,11 +1,14 @@
 """The command line, driven the way an operator would from an empty folder to published forecasts."""
 
+from datetime import date
+
 import pytest
 
 from frostline.cli import main
 from frostline.plans import accuracy_sql, streams_sql
+from frostline.sources import schemas
 from frostline.sources.dataset import table_path
-from tests.building import at, tuples
+from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -21,12 +24,21 @@ def test_jobs_hand_their_tables_on(spark, store, small_data, capsys):
     run("register")
     run("monitor", "--period", "2025-02-01", "2025-03-01")
 
-    assert set(tuples(store.forecast_log.read(), "issued_at", "model_id")) == {(at("2025-02-26 06"), "fit_20250226_000000")}
+    batches = set(tuples(store.forecast_log.read(), "issued_at", "model_id"))
+    assert batches == {(at("2025-02-26 06"), "fit_20250226_000000")}
     assert set(tuples(store.published_forecasts.read().groupBy("series_id").count(), "count")) == {(5,)}
     assert tuples(store.registry.read(), "version", "features_count") == [(1, "11")]
     assert "model_mae" in capsys.readouterr().out
 
 
+def test_compaction_keeps_the_rows_and_names_the_folders_to_clear(spark, store, capsys):
+    writes = [store.skipped_days.append(frame(spark, schemas.SKIPPED_DAYS, [(n, date(2025, 1, n))])) for n in (1, 2)]
+    main(["compact", "skipped_days", "--store", store.root], spark)
+    assert capsys.readouterr().out.splitlines() == [f"{store.skipped_days.path}/{write.folder}" for write in writes]
+    main(["show", "skipped_days", "--store", store.root], spark)
+    assert capsys.readouterr().out.count("2025-01-0") == 2
+
+
 def test_stream_catches_up_and_stops(spark, store, small_data):
     main(["stream", "serve", "--store", store.root, "--source", table_path(small_data, "forecast_log")], spark)
     assert_same_rows(store.served_forecasts.read(), run_sql(streams_sql.STREAM_LATEST_FORECASTS, small_data))

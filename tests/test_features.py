@@ -1,7 +1,5 @@
 """Model inputs: their values, their independence of the future, and their upkeep."""
 
-import logging
-
 import numpy as np
 import pytest
 
@@ -38,7 +36,8 @@ def test_inputs_inside_the_forecast_loop_are_the_same(target):
 def test_changing_a_value_leaves_inputs_up_to_its_time_alone(spark):
     changed = [*FIFTEEN_VALUES[:11], 40.0, *FIFTEEN_VALUES[12:]]
     before, after = (
-        tuples(feature_rows(observations(spark, series(values))), "ts", *FEATURES) for values in (FIFTEEN_VALUES, changed)
+        tuples(feature_rows(observations(spark, series(values))), "ts", *FEATURES)
+        for values in (FIFTEEN_VALUES, changed)
     )
     assert [old == new for old, new in zip(before, after, strict=True)] == [True] * 4 + [False] * 3
 
@@ -62,14 +61,13 @@ def test_overlapping_cutoffs_are_refused():
         Cutoffs(START, START)
 
 
-def test_empty_store_leaves_the_archive_alone(spark, store, odd_data, caplog):
+def test_empty_store_leaves_the_archive_alone(spark, store, odd_data):
     files = read_table(spark, odd_data, "archive_files")
     archive = archive_from_files(files).drop("n_values")
-    with caplog.at_level(logging.INFO, "frostline"):
-        written = write_training_set(store, files)
+    written = write_training_set(store, files)
     assert_same_rows(written.drop("split"), feature_rows(archive))
-    assert f"'archive': {archive.count()}, 'store': 0" in caplog.text
-    assert f"'train': {written.where("split = 'train'").count()}" in caplog.text
+    per_split = [("split", *row) for row in tuples(written.groupBy("split").count())]
+    assert tuples(store.training_counts.read()) == [("source", "archive", archive.count()), *per_split]
     assert {path.split("/")[-2] for path in written.inputFiles()} == {"split=train", "split=unused", "split=test"}
 
 

@@ -111,9 +111,9 @@ def test_gauge_holds_its_value_on_any_grid_of_ticks(spark):
     assert_rows(chart, [(1, START + later * SECOND, *values) for later, *values in expected])
 
 
-@pytest.mark.parametrize("block", [SECOND, timedelta(days=1)])
-def test_episodes_do_not_depend_on_the_block_length(spark, odd_data, block):
-    found = band_episodes(read_table(spark, odd_data, "gauge_updates"), block=block)
+@pytest.mark.parametrize("blocks", [2, 17, 400])
+def test_episodes_do_not_depend_on_the_number_of_blocks(spark, odd_data, blocks):
+    found = band_episodes(read_table(spark, odd_data, "gauge_updates"), blocks=blocks)
     assert_same_rows(found, run_sql(telemetry_sql.ACCURACY_BAND_EPISODES, odd_data))
 
 
@@ -126,7 +126,8 @@ def test_revisions_do_not_depend_on_the_block_length(spark, odd_data, ids_per_bl
 def test_every_log_line_ends_up_in_exactly_one_table(spark, store, odd_data):
     lines = read_table(spark, odd_data, "service_log")
     requests = load_service_log(store, lines)
-    assert sorted(tuples(requests, "line_id") + tuples(store.other_log_lines.read(), "line_id")) == tuples(lines, "line_id")
+    others = store.other_log_lines.read()
+    assert sorted(tuples(requests, "line_id") + tuples(others, "line_id")) == tuples(lines, "line_id")
 
 
 def test_approx_latency_percentiles(spark, data_dir):

@@ -33,7 +33,8 @@ def test_many_trees_and_rows_are_evaluated_like_a_few(odd_data):
     inputs = np.random.default_rng(0).uniform(-1, 5, (1100, len(FEATURES)))
     no_line = {**record, "base": 0.0, "weights": [0.0] * len(FEATURES)}
     repeated = Model.from_record({**no_line, "trees": record["trees"] * 40})
-    assert repeated.predict(inputs) == pytest.approx([40 * brute_force.predict(no_line, row) for row in inputs.tolist()])
+    expected = [40 * brute_force.predict(no_line, row) for row in inputs.tolist()]
+    assert repeated.predict(inputs) == pytest.approx(expected)
 
 
 def test_primary_is_preferred_and_fallback_is_enough(spark, small_data):
@@ -61,7 +62,8 @@ def test_score_one_step(spark, data_dir):
 
 def test_holdout_metrics(spark, data_dir):
     def mape(pairs):
-        return 100 * statistics.fmean(abs(error) / max(abs(actual), 2**-52) for actual, error in pairs) if pairs else None
+        shares = [abs(error) / max(abs(actual), 2**-52) for actual, error in pairs]
+        return 100 * statistics.fmean(shares) if shares else None
 
     expected = []
     for slot, model in brute_force.read_models(data_dir).items():

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from frostline.operators import joins
 from frostline.operators.quantiles import exact_quantiles
-from frostline.operators.sequences import Ordering, id_block, last_before, with_lags, with_position, with_running_max
+from frostline.operators.sequences import (
+    BLOCK,
+    Ordering,
+    id_block,
+    in_even_blocks,
+    last_before,
+    with_lags,
+    with_position,
+    with_running_max,
+)
 from tests.building import frame, tuples
 from tests.comparing import assert_rows
 
@@ -78,6 +87,13 @@ def test_last_before(spark, table, probes, size):
     assert_rows(found, [(*probe, last(*probe)) for probe in probes])
 
 
+def test_even_blocks_split_a_key_whose_rows_all_tie(spark):
+    rows = spark.range(8000).selectExpr("'busy' AS key", "0 AS moment", "id")
+    blocked, ordering = in_even_blocks(rows, ["key"], ["moment", "id"], blocks=8)
+    assert max(size for _, size in blocked.groupBy(BLOCK).count().collect()) < 1500
+    assert with_position(blocked, ordering).where("position = id + 1").count() == 8000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize(("limit", "salted"), [(6, False), (5, True)])
 def test_lookup_is_broadcast_up_to_the_limit_and_salted_beyond(spark, monkeypatch, capsys, how, limit, salted):

@@ -41,7 +41,8 @@ def test_name_cannot_leave_the_table_folder(table, rows):
 
 def test_failed_write_is_invisible_and_can_be_repeated(table, rows):
     table.append(rows((1, "kept")))
-    failing = rows((2, "a"), (3, "b")).repartition(2).withColumn("value", F.expr("IF(key = 3, raise_error('x'), value)"))
+    fails_on_three = F.expr("IF(key = 3, raise_error('broken'), value)")
+    failing = rows((2, "a"), (3, "b")).repartition(2).withColumn("value", fails_on_three)
     with pytest.raises(PySparkException):
         table.replace(failing, "second")
     assert tuples(table.read()) == [(1, "kept")]

@@ -7,15 +7,17 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from frostline.config import Cutoffs
+from frostline.config import FEATURES, Cutoffs
 from frostline.errors import NotEnoughDataError
 from frostline.jobs import experiments
 from frostline.jobs.registry import Run, kept_model, make_primary, record_runs, register_versions
 from frostline.jobs.training import challenge_champion, train_model
+from frostline.models import boosting
 from frostline.models.boosting import BoostingSettings, fit_boosted_model
+from frostline.models.mllib import from_mllib
 from frostline.models.saved import Model, load_serving_model, load_slots
 from frostline.operators.features import feature_rows
 from frostline.operators.runs import run_metric, run_param
@@ -40,6 +42,10 @@ def least_squares(rows, penalty=0.0):
     return lambda row: float(weights @ [1.0, *row.inputs[:-1]])
 
 
+def errors_of(model, rows):
+    return [row.actual - brute_force.predict(model, row.inputs) for row in rows]
+
+
 def baseline_mae(rows):
     return mae(row.actual - row.inputs[4] for row in rows)
 
@@ -58,7 +64,44 @@ def test_stages_add_up_to_the_tree_count_and_never_overshoot():
     assert BoostingSettings(n_trees=7, learning_rate=0.3).stage_sizes() == [3, 3, 1]
 
 
-def test_exported_tree_predicts_like_mllib(features):
+@pytest.mark.parametrize(
+    ("learner", "params"),
+    [
+        (LinearRegression, {}),
+        (DecisionTreeRegressor, {"maxDepth": 7}),
+        (RandomForestRegressor, {"numTrees": 3}),
+        (GBTRegressor, {"maxIter": 3}),
+    ],
+)
+def test_imported_mllib_model_predicts_the_same(features, learner, params):
+    inputs = ["trend", "lag_8", "hour_sin"]
+    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(features)
+    fitted = learner(labelCol="temperature", **params).fit(vectors)
+    assert_same_rows(
+        predict(features, from_mllib(fitted, "imported", inputs)),
+        fitted.transform(vectors).selectExpr("series_id", "ts", "temperature AS actual", "prediction AS predicted"),
+    )
+
+
+def test_folds_share_the_stages_evenly():
+    sizes = (1, 29_999, 30_000, 70_000, 75_000, 10**12)
+    assert [BoostingSettings().fold_count(n_rows) for n_rows in sizes] == [1, 1, 2, 2, 5, 10]
+
+
+def test_every_training_row_takes_part_equally_often(features, monkeypatch):
+    seen, grow = Counter(), RandomForestRegressor.fit
+
+    def note_and_grow(learner, rows):
+        seen.update(tuple(row.features) for row in rows.collect())
+        return grow(learner, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", note_and_grow)
+    monkeypatch.setattr(boosting, "MIN_ROWS_PER_FOLD", 100)
+    fit_boosted_model(features, "m", replace(QUICK, trees_per_stage=1, max_folds=2))
+    assert seen == Counter(2 * tuples(features, *FEATURES))
+
+
+def test_single_tree_at_full_rate_is_a_plain_regression_tree(features):
     inputs = ["hour_cos", "hour_sin"]
     settings = BoostingSettings(1, 1.0, max_depth=3, inputs_per_split=1.0)
     vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(features)
@@ -115,9 +158,10 @@ def test_restarted_training_registers_and_serves_one_model(spark, odd_data, tabl
 
     (saved,) = store.saved_models.read().toArrow().to_pylist()
     train, test = (brute_force.examples(odd_data, split) for split in ("train", "test"))
-    errors = [row.actual - brute_force.predict(saved, row.inputs) for row in test]
+    errors = errors_of(saved, test)
     assert (report.version, report.n_train, report.n_test) == (1, len(train), len(test))
-    assert (report.mae, report.rmse, report.baseline_mae) == pytest.approx((mae(errors), rmse(errors), baseline_mae(test)))
+    assert (report.mae, report.rmse) == pytest.approx((mae(errors), rmse(errors)))
+    assert report.baseline_mae == pytest.approx(baseline_mae(test))
     run = store.training_runs.read().select("version", run_param("features_count"), run_metric("MAE"))
     assert tuples(run) == [(1, "11", pytest.approx(report.mae))]
 
@@ -141,7 +185,7 @@ def test_promote_challenger(spark, small_data):
     report = training.promote_challenger(spark, small_data).first()
     champion, test = brute_force.serving_model(small_data), brute_force.examples(small_data, "test")
     assert report.n_train == sum(row.ts < brute_force.TEST_START for row in brute_force.examples(small_data))
-    assert report.champion_mae == pytest.approx(mae(row.actual - brute_force.predict(champion, row.inputs) for row in test))
+    assert report.champion_mae == pytest.approx(mae(errors_of(champion, test)))
     assert report.challenger_mae < 0.7 * report.baseline_mae
     assert report.promoted == (report.challenger_mae < report.champion_mae)
 
@@ -179,7 +223,7 @@ def test_tuning_keeps_the_best_of_nine(spark, small_data):
     (kept,) = store.fitted_models.read().toArrow().to_pylist()
     rows = [row for row in brute_force.examples(small_data) if brute_force.TRAIN_END < row.ts < brute_force.TEST_START]
     assert (chosen.n_validation, chosen.n_trees) == (len(rows), len(kept_model(store, kept["model_id"]).trees))
-    assert chosen.validation_mae == pytest.approx(mae(row.actual - brute_force.predict(kept, row.inputs) for row in rows))
+    assert chosen.validation_mae == pytest.approx(mae(errors_of(kept, rows)))
     assert store.training_runs.read().count() == 9
 
 
@@ -226,7 +270,7 @@ def test_series_models_beat_the_last_value_and_are_saved(spark, medium_data):
     expected = []
     for series_id, model in models.items():
         rows = [row for row in test if row.series_id == series_id]
-        errors = [row.actual - brute_force.predict(model, row.inputs) for row in rows]
+        errors = errors_of(model, rows)
         assert mae(errors) < 0.5 * baseline_mae(rows)
         expected.append((series_id, n_train[series_id], len(rows), mae(errors), rmse(errors), baseline_mae(rows)))
     assert_rows(report, expected)
