@@ -17,7 +17,7 @@ from frostline.session import materialize
 
 BLOCK = "_block"
 SERIES_BLOCK = timedelta(days=30)
-IDS_PER_BLOCK = 1 << 20
+IDS_PER_BLOCK = 1 << 16
 
 
 @dataclass(frozen=True)
