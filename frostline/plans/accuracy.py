@@ -1,10 +1,7 @@
 """How good the issued forecasts turned out to be."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.jobs.cycle import run_cycle
 from frostline.jobs.monitoring import measure_accuracy
 from frostline.operators import accuracy
 from frostline.operators.forecast_log import monthly_coverage
@@ -15,8 +12,6 @@ from frostline.operators.readings import as_series, resample
 from frostline.plans.workspace import new_store
 from frostline.sources.dataset import read_table, table_path
 
-CYCLE_TIME = datetime(2025, 3, 1)
-
 
 def _observations_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "forecast_log")
@@ -26,12 +21,6 @@ def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.latest_matches(*_observations_and_log(spark, data_dir))
 
 
-def refresh_cycle(spark: SparkSession, data_dir: str, run_at: datetime = CYCLE_TIME) -> DataFrame:
-    """Ingest, retrain, forecast and measure accuracy as one restartable job, and report on each series."""
-    store = new_store(spark, data_dir, "observations", "forecast_log")
-    return run_cycle(store, table_path(data_dir, "feed_payloads"), run_at, read_table(spark, data_dir, "archive_files"))
-
-
 def monitor_accuracy(
     spark: SparkSession, data_dir: str, start: str = "2025-02-22", end: str = "2025-02-25"
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting a stream whose progress is kept beside the tables that it writes."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
@@ -21,6 +22,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
@@ -44,7 +46,7 @@ def start_stream(
     Started again on the same store, the stream resumes where it stopped.
     """
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    with _unless_set(rows.sparkSession, _STREAM_DEFAULTS):
+    with _STARTING, _unless_set(rows.sparkSession, _STREAM_DEFAULTS):
         return (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{store.root}/stream_progress/{name}")

@@ -1,5 +1,7 @@
 """The seasonal ARIMA baseline, on made-up series with known behaviour and on held-out sample data."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +9,9 @@ from pyspark.sql import functions as F
 from frostline.models.arima import fit_seasonal_arima, forecast_seasonal_arima
 from frostline.operators.accuracy import match_forecasts
 from frostline.operators.forecasting import last_value_forecast
-from frostline.plans.forecasting import seasonal_arima_baseline
+from frostline.plans.forecasting import compare_forecast_methods, seasonal_arima_baseline
 from frostline.sources.dataset import read_table
+from tests import brute_force
 from tests.building import START, STEP, daily_wave, observations, series, tuples
 from tests.comparing import assert_rows
 
@@ -47,3 +50,19 @@ def test_odd_series_get_whole_and_sane_forecasts(spark, odd_data):
     forecasts = seasonal_arima_baseline(spark, odd_data)
     assert set(tuples(forecasts.groupBy("series_id").count(), "count")) == {(24,)}
     assert all(abs(predicted) < 30 for (predicted,) in tuples(forecasts, "predicted"))
+
+
+def test_methods_are_compared_on_the_same_held_out_targets(spark, data_dir):
+    model, history = brute_force.serving_model(data_dir), brute_force.read_series(data_dir)
+    past = {number: [row for row in rows if row[0] <= rows[-1][0] - 24 * STEP] for number, rows in history.items()}
+    fitted = fit_seasonal_arima(observations(spark, [(number, *row) for number, rows in past.items() for row in rows]))
+    arima = {(row.series_id, row.target_ts): row.predicted for row in forecast_seasonal_arima(fitted).collect()}
+
+    errors = defaultdict(list)
+    for number, rows in past.items():
+        for step, target, predicted in brute_force.forecast(model, rows):
+            actual = dict(history[number]).get(target)
+            if actual is not None and (number, target) in arima:
+                errors[step].append([actual - guess for guess in (predicted, arima[number, target], rows[-1][1])])
+    expected = [(step, len(found), *np.abs(found).mean(axis=0)) for step, found in errors.items()]
+    assert_rows(compare_forecast_methods(spark, data_dir), expected)

@@ -1,6 +1,8 @@
 """Every named query that has a SQL statement returns what DuckDB computes from it."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
@@ -16,16 +18,36 @@ STATEMENTS = {
 }
 
 
+@contextmanager
+def running_all(spark, data_dir):
+    """Each query's future result. Queries this small leave most cores idle, so several run at a time."""
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in STATEMENTS}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    with running_all(spark, data_dir) as futures:
+        yield futures
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_data):
+    with running_all(spark, empty_data) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
+def test_query_matches_its_statement(results, data_dir, name):
     expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if name != "recent_history"])
-def test_query_copes_with_empty_tables(spark, empty_data, name):
-    assert_same_rows(QUERIES[name](spark, empty_data), run_sql(STATEMENTS[name], empty_data))
+def test_query_copes_with_empty_tables(empty_results, empty_data, name):
+    assert_same_rows(empty_results[name].result(), run_sql(STATEMENTS[name], empty_data))
 
 
 @pytest.mark.parametrize("name", ["recent_history", "batch_forecast"])
