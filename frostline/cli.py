@@ -2,14 +2,17 @@
 
 import argparse
 import logging
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.config import DEFAULT_CUTOFFS, HORIZON, Cutoffs
 from frostline.jobs import archive, cycle, features, forecasting, ingest, monitoring, registry, training
 from frostline.models.boosting import DEFAULT_BOOSTING, BoostingSettings
+from frostline.operators.forecast_log import forecasts_with_prefix
 from frostline.plans.catalog import named_queries
 from frostline.session import build_session
 from frostline.sources.archive_csv import read_export_folder
@@ -20,7 +23,7 @@ from frostline.streaming.forecasting import start_features, start_forecasting, s
 from frostline.streaming.ingest import start_closing_buckets, start_ingest, start_resampling
 from frostline.streaming.monitoring import start_accuracy, start_band_alerts, start_request_panel
 
-Job = Callable[[Store, argparse.Namespace], DataFrame | None]
+Job = Callable[[Store, Namespace], DataFrame | None]
 
 # Each stream, and the input table whose schema its files have.
 STREAMS = {
@@ -36,27 +39,47 @@ STREAMS = {
 }
 
 
-def _training_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--train-end", type=datetime.fromisoformat, default=DEFAULT_CUTOFFS.train_end)
-    options.add_argument("--test-start", type=datetime.fromisoformat, default=DEFAULT_CUTOFFS.test_start)
-    options.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.n_trees)
-    options.add_argument("--learning-rate", type=float, default=DEFAULT_BOOSTING.learning_rate)
-    options.add_argument("--max-depth", type=int, default=DEFAULT_BOOSTING.max_depth)
-    options.add_argument("--seed", type=int, default=DEFAULT_BOOSTING.seed)
-    options.add_argument("--trees-per-stage", type=int, default=DEFAULT_BOOSTING.trees_per_stage)
-    return options
+def _option(*flags: str, **settings: Any) -> argparse.ArgumentParser:
+    option = argparse.ArgumentParser(add_help=False)
+    option.add_argument(*flags, **settings)
+    return option
 
 
-def _training(args: argparse.Namespace) -> dict:
-    settings = BoostingSettings(args.trees, args.learning_rate, args.max_depth, args.seed, args.trees_per_stage)
-    return {"cutoffs": Cutoffs(args.train_end, args.test_start), "settings": settings, "run_at": args.at}
+_STORE = _option("--store", required=True, help="root folder of the store")
+_OUTPUT = _option("--output", help="new folder for the result as Parquet; by default its first rows are shown")
+_LANDING = _option("--landing", required=True, help="Parquet table of downloads")
+_AT = _option("--at", type=datetime.fromisoformat, required=True, help="the run's time; the same one restarts it")
+_HORIZON = _option("--horizon", type=int, default=HORIZON, help="number of 3-hour steps")
+_FITTING = (
+    _AT,
+    _option("--train-end", type=datetime.fromisoformat, default=DEFAULT_CUTOFFS.train_end),
+    _option("--test-start", type=datetime.fromisoformat, default=DEFAULT_CUTOFFS.test_start),
+    _option("--trees", type=int, default=DEFAULT_BOOSTING.n_trees),
+    _option("--learning-rate", type=float, default=DEFAULT_BOOSTING.learning_rate),
+    _option("--max-depth", type=int, default=DEFAULT_BOOSTING.max_depth),
+    _option("--seed", type=int, default=DEFAULT_BOOSTING.seed),
+    _option("--trees-per-stage", type=int, default=DEFAULT_BOOSTING.trees_per_stage),
+    _option("--max-folds", type=int, default=DEFAULT_BOOSTING.max_folds),
+)
 
+_JOBS: dict[str, tuple[Job, Sequence[argparse.ArgumentParser]]] = {}
 
-def _run_stream(store: Store, args: argparse.Namespace) -> None:
-    start, table = STREAMS[args.name]
-    rows = stream_input(store.spark, args.source, table, args.files_per_batch)
-    start(store, rows, every=timedelta(seconds=args.every) if args.every else None).awaitTermination()
+
+def _job(name: str, *options: argparse.ArgumentParser) -> Callable[[Job], Job]:
+    """Offer a function of a store and the arguments as the subcommand `name`. Its docstring is the help."""
+
+    def register(job: Job) -> Job:
+        _JOBS[name] = job, options
+        return job
+
+    return register
+
+
+def _fitting(args: Namespace) -> dict[str, Any]:
+    settings = BoostingSettings(
+        args.trees, args.learning_rate, args.max_depth, args.seed, args.trees_per_stage, args.max_folds
+    )
+    return {"cutoffs": Cutoffs(args.train_end, args.test_start), "settings": settings, "run_at": args.at}
 
 
 def _named_table(store: Store, name: str) -> Table:
@@ -66,100 +89,147 @@ def _named_table(store: Store, name: str) -> Table:
     return tables[name]
 
 
-def _compact(store: Store, args: argparse.Namespace) -> None:
+@_job(
+    "init",
+    _option("--observations", help="Parquet table of existing observations"),
+    _option("--forecast-log", help="Parquet table of existing forecasts"),
+    _option("--saved-models", help="Parquet table of models fitted elsewhere"),
+    _option("--training-runs", help="Parquet table of earlier training runs"),
+)
+def _init(store: Store, args: Namespace) -> DataFrame:
+    """Create the store, and load existing rows into it."""
+    registry.import_earlier_work(store, args.saved_models, args.training_runs)
+    return ingest.initialise(store, args.observations, args.forecast_log)
+
+
+@_job("load-archive", _option("--folder", required=True, help="folder of files named <series_id>_<file_id>.csv"))
+def _load_archive(store: Store, args: Namespace) -> DataFrame:
+    """Rebuild the archive history from the CSV exports."""
+    return archive.load_exports(store, read_export_folder(store.spark, args.folder))
+
+
+@_job("ingest", _LANDING)
+def _ingest(store: Store, args: Namespace) -> DataFrame:
+    """Merge landed downloads into the store."""
+    return ingest.ingest_downloads(store, args.landing)
+
+
+@_job("features")
+def _features(store: Store, args: Namespace) -> DataFrame:
+    """Bring the feature table up to date."""
+    return features.refresh_features(store)
+
+
+@_job("train", *_FITTING)
+def _train(store: Store, args: Namespace) -> DataFrame:
+    """Fit, evaluate, register and serve a model."""
+    return training.train_model(store, **_fitting(args))
+
+
+@_job("challenge", *_FITTING)
+def _challenge(store: Store, args: Namespace) -> DataFrame:
+    """Retrain, and serve the new model only if it is better."""
+    return training.challenge_champion(store, **_fitting(args))
+
+
+@_job("register")
+def _register(store: Store, args: Namespace) -> DataFrame:
+    """Give finished training runs their versions."""
+    return registry.register_versions(store)
+
+
+@_job("forecast", _AT, _HORIZON)
+def _forecast(store: Store, args: Namespace) -> DataFrame:
+    """Forecast every series, and append the batch to the log."""
+    return forecasting.issue_forecasts(store, args.at, args.horizon)
+
+
+@_job("backfill", _HORIZON)
+def _backfill(store: Store, args: Namespace) -> DataFrame:
+    """Make up the forecasts of missed days."""
+    return forecasting.backfill(store, args.horizon)
+
+
+@_job("publish")
+def _publish(store: Store, args: Namespace) -> DataFrame:
+    """Export the latest forecasts as JSON."""
+    return forecasting.publish_latest(store)
+
+
+@_job("lookup", _option("prefix", nargs="?", help="start of the target time, such as 2025-02 or '2025-02-26 12'"))
+def _lookup(store: Store, args: Namespace) -> DataFrame:
+    """Look up the latest forecasts for a year, month, day or hour."""
+    return forecasts_with_prefix(store.forecast_log.read(), args.prefix)
+
+
+@_job("monitor", _option("--period", nargs=2, metavar=("START", "END"), help="dates or full times"))
+def _monitor(store: Store, args: Namespace) -> DataFrame:
+    """Compare forecasts with observations, and refresh the accuracy gauges."""
+    return monitoring.measure_accuracy(store, args.period)
+
+
+@_job("panel", _option("--requests", required=True, help="Parquet table of request records"))
+def _panel(store: Store, args: Namespace) -> DataFrame:
+    """Write the service dashboard's rates and latency quantiles."""
+    return monitoring.write_request_panel(store, read_input(store.spark, args.requests, "api_requests"))
+
+
+@_job(
+    "stream",
+    _option("name", choices=STREAMS),
+    _option("--source", required=True, help="folder in which Parquet files land"),
+    _option("--every", type=float, help="seconds between batches; by default, catch up and stop"),
+    _option("--files-per-batch", type=int),
+)
+def _stream(store: Store, args: Namespace) -> None:
+    """Run a streaming job."""
+    start, table = STREAMS[args.name]
+    rows = stream_input(store.spark, args.source, table, args.files_per_batch)
+    start(store, rows, every=timedelta(seconds=args.every) if args.every else None).awaitTermination()
+
+
+@_job("show", _option("table"))
+def _show(store: Store, args: Namespace) -> DataFrame:
+    """Read a table of the store."""
+    return _named_table(store, args.table).read()
+
+
+@_job("compact", _option("table"))
+def _compact(store: Store, args: Namespace) -> None:
+    """Rewrite a table in one piece, and list the folders that it no longer needs."""
     table = _named_table(store, args.table)
     table.compact()
     print(*table.superseded(), sep="\n")
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser. Parsed arguments carry `run(spark, args)`, which returns the command's result, if any."""
+    """The parser for all jobs and for the named queries."""
     parser = argparse.ArgumentParser(prog="frostline", description="Forecast temperatures and watch the results.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (job, options) in _JOBS.items():
+        commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=[*options, _STORE, _OUTPUT])
 
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
-    timed = argparse.ArgumentParser(add_help=False)
-    timed.add_argument(
-        "--at", type=datetime.fromisoformat, required=True, help="the run's time; give the same one to restart it"
-    )
-    ahead = argparse.ArgumentParser(add_help=False)
-    ahead.add_argument("--horizon", type=int, default=HORIZON, help="number of 3-hour steps")
-    landed = argparse.ArgumentParser(add_help=False)
-    landed.add_argument("--landing", required=True, help="Parquet table of downloads")
-    fitting = _training_options()
-
-    def job(name: str, summary: str, run: Job, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary, parents=[output, *options])
-        command.add_argument("--store", required=True, help="root folder of the store")
-        command.set_defaults(run=lambda spark, args: run(Store(spark, args.store), args))
-        return command
-
-    init = job("init", "create the store", lambda s, a: ingest.initialise(s, a.observations, a.forecast_log))
-    init.add_argument("--observations", help="Parquet table of existing observations")
-    init.add_argument("--forecast-log", help="Parquet table of existing forecasts")
-    job("ingest", "merge downloads into the store", lambda s, a: ingest.ingest_downloads(s, a.landing), landed)
-    exports = job(
-        "load-archive",
-        "load the CSV exports",
-        lambda s, a: archive.load_exports(s, read_export_folder(s.spark, a.folder)),
-    )
-    exports.add_argument("--folder", required=True, help="folder of files named <series_id>_<file_id>.csv")
-    job("features", "bring the feature table up to date", lambda s, a: features.refresh_features(s))
-    job("train", "fit and register a model", lambda s, a: training.train_model(s, **_training(a)), timed, fitting)
-    job(
-        "challenge",
-        "retrain, and serve the new model if it is better",
-        lambda s, a: training.challenge_champion(s, **_training(a)),
-        timed,
-        fitting,
-    )
-    job("register", "give finished runs their versions", lambda s, a: registry.register_versions(s))
-    job("forecast", "issue forecasts", lambda s, a: forecasting.issue_forecasts(s, a.at, a.horizon), timed, ahead)
-    job("backfill", "make up missed days' forecasts", lambda s, a: forecasting.backfill(s, a.horizon), ahead)
-    job("publish", "export the latest forecasts as JSON", lambda s, a: forecasting.publish_latest(s))
-    monitor = job("monitor", "refresh the accuracy gauges", lambda s, a: monitoring.measure_accuracy(s, a.period))
-    monitor.add_argument("--period", nargs=2, metavar=("START", "END"), help="dates or full times")
-    panel = job(
-        "panel",
-        "write the service dashboard",
-        lambda s, a: monitoring.write_request_panel(s, read_input(s.spark, a.requests, "api_requests")),
-    )
-    panel.add_argument("--requests", required=True, help="Parquet table of request records")
-    job(
-        "cycle",
-        "ingest, retrain, forecast and measure accuracy",
-        lambda s, a: cycle.run_cycle(s, a.landing, horizon=a.horizon, **_training(a)),
-        landed,
-        timed,
-        ahead,
-        fitting,
-    )
-
-    job("show", "read a table of the store", lambda s, a: _named_table(s, a.table).read()).add_argument("table")
-    job("compact", "rewrite a table in one piece and list its superseded folders", _compact).add_argument("table")
-
-    stream = job("stream", "run a streaming job", _run_stream)
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--source", required=True, help="folder in which Parquet files land")
-    stream.add_argument("--every", type=float, help="seconds between batches; by default, catch up and stop")
-    stream.add_argument("--files-per-batch", type=int)
-
-    queries = named_queries()
-    query = commands.add_parser("query", help="run a named query on a data folder", parents=[output])
-    query.add_argument("name", choices=queries, metavar="name", help=", ".join(queries))
+    names = named_queries()
+    query = commands.add_parser("query", help="Run a named query on a folder of input tables.", parents=[_OUTPUT])
+    query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
     query.add_argument("--data", required=True, help="folder with one <table>.parquet per input table")
-    query.set_defaults(run=lambda spark, args: queries[args.name](spark, args.data))
     return parser
 
 
+def _run(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    if args.command == "query":
+        return named_queries()[args.name](spark, args.data)
+    job, _ = _JOBS[args.command]
+    return job(Store(spark, args.store), args)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and show or write its result."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("frostline").setLevel(logging.INFO)
 
-    result = args.run(spark or build_session(), args)
+    result = _run(spark or build_session(), args)
     if result is None:
         return
     if args.output:

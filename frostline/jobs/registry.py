@@ -14,6 +14,7 @@ from frostline.models.saved import FALLBACK, PRIMARY, Model, load_model
 from frostline.operators.runs import unregistered_versions
 from frostline.session import from_records
 from frostline.sources import schemas
+from frostline.sources.dataset import read_input
 from frostline.sources.store import Store
 
 
@@ -54,6 +55,13 @@ class Run:
         }
 
 
+def import_earlier_work(store: Store, saved_models: str | None = None, training_runs: str | None = None) -> None:
+    """Copy in the models and runs at the given paths. Slots and runs that the store already has stay as they are."""
+    for name, path in {"saved_models": saved_models, "training_runs": training_runs}.items():
+        if path is not None:
+            store.tables()[name].insert_new(read_input(store.spark, path, name))
+
+
 def record_runs(store: Store, runs: Sequence[Run], name: str) -> None:
     """Append `runs` to the run table, unless that was already done under `name`."""
     rows = from_records(store.spark, [run.to_record() for run in runs], schemas.TRAINING_RUNS)

@@ -91,6 +91,18 @@ def holdout_rows(features: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> Dat
     return late.join(_first_from(features, cutoffs.test_start), ["series_id", "ts"], "left_anti")
 
 
+def training_features(observations: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+    """The `training_rows` of the observations. Inputs look only backwards, so the cut-off reaches the scan."""
+    return feature_rows(training_rows(observations, cutoffs))
+
+
+def holdout_features(observations: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+    """The `holdout_rows` of the observations. Of all earlier history, only eight rows per series go on."""
+    is_late = F.col("ts") >= time_literal(cutoffs.test_start)
+    needed = observations.where(is_late).union(newest_rows(observations.where(~is_late)))
+    return holdout_rows(feature_rows(needed), cutoffs)
+
+
 def split_sizes(rows: DataFrame) -> DataFrame:
     """Rows and dates per series and split."""
     return rows.groupBy("series_id", "split").agg(

@@ -11,5 +11,5 @@ def new_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     """A new store in the shared folder, in which `tables` begin with the data folder's rows, read in place."""
     store = Store(spark, new_folder(spark, "store"))
     for name in tables:
-        getattr(store, name).start_from(table_path(data_dir, name))
+        store.tables()[name].start_from(table_path(data_dir, name))
     return store

@@ -49,10 +49,10 @@ class Store:
         self.feature_tails = self.upsert_table("feature_tails", schemas.SERIES_TAILS, "series_id")
         self.training_set = self.table("training_set", schemas.TRAINING_SET, partition_by=["split"])
         self.training_counts = self.table("training_counts", schemas.TRAINING_COUNTS)
-        self.training_runs = self.table("training_runs", schemas.TRAINING_RUNS)
+        self.training_runs = self.table("training_runs", schemas.TRAINING_RUNS, key=["run_id"])
         self.registry = self.table("registry", schemas.REGISTRY)
         self.fitted_models = self.table("fitted_models", schemas.MODEL)
-        self.saved_models = self.table("saved_models", schemas.SAVED_MODELS)
+        self.saved_models = self.table("saved_models", schemas.SAVED_MODELS, key=["slot"])
         self.series_models = self.table("series_models", schemas.SERIES_MODELS)
         self.unfitted_series = self.table("unfitted_series", schemas.UNFITTED_SERIES)
 

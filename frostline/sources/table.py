@@ -1,6 +1,6 @@
 """Folders of Parquet or JSON files that a stopped job never leaves half written.
 
-Each write goes to a new numbered subfolder, `<number>.<kind>.<name>`, and counts from the moment Spark puts
+Each write goes to a new numbered subfolder, `<number>.<kind>[.<name>]`, and counts from the moment Spark puts
 its `_SUCCESS` marker there. Nothing is renamed, overwritten or deleted, so this holds on object stores too,
 and a reader keeps its view while a job writes. A table has one writer at a time.
 """
@@ -20,7 +20,7 @@ from frostline.sources.files import Location
 
 _MARKER = "_SUCCESS"
 _LINK_NOTE = "_LOCATION"
-_FOLDER_NAME = re.compile(r"(\d+)\.(append|replace|link)\.([\w-]*)")
+_FOLDER_NAME = re.compile(r"(\d+)\.(append|replace|link)\.?([\w-]*)")
 
 
 class Commit(NamedTuple):
@@ -33,7 +33,7 @@ class Commit(NamedTuple):
     @property
     def folder(self) -> str:
         """The name of the subfolder that holds the write."""
-        return f"{self.number:010d}.{self.kind}.{self.name}"
+        return ".".join(filter(None, [f"{self.number:010d}", self.kind, self.name]))
 
 
 @dataclass

@@ -8,9 +8,12 @@ from frostline.cli import main
 from frostline.plans import accuracy_sql, streams_sql
 from frostline.sources import schemas
 from frostline.sources.dataset import table_path
+from tests import brute_force
 from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows, run_sql
 
+IMPORTED = ("observations", "saved_models", "training_runs")
+
 
 def test_jobs_hand_their_tables_on(spark, store, small_data, capsys):
     def run(*arguments):
@@ -31,6 +34,21 @@ def test_jobs_hand_their_tables_on(spark, store, small_data, capsys):
     assert "model_mae" in capsys.readouterr().out
 
 
+def test_imported_model_serves_without_training(spark, store, small_data, tmp_path):
+    def run(*arguments):
+        main([*arguments, "--store", store.root], spark)
+
+    for _ in range(2):
+        run("init", *(f"--{name.replace('_', '-')}={table_path(small_data, name)}" for name in IMPORTED))
+    run("forecast", "--at", "2025-02-26T06:00")
+    run("lookup", "2025-02-27 12", "--output", f"{tmp_path}/noon")
+
+    for name in IMPORTED:
+        assert store.tables()[name].read().count() == len(brute_force.read_rows(small_data, name))
+    found = set(tuples(spark.read.parquet(f"{tmp_path}/noon"), "target_ts", "model_id"))
+    assert found == {(at("2025-02-27 12"), brute_force.serving_model(small_data)["model_id"])}
+
+
 def test_compaction_keeps_the_rows_and_names_the_folders_to_clear(spark, store, capsys):
     writes = [store.skipped_days.append(frame(spark, schemas.SKIPPED_DAYS, [(n, date(2025, 1, n))])) for n in (1, 2)]
     main(["compact", "skipped_days", "--store", store.root], spark)

@@ -37,11 +37,17 @@ def test_only_equi_joins_and_no_single_partition(spark, small_data, capsys, name
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["build_features", "observation_gaps", "holdout_metrics", "approx_feature_quantiles"])
+@pytest.mark.parametrize("name", ["build_features", "observation_gaps", "score_one_step", "approx_feature_quantiles"])
 def test_block_wise_windows_scan_the_store_once(spark, small_data, capsys, name):
     assert executed_plan(QUERIES[name](spark, small_data), capsys).count("FileScan") == 1
 
 
+def test_holdout_scans_each_side_of_the_cutoff_once(spark, small_data, capsys):
+    plan = executed_plan(QUERIES["holdout_metrics"](spark, small_data), capsys)
+    sides = re.findall(r"PushedFilters: \[[^\]]*(LessThan|GreaterThanOrEqual)\(ts", plan)
+    assert (plan.count("FileScan"), sorted(sides)) == (2, ["GreaterThanOrEqual", "LessThan"])
+
+
 @pytest.mark.parametrize(("name", "n_scans"), [("forecasts_for_date", 1), ("forecast_vs_actual", 2)])
 def test_times_reach_the_scan(spark, small_data, capsys, name, n_scans):
     plan = executed_plan(QUERIES[name](spark, small_data), capsys)

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from datetime import timedelta
 from itertools import pairwise
 from typing import NamedTuple
 from unittest.mock import patch
@@ -16,7 +17,7 @@ from frostline.plans import streams
 from frostline.plans.workspace import new_store
 from frostline.sources import schemas
 from frostline.sources.dataset import stream_input, table_path
-from frostline.streaming.forecasting import current_forecasts
+from frostline.streaming.forecasting import current_forecasts, start_serving
 from frostline.streaming.ingest import bucket_report
 from tests.building import START, STEP, Stopped, at, frame, observations, series, stopping_before_write_to, tuples
 from tests.comparing import assert_same_rows
@@ -115,6 +116,20 @@ def test_null_arrival_withdraws_the_forecast(spark, odd_data, tmp_path):
         assert current_forecasts(store).count() == n_steps
 
 
+def test_stream_on_a_timer_keeps_running(spark, store, tmp_path):
+    arrivals = stream_input(spark, f"{tmp_path}/log", "forecast_log")
+    query = start_serving(store, arrivals, every=timedelta(milliseconds=200))
+    try:
+        for forecast_id in (2, 1):
+            row = (forecast_id, 1, START, START, float(forecast_id), None)
+            frame(spark, schemas.FORECAST_LOG, [row]).write.parquet(f"{tmp_path}/log", mode="append")
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert tuples(store.served_forecasts.read(), "predicted", "n_versions") == [(2.0, 2)]
+
+
 def test_stream_leaves_the_session_settings_alone(spark, odd_data):
     before = spark.conf.getAll
     streams.stream_latest_forecasts(spark, odd_data)
