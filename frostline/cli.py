@@ -168,6 +168,12 @@ def _monitor(store: Store, args: Namespace) -> DataFrame:
     return monitoring.measure_accuracy(store, args.period)
 
 
+@_job("cycle", _LANDING, _HORIZON, *_FITTING)
+def _cycle(store: Store, args: Namespace) -> DataFrame:
+    """Ingest, retrain, forecast and measure accuracy."""
+    return cycle.run_cycle(store, args.landing, horizon=args.horizon, **_fitting(args))
+
+
 @_job("panel", _option("--requests", required=True, help="Parquet table of request records"))
 def _panel(store: Store, args: Namespace) -> DataFrame:
     """Write the service dashboard's rates and latency quantiles."""

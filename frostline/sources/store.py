@@ -46,6 +46,7 @@ class Store:
 
         self.features = self.upsert_table("features", schemas.FEATURE_CHANGES, *_SERIES_TIME)
         self.live_features = self.table("live_features", schemas.FEATURE_ROWS)
+        self.late_observations = self.table("late_observations", schemas.OBSERVATIONS)
         self.feature_tails = self.upsert_table("feature_tails", schemas.SERIES_TAILS, "series_id")
         self.training_set = self.table("training_set", schemas.TRAINING_SET, partition_by=["split"])
         self.training_counts = self.table("training_counts", schemas.TRAINING_COUNTS)

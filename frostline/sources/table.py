@@ -1,4 +1,4 @@
-"""Folders of Parquet or JSON files that a stopped job never leaves half written.
+"""Folders of data files that a stopped job never leaves half written.
 
 Each write goes to a new numbered subfolder, `<number>.<kind>[.<name>]`, and counts from the moment Spark puts
 its `_SUCCESS` marker there. Nothing is renamed, overwritten or deleted, so this holds on object stores too,

@@ -15,28 +15,42 @@ from frostline.operators.features import feature_rows
 from frostline.operators.forecast_log import latest_forecasts
 from frostline.operators.forecasting import as_origins, forecast_steps, with_forecast
 from frostline.operators.history import TAIL_DEFECT, series_tails
+from frostline.operators.joins import lookup_join
 from frostline.sources.store import Store
 from frostline.sources.table import Table
 from frostline.streaming.runner import start_stream, start_upserts
 
 
+def _tails_of(batch: DataFrame, tails: Table) -> DataFrame:
+    return tails.read().join(batch.select("series_id").distinct(), "series_id", "left_semi")
+
+
 def _with_carried_rows(batch: DataFrame, tails: Table) -> DataFrame:
     """The observations of `batch`, flagged as `arrived`, and the remembered ones of the same series."""
     arrived = batch.selectExpr("series_id", "ts", "temperature", "true AS arrived")
-    carried = tails.read().join(arrived.select("series_id").distinct(), "series_id", "left_semi")
-    return carried.selectExpr("series_id", "inline(newest)", "false AS arrived").unionByName(arrived)
+    return _tails_of(batch, tails).selectExpr("series_id", "inline(newest)", "false AS arrived").unionByName(arrived)
 
 
 def start_features(store: Store, observations: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-    """Append the feature row of each arriving observation to `live_features`. A series must arrive in time order.
+    """Append the feature row of each observation to `live_features`, as a series arrives in time order.
 
-    Rows that fill gaps in the past change rows that are already out; `jobs.features.refresh_features` does that.
+    A row that is not newer than an earlier batch would change feature rows that are already out. It goes to
+    `late_observations` instead; `jobs.features.refresh_features` is the job that fills gaps in the past.
     """
 
+    def without_late_rows(batch: DataFrame, name: str) -> DataFrame:
+        ends = _tails_of(batch, store.feature_tails).selectExpr("series_id", "element_at(newest, -1).ts AS last_ts")
+        dated = lookup_join(batch, ends, ["series_id"], "ts", "left")
+        store.late_observations.append(dated.where("ts <= last_ts"), name)
+        return dated.where("last_ts IS NULL OR ts > last_ts")
+
     def sink(batch: DataFrame, name: str) -> None:
-        rows = _with_carried_rows(batch, store.feature_tails)
+        if store.feature_tails.find(name):
+            return
+        in_order = without_late_rows(batch, name) if store.feature_tails.commits() else batch
+        rows = _with_carried_rows(in_order, store.feature_tails)
         store.live_features.append(feature_rows(rows).where("arrived"), name)
-        # Written last, so that a replay finds the tails as they were before this batch.
+        # Written last, so that a replay either finds the tails as they were before this batch or has nothing to do.
         store.feature_tails.upsert(series_tails(rows), name)
 
     return start_stream(store, "features", observations, sink, every)
@@ -63,8 +77,7 @@ def start_forecasting(
 def current_forecasts(store: Store) -> DataFrame:
     """The forecasts that `start_forecasting` keeps, one row per series and step."""
     forecasts = store.current_forecasts.read()
-    steps = forecast_steps(forecasts.selectExpr("series_id", "element_at(newest, -1).ts AS last_ts", "forecast"))
-    return steps.select("series_id", "step", "target_ts", "predicted")
+    return forecast_steps(forecasts.selectExpr("series_id", "element_at(newest, -1).ts AS last_ts", "forecast"))
 
 
 def start_serving(store: Store, log: DataFrame, every: timedelta | None = None) -> StreamingQuery:

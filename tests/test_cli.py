@@ -1,26 +1,41 @@
 """The command line, driven the way an operator would from an empty folder to published forecasts."""
 
+import re
+import shlex
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from frostline.cli import main
-from frostline.plans import accuracy_sql, streams_sql
+from frostline.cli import build_parser, main
+from frostline.plans import accuracy_sql, streams_sql, telemetry_sql
 from frostline.sources import schemas
 from frostline.sources.dataset import table_path
 from tests import brute_force
 from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows, run_sql
 
+SMALL_MODEL = ("--trees", "3", "--learning-rate", "0.3", "--max-depth", "3")
 IMPORTED = ("observations", "saved_models", "training_runs")
 
 
-def test_jobs_hand_their_tables_on(spark, store, small_data, capsys):
-    def run(*arguments):
-        main([*arguments, "--store", store.root], spark)
+@pytest.fixture
+def run(spark, store):
+    """Run a job on the test's store."""
+    return lambda *arguments: main([*arguments, "--store", store.root], spark)
 
+
+def test_every_command_in_the_readme_is_understood():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    commands = re.findall(r"^python -m frostline (.+)", readme, re.MULTILINE)
+    assert commands
+    for command in commands:
+        build_parser().parse_args(shlex.split(command, comments=True))
+
+
+def test_jobs_hand_their_tables_on(run, store, small_data, capsys):
     run("init", "--observations", table_path(small_data, "observations"))
-    run("train", "--at", "2025-02-26", "--trees", "3", "--learning-rate", "0.3", "--max-depth", "3")
+    run("train", "--at", "2025-02-26", *SMALL_MODEL)
     run("forecast", "--at", "2025-02-26T06:00", "--horizon", "5")
     run("ingest", "--landing", table_path(small_data, "feed_payloads"))
     run("publish")
@@ -34,10 +49,25 @@ def test_jobs_hand_their_tables_on(spark, store, small_data, capsys):
     assert "model_mae" in capsys.readouterr().out
 
 
-def test_imported_model_serves_without_training(spark, store, small_data, tmp_path):
-    def run(*arguments):
-        main([*arguments, "--store", store.root], spark)
+def test_cycle_and_the_occasional_jobs(run, store, small_data):
+    observations, log, landing, requests = (
+        table_path(small_data, name) for name in ("observations", "forecast_log", "feed_payloads", "api_requests")
+    )
+    run("init", "--observations", observations, "--forecast-log", log)
+    run("cycle", "--landing", landing, "--at", "2025-03-01", "--horizon", "2", *SMALL_MODEL)
+    run("backfill", "--horizon", "2")
+    run("challenge", "--at", "2025-03-02", *SMALL_MODEL)
+    run("features")
+    run("panel", "--requests", requests)
+
+    batches = store.forecast_log.read().where("model_id = 'fit_20250301_000000'").groupBy("series_id", "issued_at")
+    assert set(tuples(batches.count().selectExpr("hour(issued_at)", "count"))) == {(0, 2), (23, 2)}
+    assert store.training_runs.read().count() == 2
+    assert not store.features.read().isEmpty()
+    assert_same_rows(store.request_panel.read(), run_sql(telemetry_sql.REQUEST_DASHBOARD, small_data))
+
 
+def test_imported_model_serves_without_training(spark, run, store, small_data, tmp_path):
     for _ in range(2):
         run("init", *(f"--{name.replace('_', '-')}={table_path(small_data, name)}" for name in IMPORTED))
     run("forecast", "--at", "2025-02-26T06:00")
@@ -49,16 +79,16 @@ def test_imported_model_serves_without_training(spark, store, small_data, tmp_pa
     assert found == {(at("2025-02-27 12"), brute_force.serving_model(small_data)["model_id"])}
 
 
-def test_compaction_keeps_the_rows_and_names_the_folders_to_clear(spark, store, capsys):
+def test_compaction_keeps_the_rows_and_names_the_folders_to_clear(spark, run, store, capsys):
     writes = [store.skipped_days.append(frame(spark, schemas.SKIPPED_DAYS, [(n, date(2025, 1, n))])) for n in (1, 2)]
-    main(["compact", "skipped_days", "--store", store.root], spark)
+    run("compact", "skipped_days")
     assert capsys.readouterr().out.splitlines() == [f"{store.skipped_days.path}/{write.folder}" for write in writes]
-    main(["show", "skipped_days", "--store", store.root], spark)
+    run("show", "skipped_days")
     assert capsys.readouterr().out.count("2025-01-0") == 2
 
 
-def test_stream_catches_up_and_stops(spark, store, small_data):
-    main(["stream", "serve", "--store", store.root, "--source", table_path(small_data, "forecast_log")], spark)
+def test_stream_catches_up_and_stops(run, store, small_data):
+    run("stream", "serve", "--source", table_path(small_data, "forecast_log"))
     assert_same_rows(store.served_forecasts.read(), run_sql(streams_sql.STREAM_LATEST_FORECASTS, small_data))
 
 

@@ -108,6 +108,15 @@ def test_bucket_closes_after_its_grace_and_later_readings_are_diverted(spark, st
     assert tuples(store.late_readings.read(), "reading_id") == [(3,)]
 
 
+def test_observation_out_of_order_is_set_aside(spark, store, tmp_path):
+    rows = series([float(value) for value in range(12)])
+    for arrivals in (rows[:9] + rows[10:11], [rows[9], rows[11]]):
+        observations(spark, arrivals).coalesce(1).write.parquet(f"{tmp_path}/arrivals", mode="append")
+        catch_up(store, "features", f"{tmp_path}/arrivals")
+    assert tuples(store.live_features.read(), "temperature", "lag_1") == [(8.0, 7.0), (10.0, 8.0), (11.0, 10.0)]
+    assert tuples(store.late_observations.read()) == [rows[9]]
+
+
 def test_null_arrival_withdraws_the_forecast(spark, odd_data, tmp_path):
     store = new_store(spark, odd_data, "saved_models")
     for rows, n_steps in [(series([1.0] * 8), 24), ([(1, START - STEP, None)], 24), ([(1, START + 8 * STEP, None)], 0)]:

@@ -23,13 +23,14 @@ from frostline.operators.features import feature_rows
 from frostline.operators.runs import run_metric, run_param
 from frostline.operators.scoring import predict
 from frostline.plans import training
+from frostline.plans.features_sql import PREPARE_TRAINING_SET
 from frostline.plans.workspace import new_store
 from frostline.session import materialize
 from frostline.sources.dataset import read_table
 from tests import brute_force
 from tests.brute_force import mae, rmse
 from tests.building import START, Stopped, stopping_before_write_to, tuples
-from tests.comparing import assert_rows, assert_same_rows
+from tests.comparing import assert_rows, assert_same_rows, run_sql
 
 # For tests of what a job writes. Tests of a model's quality use the default settings.
 QUICK = BoostingSettings(n_trees=4, learning_rate=0.4, max_depth=4)
@@ -143,7 +144,11 @@ def test_train_and_evaluate(spark, small_data):
     report = training.train_and_evaluate(spark, small_data).first()
     runs = brute_force.read_rows(small_data, "training_runs")
     assert report.version == 1 + max(run["version"] or 0 for run in runs if run["model_name"] == "temp_pooled")
-    assert report.train_start < report.train_end <= brute_force.TRAIN_END
+    rows = run_sql(PREPARE_TRAINING_SET, small_data).to_pandas()
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    assert (report.n_train, report.n_test) == (len(train), len(test))
+    assert (report.train_start, report.train_end) == (train.ts.min(), train.ts.max())
+    assert report.baseline_mae == pytest.approx(mae(test.temperature - test.lag_1))
     assert report.mae <= report.rmse
     assert report.mae < 0.7 * report.baseline_mae
 
