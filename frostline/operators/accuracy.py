@@ -10,6 +10,7 @@ from frostline.operators.forecast_log import TARGET, batch_starts, join_batches,
 from frostline.operators.joins import lookup_join, salted_join
 from frostline.operators.quantiles import exact_quantiles
 from frostline.operators.sequences import by_series_time, last_before, top_rows
+from frostline.session import materialize
 
 # Sums from which the MAE and RMSE of any coarser group follow.
 _ERROR_SUMS = ("count(*) AS n", "sum(abs(error)) AS abs_sum", "sum(error * error) AS square_sum")
@@ -146,7 +147,7 @@ def lead_error_quantiles(observations: DataFrame, log: DataFrame, accuracy: int
 
 def persistence_skill(observations: DataFrame, log: DataFrame) -> DataFrame:
     """Each series' error beside that of repeating the last temperature before each batch's first target."""
-    starts = batch_starts(log)
+    starts = materialize(batch_starts(log))
     probes = starts.selectExpr("series_id", "first_target AS ts").distinct()
     baselines = (
         last_before(probes, observations, by_series_time(), "temperature")

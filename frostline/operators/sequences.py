@@ -83,17 +83,21 @@ def with_lags(rows: DataFrame, ordering: Ordering, lags: Mapping[str, tuple[str,
     edge rows alone go through a second window per key, however short or far apart the blocks are.
     """
     reach = max(distance for _, distance in lags.values())
-    within_block = ordering.within_block
-    within_key = Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
-    lagged = {name: F.lag(column, distance) for name, (column, distance) in lags.items()}
+    within_block, within_key = (
+        f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(ordering.order)})"
+        for keys in (ordering.block_keys, ordering.keys)
+    )
+    opens_block = f"isnull(lag({BLOCK}, {reach}) {within_block}) AS _opens"
+    closes_block = f"isnull(lead({BLOCK}, {reach}) {within_block}) AS _closes"
+
+    def lagged(window: str) -> list[str]:
+        return [f"lag({column}, {distance}) {window} AS {name}" for name, (column, distance) in lags.items()]
 
     blocked = ordering.with_block(rows)
-    opens_block = {"_opens": F.lag(BLOCK, reach).over(within_block).isNull()}
-    closes_block = {"_closes": F.lead(BLOCK, reach).over(within_block).isNull()}
-    inner = blocked.withColumns({name: lag.over(within_block) for name, lag in lagged.items()} | opens_block)
-    edges = blocked.withColumns(opens_block | closes_block).where("_opens OR _closes").drop("_closes")
-    heads = edges.withColumns({name: lag.over(within_key) for name, lag in lagged.items()})
-    return inner.where("NOT _opens").unionByName(heads.where("_opens")).drop(BLOCK, "_opens")
+    inner = blocked.selectExpr("*", opens_block, *lagged(within_block)).where("NOT _opens")
+    edges = blocked.selectExpr("*", opens_block, closes_block).where("_opens OR _closes").drop("_closes")
+    heads = edges.selectExpr("*", *lagged(within_key)).where("_opens")
+    return inner.union(heads).drop(BLOCK, "_opens")
 
 
 def _with_carry(
