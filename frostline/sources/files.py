@@ -12,6 +12,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self, name: str = ".") -> bool:
         """Whether the path, or the entry `name` below it, exists."""
         return self._files.exists(self._path.suffix(f"/{name}"))
