@@ -125,8 +125,8 @@ class LineLedger:
             runs.append(self._write(news, Run(batch, batch, 0, buckets, uuid.uuid4().hex)))
         self._compact(runs)
 
-    def strip(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
-        """Remove the condemned lines from `docs`, whose hashed `lines` are given, and add `n_lines` and `n_dropped`."""
+    def strip(self, docs: DataFrame, lines: DataFrame, with_counts: bool = True) -> DataFrame:
+        """Remove the condemned lines from `docs`, whose hashed `lines` are given."""
         asked = lines.select("line_hash").distinct().hint("merge")
         known = self._merge(self._read(self.runs()).join(asked, "line_hash", "left_semi"))
         with scratch_tables(self._spark) as save:
@@ -137,7 +137,7 @@ class LineLedger:
                 .groupBy("doc_id", "row_hash")
                 .agg(F.collect_set("line_no").alias("line_nos"))
             )
-        return _without_lines(docs, losses)
+        return _without_lines(docs, losses, with_counts)
 
     def _compact(self, runs: list[Run]) -> None:
         while len(full := [run for run in runs if run.level == runs[-1].level]) >= self._fanout:
@@ -170,22 +170,22 @@ class LineLedger:
         return reduce(DataFrame.union, map(self._open, runs)) if runs else from_records(self._spark, [], RUN)
 
 
-def _without_lines(docs: DataFrame, losses: DataFrame) -> DataFrame:
+def _without_lines(docs: DataFrame, losses: DataFrame, with_counts: bool) -> DataFrame:
     loss, parts = spare_name(docs, "loss"), spare_name(docs, "parts")
     n_lost = losses.agg(F.sum(F.size("line_nos"))).first()[0] or 0
     lost = F.coalesce(F.col(loss)["line_nos"], F.array())
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), lost), lambda no: F.col(parts)[no])
-    results = {
-        "text": F.when(F.col(loss).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
-        "n_lines": F.size(parts).cast("long"),
-        "n_dropped": F.size(lost).cast("long"),
-    }
+    results = {"text": F.when(F.col(loss).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))}
+    if with_counts:
+        results |= {"n_lines": F.size(parts).cast("long"), "n_dropped": F.size(lost).cast("long")}
     marked = attach(docs, losses, loss, F.xxhash64(whole_text()), n_lost)
     return marked.withColumn(parts, F.split(whole_text(), "\n")).withColumns(results).drop(loss, parts)
 
 
-def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), batches: int = 4) -> DataFrame:
-    """Apply `rule` to a whole corpus: replace `text`, and add `n_lines` (before dropping) and `n_dropped`.
+def drop_repeated_lines(
+    docs: DataFrame, rule: LineRule = LineRule(), batches: int = 4, with_counts: bool = True
+) -> DataFrame:
+    """Apply `rule` to a whole corpus: replace `text`, and add the counts `n_lines` (before) and `n_dropped`.
 
     The corpus enters a new ledger in `batches` parts and is stripped after the last, so their number does not
     change the result. Every row is returned, with an empty text if it loses all lines. A null or empty text is
@@ -200,4 +200,4 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), batches: i
         ledger = LineLedger(spark, new_folder(spark, "line-ledger"), rule, buckets=buckets)
         for batch in range(batches):
             ledger.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch), batch)
-        return ledger.strip(docs, lines)
+        return ledger.strip(docs, lines, with_counts)

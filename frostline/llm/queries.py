@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from frostline.llm.exact_dedup import mark_exact_copies
 from frostline.llm.frames import whole_text
+from frostline.llm.jaccard_join import JoinSettings, near_duplicate_groups
+from frostline.llm.language_id import fit_language_network, identify_languages
 from frostline.llm.line_dedup import drop_repeated_lines
 from frostline.llm.packing import pack_pieces, tokenize_pieces
+from frostline.llm.pitman_yor import fit_pitman_yor, score_documents
+from frostline.llm.quality_classifier import fit_quality_classifier, score_quality
+from frostline.llm.quality_rules import quality_verdicts
+from frostline.llm.segmentation import encode_n_best
 from frostline.llm.sharding import assign_shards, rendezvous_shard
 from frostline.session import use_all_cores
 from frostline.sources.dataset import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 RECORD_HEADER_BYTES = 16
 
 
@@ -22,6 +29,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(spark.read.parquet(table_path(data_dir, "documents")))
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `labels`, which gives some documents a `quality` of 0 or 1."""
+    return spark.read.parquet(table_path(data_dir, "labels"))
+
+
+def held_out(folds: int) -> Column:
+    """Whether a row is in the one of `folds` folds that models do not learn from. A null `doc_id` is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(1).alias("held_out")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The vocabulary file `name` in `folder`, by default the one that the variable `TOKENIZER_DIR` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -55,3 +72,39 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because three or more documents hold them, and a digest of the rest."""
     stripped = drop_repeated_lines(read_documents(spark, data_dir))
     return stripped.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a network that has not seen the held-out third."""
+    docs = read_documents(spark, data_dir)
+    network = fit_language_network(docs.where(~held_out(3)))
+    return identify_languages(docs, network).select("doc_id", held_out(3), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by a classifier that has not seen the held-out third's labels."""
+    docs = read_documents(spark, data_dir)
+    classifier = fit_quality_classifier(docs, read_labels(spark, data_dir).where(~held_out(3)))
+    return score_quality(docs, classifier).select("doc_id", held_out(3), "score", "predicted")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether they are usual for its language and source."""
+    return quality_verdicts(read_documents(spark, data_dir)).drop("row_hash")
+
+
+def best_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The four likeliest SentencePiece segmentations of each document, and whether they decode to its text."""
+    return encode_n_best(read_documents(spark, data_dir), tokenizer_file(PIECE_TOKENIZER, tokenizer_dir))
+
+
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity under a Pitman-Yor model that has not seen the held-out fifth."""
+    docs = read_documents(spark, data_dir)
+    scores = score_documents(docs, fit_pitman_yor(docs.where(~held_out(5))))
+    return scores.select("doc_id", held_out(5), *scores.columns[1:])
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are linked by a Jaccard similarity of 0.9 or more on 3-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir), JoinSettings(shingle_words=3, threshold=0.9))
