@@ -1,6 +1,7 @@
 """Column expressions and DataFrame helpers that the corpus operators share."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,3 +56,15 @@ def attach(docs: DataFrame, facts: DataFrame, name: str, row_hash: Column, size:
 def unit_hash(*columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks uniformly drawn, but depends only on the columns' values."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2.0**52
+
+
+def once_per_worker[S, T](spark: SparkSession, build: Callable[[S], T], source: S) -> Callable[[], T]:
+    """A function for tasks that gives `build(source)`. A worker process builds it once and keeps it between tasks."""
+    holder = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> T:
+        if "built" not in holder.value:
+            holder.value["built"] = build(holder.value["source"])
+        return holder.value["built"]
+
+    return built

@@ -11,7 +11,7 @@ the N - 1 chunks whose runner-up is closest, so the search walks only those.
 import math
 from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
-from itertools import count, islice
+from itertools import count, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from frostline.llm.frames import ids_and_texts
-from frostline.llm.text import CachedMap, binary_array, bounded_slices, raw_bytes
+from frostline.llm.frames import ids_and_texts, once_per_worker
+from frostline.llm.text import CachedMap, binary_array, bounded_slices, cut_chunks, raw_bytes
 
 SEGMENTATIONS = "doc_id long, rank int, score double, ids array<int>, round_trip boolean"
 SPACE_MARK = "▁"
@@ -30,6 +30,7 @@ PIECE_ID = np.dtype("<i4")
 # Scores are whole multiples of this, so that sums are exact and ties are real ones.
 SCORE_UNIT = 2.0**-16
 
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _NO_RUNNER_UP = 2**62
 _BEST_PATH = pa.struct([("ids", pa.binary()), ("score", pa.int64()), ("lead", pa.int64())])
 _SLICE_BYTES = 2 << 20
@@ -67,11 +68,12 @@ class PieceModel:
         self._trie = {text[:end]: () for text in spellings for end in range(1, len(text))} | self.pieces
 
         surfaces = dict(zip(ordinary, map(str.encode, spellings), strict=True))
-        self._in_a_piece = np.zeros(1 << 16, bool)
-        self._in_a_piece[[a << 8 | b for surface in surfaces.values() for a, b in zip(surface, surface[1:])]] = True
-        self._in_a_piece.reshape(256, 256)[:, 0x80:0xC0] = True
+        self._may_cut = np.ones((256, 256), bool)
+        self._may_cut[*zip(*{pair for surface in surfaces.values() for pair in pairwise(surface)})] = False
+        self._may_cut[:, _CONTINUATION_BYTES] = False
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(self._byte_ids)}
         self._surfaces = pa.array([surfaces.get(number, b"") for number in range(len(source))], pa.binary())
+        self._best_paths = CachedMap(lambda chunks: map(self.best_path, chunks), _BEST_PATH, capacity=300_000)
 
     def fallback(self, character: str) -> tuple[int, bytes]:
         """The score and the packed ids of a character that is spelled in bytes."""
@@ -127,13 +129,14 @@ class PieceModel:
                     parts[chunk_at[start]].append(ids)
                 yield loss, [b"".join(part) for part in parts]
 
-    def encode(self, texts: pa.Array, n_best: int, best_paths: CachedMap) -> Iterator[tuple[int, int, float, bytes]]:
+    def encode(self, texts: pa.Array, n_best: int) -> Iterator[tuple[int, int, float, bytes]]:
         """Row number, rank, score and packed ids of each text's best segmentations."""
-        chunks, firsts = self._chunks(texts)
-        paths = best_paths(chunks)
+        prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, self._prefix))
+        chunks, firsts = cut_chunks(prefixed, self._may_cut)
+        paths = self._best_paths(chunks)
         data, offsets = raw_bytes(paths.field("ids"))
         scores, leads = paths.field("score").to_numpy(), paths.field("lead").to_numpy()
-        for row, (first, end) in enumerate(zip(firsts, firsts[1:])):
+        for row, (first, end) in enumerate(pairwise(firsts.tolist())):
             contested = sorted((first + leads[first:end].argsort(stable=True)[: n_best - 1]).tolist())
             bounds = zip([first, *(chunk + 1 for chunk in contested)], [*contested, end])
             settled, best = [data[offsets[low] : offsets[high]] for low, high in bounds], int(scores[first:end].sum())
@@ -142,10 +145,6 @@ class PieceModel:
                 ids = b"".join(part for pair in zip(settled, [*parts, b""]) for part in pair)
                 yield row, rank, (best - loss) * SCORE_UNIT, ids
 
-    def path_cache(self) -> CachedMap:
-        """A new cache for `encode`."""
-        return CachedMap(lambda chunks: map(self.best_path, chunks), _BEST_PATH, capacity=300_000)
-
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells. Control pieces and null ids spell nothing."""
         data, offsets = raw_bytes(self._surfaces.take(ids.values).fill_null(b""))
@@ -153,15 +152,6 @@ class PieceModel:
         unprefixed = pc.binary_replace_slice(spelled, 0, len(self._prefix), b"")
         return pc.if_else(pc.starts_with(spelled, self._prefix), unprefixed, spelled)
 
-    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, list[int]]:
-        prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, self._prefix))
-        data, offsets = raw_bytes(prefixed)
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._in_a_piece[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets).tolist()
-
 
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, PIECE_ID).tobytes()
@@ -177,13 +167,11 @@ def encode_n_best(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFram
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")
-    serialized = Path(model_file).read_bytes()
+    model = once_per_worker(docs.sparkSession, PieceModel, Path(model_file).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(serialized)
-        cache = model.path_cache()
         for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"], _SLICE_BYTES)):
-            rows, ranks, scores, packed = map(list, zip(*model.encode(part["text"], n_best, cache), strict=True))
+            rows, ranks, scores, packed = map(list, zip(*model().encode(part["text"], n_best), strict=True))
             data, offsets = raw_bytes(pa.array(packed, pa.binary()))
             ids = pa.ListArray.from_arrays((offsets // PIECE_ID.itemsize).astype(np.int32), data.view(PIECE_ID))
             yield pa.record_batch(
@@ -192,7 +180,7 @@ def encode_n_best(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFram
                     "rank": pa.array(ranks, pa.int32()),
                     "score": scores,
                     "ids": ids,
-                    "round_trip": pc.equal(model.decode(ids), part["text"].cast(pa.binary()).take(rows)),
+                    "round_trip": pc.equal(model().decode(ids), part["text"].cast(pa.binary()).take(rows)),
                 }
             )
 
@@ -201,10 +189,10 @@ def encode_n_best(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFram
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     """Add the `text` that each row's `ids` spell. Null gives null, and bytes that are not UTF-8 give U+FFFD."""
-    serialized = Path(model_file).read_bytes()
+    model = once_per_worker(rows.sparkSession, PieceModel, Path(model_file).read_bytes())
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(PieceModel(serialized).decode, batches)
+    def decode(ids: pa.Array) -> pa.Array:
+        return model().decode(ids)
 
     return rows.withColumn("text", F.when(F.col("ids").isNotNull(), F.make_valid_utf8(decode("ids").cast("string"))))

@@ -85,6 +85,16 @@ def split_words(texts: pa.Array, fold_case: bool) -> Words:
     return Words(data, starts, np.flatnonzero(solid & ~joined[1:]) + 1, np.searchsorted(starts, offsets))
 
 
+def cut_chunks(texts: pa.Array, may_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts between all neighbouring bytes `a`, `b` for which `may_cut[a, b]`. Also gives each text's offset."""
+    data, offsets = raw_bytes(texts)
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = may_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -107,7 +117,7 @@ class CachedMap:
     """Applies a costly function once per distinct string, and remembers about `capacity` results between calls."""
 
     def __init__(
-        self, compute: Callable[[list[str]], Iterable[Any]], result_type: pa.DataType, capacity: int = 400_000
+        self, compute: Callable[[list[str]], Iterable[Any]], result_type: pa.DataType, capacity: int = 500_000
     ) -> None:
         self._compute, self._result_type, self._capacity = compute, result_type, capacity
         self._known: dict[str, Any] = {}
@@ -118,6 +128,8 @@ class CachedMap:
             self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
         known, coded = self._known, strings.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        missing = [string for string in distinct if string not in known]
-        known.update(zip(missing, self._compute(missing), strict=True))
-        return pa.array([known[string] for string in distinct], self._result_type).take(coded.indices)
+        results = list(map(known.get, distinct))
+        missing = [place for place, result in enumerate(results) if result is None]
+        for place, result in zip(missing, self._compute([distinct[place] for place in missing]), strict=True):
+            results[place] = known[distinct[place]] = result
+        return pa.array(results, self._result_type).take(coded.indices)
