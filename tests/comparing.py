@@ -1,6 +1,7 @@
 """Comparing results as sets of rows, with a tolerance for floating-point columns."""
 
 import os
+from collections.abc import Sequence
 
 import duckdb
 import numpy as np
@@ -12,10 +13,10 @@ from frostline.sources.dataset import table_path
 from frostline.sources.schemas import INPUT_TABLES
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, tables: Sequence[str] = (*INPUT_TABLES, "events")) -> pa.Table:
     """Run a DuckDB statement with the data folder's tables as views."""
     with duckdb.connect() as database:
-        for name in (*INPUT_TABLES, "events"):
+        for name in tables:
             path = table_path(data_dir, name)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
