@@ -18,12 +18,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.frames import ids_and_texts, task_count, text_size
 from frostline.llm.parcels import PARCELS, Inbox, deliver, scatter
-from frostline.llm.scratch import save_table, scratch_tables
+from frostline.llm.scratch import figures, save_table, scratch_tables
 from frostline.llm.seating import draw_tables
 from frostline.llm.text import ODD_MULTIPLIER, bounded_slices, hash_words, mix, offsets_of, split_words
 
@@ -142,7 +142,7 @@ def _own_words(inbox: Inbox) -> Iterator[pa.Table]:
 
 @dataclass(frozen=True)
 class _Sweep:
-    """One Gibbs sweep. `unseen` and `total_weight` describe the parent as the sweep before left it."""
+    """One Gibbs sweep. `parent_tables` and `total_weight` describe the parent as the sweep before left it."""
 
     settings: PitmanYorSettings
     number: int
@@ -204,10 +204,8 @@ def _only(parcels: DataFrame, *kinds: str) -> DataFrame:
     return parcels.where(F.col("kind").isin(*kinds))
 
 
-def _amounts(parcels: DataFrame) -> dict[str, float]:
-    kinds = ("n_tokens", "n_words", "total_weight", "parent_customers", "parent_tables")
-    totals = parcels.agg(*(F.sum(F.when(F.col("kind") == kind, F.col("amount"))) for kind in kinds)).first()
-    return {kind: total or 0 for kind, total in zip(kinds, totals, strict=True)}
+def _reported(*kinds: str) -> dict[str, Column]:
+    return {kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("amount"))), F.lit(0.0)) for kind in kinds}
 
 
 def fit_pitman_yor(docs: DataFrame, settings: PitmanYorSettings = PitmanYorSettings()) -> PitmanYorModel:
@@ -224,16 +222,17 @@ def fit_pitman_yor(docs: DataFrame, settings: PitmanYorSettings = PitmanYorSetti
         counted = texts.mapInArrow(partial(_count_pairs, n_ranges), PARCELS)
         owned = save(deliver(counted, n_tasks, partial(_own_pairs, n_ranges)))
         singles, repeats = (save_table(_only(owned, kind)) for kind in ("singles", "repeats"))
-        words = save_table(deliver(_only(owned, "tallies"), n_tasks, _own_words))
-    corpus = _amounts(words)
+        words = save_table(deliver(_only(owned, "tallies"), n_tasks, _own_words), **_reported("n_words", "n_tokens"))
+    corpus = figures(words)
+    parent_totals = _reported("total_weight", "parent_customers", "parent_tables")
 
     with scratch_tables(spark) as save:
         sweep = _Sweep(settings, 0, n_ranges, int(corpus["n_words"]), corpus["n_words"], 1.0)
         to_seat, kept, totals = repeats, [], []
         for number in range(1 + settings.burn_in + settings.samples):
             seated = deliver(to_seat, n_tasks, sweep.seat_contexts)
-            swept = save(deliver(seated.union(words), n_tasks, sweep.seat_parent))
-            parent = _amounts(swept)
+            swept = save(deliver(seated.union(words), n_tasks, sweep.seat_parent), **parent_totals)
+            parent = figures(swept)
             if number > settings.burn_in:
                 kept.append(_only(swept, "pair_samples", "word_samples"))
                 totals.append((int(parent["parent_customers"]), int(parent["parent_tables"])))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.frames import attach, broadcast_if_small, spare_name, whole_text
-from frostline.llm.scratch import Saver, save_table, scratch_tables
+from frostline.llm.scratch import Saver, figures, save_table, scratch_tables
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -120,10 +120,11 @@ def _ellipsoids(moments: DataFrame, inflation: float = 1.0) -> DataFrame:
     return moments.selectExpr("*", *factor, " + ".join(f"2 * ln(l{i}{i})" for i in _AXES) + " AS log_det")
 
 
-def _with_distance(points: DataFrame, ellipsoids: DataFrame, size: int) -> DataFrame:
-    """Add the squared Mahalanobis `distance` from each of the group's ellipsoids, by forward substitution."""
+def _with_distance(points: DataFrame, ellipsoids: DataFrame) -> DataFrame:
+    """Add the squared Mahalanobis `distance` from each of the group's saved ellipsoids, by forward substitution."""
     solved = [f"(x{i} - m{i}{''.join(f' - l{i}{k} * z{k}' for k in range(i))}) / l{i}{i} AS z{i}" for i in _AXES]
-    joined = points.join(broadcast_if_small(ellipsoids, size * len(ellipsoids.columns)), "group", "left")
+    size = figures(ellipsoids)["n_rows"] * len(ellipsoids.columns)
+    joined = points.join(broadcast_if_small(ellipsoids, size), "group", "left")
     return joined.selectExpr("*", *solved, " + ".join(f"z{i} * z{i}" for i in _AXES) + " AS distance")
 
 
@@ -159,24 +160,22 @@ def minimum_determinant(points: DataFrame, settings: RuleSettings, save: Saver =
 
     No step raises a determinant. They go on until the mean logarithm falls by less than the tolerance.
     """
-    moments, before = save(_starts(points)), math.inf
-    size = moments.count()
-    for _ in range(settings.max_steps if size else 0):
-        moments = save(_concentrate(_with_distance(points, _ellipsoids(moments), size), settings.support))
-        now = _ellipsoids(moments).agg(F.avg("log_det")).first()[0]
-        if before - now < settings.tolerance:
+    estimates, before = save(_ellipsoids(_starts(points))), math.inf
+    for _ in range(settings.max_steps if figures(estimates)["n_rows"] else 0):
+        moments = _concentrate(_with_distance(points, estimates), settings.support)
+        estimates = save(_ellipsoids(moments), log_det=F.avg("log_det"))
+        if before - (now := figures(estimates)["log_det"]) < settings.tolerance:
             break
         before = now
     best = F.min_by(F.struct(*_MOMENTS), F.struct(F.round("log_det", 9), "start"))
-    return _ellipsoids(moments).groupBy("group").agg(best.alias("best")).select("group", "best.*")
+    return estimates.groupBy("group").agg(best.alias("best")).select("group", "best.*")
 
 
 def _robust_ellipsoids(points: DataFrame, settings: RuleSettings) -> DataFrame:
     """Estimate each group once more, from all points that are near its core."""
     with scratch_tables(points.sparkSession) as save:
         cores = save(_ellipsoids(minimum_determinant(points, settings, save), _consistency(settings.support)))
-        measured = _with_distance(points, cores, cores.count())
-        near = measured.where(F.col("distance") <= chi_square_limit(REWEIGHTING_COVERAGE))
+        near = _with_distance(points, cores).where(F.col("distance") <= chi_square_limit(REWEIGHTING_COVERAGE))
         return save_table(_ellipsoids(near.groupBy("group").agg(*_mean_moments()), _consistency(REWEIGHTING_COVERAGE)))
 
 
@@ -195,7 +194,7 @@ def quality_verdicts(docs: DataFrame, settings: RuleSettings = RuleSettings()) -
 
     ellipsoids = _robust_ellipsoids(points.where("NOT base_failed"), settings)
     kept = f"coalesce(distance <= {chi_square_limit(settings.coverage)}D, NOT base_failed) AS kept"
-    measured = _with_distance(points, ellipsoids, ellipsoids.count())
+    measured = _with_distance(points, ellipsoids)
     return measured.selectExpr("doc_id", *STATISTICS, "base_failed", kept, "distance", "row_hash")
 
 

@@ -3,34 +3,58 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from frostline.llm.frames import broadcast_if_small
 from frostline.session import new_folder
 
-Saver = Callable[[DataFrame], DataFrame]
+Saver = Callable[..., DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FIGURES: WeakKeyDictionary[DataFrame, dict[str, Any]] = WeakKeyDictionary()
 
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of the block's queries when they end, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
+    before = spark.conf.get(_RELEASE_SHUFFLES, None)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        if before is None:
+            spark.conf.unset(_RELEASE_SHUFFLES)
+        else:
+            spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def save_table(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write `rows` to a new Parquet table, by default in the shared folder, and read them from there."""
-    spark = rows.sparkSession
+def save_table(rows: DataFrame, path: str | None = None, **aggregates: Column) -> DataFrame:
+    """Write `rows` to a new Parquet table, by default in the shared folder, and read them from there.
+
+    The row count and any `aggregates` are taken on the way, so `figures` has them without another job.
+    """
+    spark, observation = rows.sparkSession, Observation()
     path = path or new_folder(spark, "table")
+    named = (aggregate.alias(name) for name, aggregate in {"n_rows": F.count(F.lit(1)), **aggregates}.items())
     with _releasing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+        rows.observe(observation, *named).write.parquet(path, compression="zstd")
+    table = spark.read.schema(rows.schema).parquet(path)
+    _FIGURES[table] = observation.get
+    return table
+
+
+def figures(table: DataFrame) -> dict[str, Any]:
+    """`n_rows` and the aggregates of a table that `save_table` returned."""
+    return _FIGURES[table]
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """A table of a few fixed-width columns that `save_table` returned, marked for broadcast if it is small."""
+    return broadcast_if_small(table, figures(table)["n_rows"])
 
 
 @contextmanager
@@ -41,6 +65,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Saver]:
     files = made.getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(made)
     try:
-        yield lambda rows: save_table(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, **aggregates: save_table(rows, f"{folder}/{uuid.uuid4().hex}", **aggregates)
     finally:
         files.delete(made, True)
