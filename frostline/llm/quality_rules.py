@@ -30,6 +30,7 @@ FEATURES = {
 RINGS = 128
 REWEIGHTING_COVERAGE = 0.975
 
+_ESTIMATES_PER_FILE = 200_000
 _AXES = range(len(FEATURES))
 _PAIRS = [(i, j) for i in _AXES for j in range(i + 1)]
 _MOMENTS = {**{f"m{i}": f"x{i}" for i in _AXES}, **{f"m{i}{j}": f"x{i} * x{j}" for i, j in _PAIRS}}
@@ -45,7 +46,7 @@ class RuleSettings:
     support: float = 0.75
     coverage: float = 0.9999
     max_steps: int = 30
-    tolerance: float = 1e-4
+    tolerance: float = 1e-3
 
 
 def chi_square_share(limit: float, degrees: int) -> float:
@@ -161,8 +162,9 @@ def minimum_determinant(points: DataFrame, settings: RuleSettings, save: Saver =
     No step raises a determinant. They go on until the mean logarithm falls by less than the tolerance.
     """
     estimates, before = save(_ellipsoids(_starts(points))), math.inf
-    for _ in range(settings.max_steps if figures(estimates)["n_rows"] else 0):
-        moments = _concentrate(_with_distance(points, estimates), settings.support)
+    n_files = math.ceil(figures(estimates)["n_rows"] / _ESTIMATES_PER_FILE)
+    for _ in range(settings.max_steps if n_files else 0):
+        moments = _concentrate(_with_distance(points, estimates), settings.support).repartition(n_files)
         estimates = save(_ellipsoids(moments), log_det=F.avg("log_det"))
         if before - (now := figures(estimates)["log_det"]) < settings.tolerance:
             break
