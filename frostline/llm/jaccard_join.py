@@ -150,7 +150,7 @@ def _cell_members(profiles: DataFrame, save: Saver) -> DataFrame:
     return save(hopeful.select(F.explode("anchors").alias("anchor"), "doc_id", "weight"))
 
 
-def _part_count(weight: str, members: str, part_weight: float) -> str:
+def _part_count(weight: str, members: str, part_weight: int) -> str:
     return f"least(ceil(({weight}) / {part_weight}), ceil(({members}) / {_MIN_DOCUMENTS_PER_PART}))"
 
 
@@ -161,7 +161,7 @@ def _overlapping_parts(members: DataFrame, cells: DataFrame) -> DataFrame:
     return seats.selectExpr("doc_id", "doc_id AS label", "weight", "xxhash64(anchor, part) AS meeting")
 
 
-def _remaining_pairs(members: DataFrame, groups: DataFrame, part_weight: float, save: Saver) -> DataFrame:
+def _remaining_pairs(members: DataFrame, groups: DataFrame, part_weight: int, save: Saver) -> DataFrame:
     """Seat members so that all of a cell's *strays*, those outside its largest group, meet all of the cell."""
     labelled = save(members.join(groups, "doc_id", "left").withColumn("label", F.coalesce("component_id", "doc_id")))
     sizes = labelled.groupBy("anchor", "label").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
@@ -204,7 +204,7 @@ def _search(seats: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataF
 def _groups(texts: DataFrame, profiles: DataFrame, settings: JoinSettings, save: Saver) -> DataFrame:
     copies = _copies(profiles, save)
     members = _cell_members(profiles.join(_sized(copies), ["digest", "doc_id"], "left_anti"), save)
-    n_parts = F.expr(_part_count("sum(weight)", "count(*)", settings.block_shingles / 16)).alias("n_parts")
+    n_parts = F.expr(_part_count("sum(weight)", "count(*)", settings.block_shingles // 16 + 1)).alias("n_parts")
     cells = save(members.groupBy("anchor").agg(n_parts, F.count("*").alias("n")).where("n > 1").drop("n"))
 
     seats = save(_overlapping_parts(members, cells))
@@ -214,7 +214,8 @@ def _groups(texts: DataFrame, profiles: DataFrame, settings: JoinSettings, save:
     cut_cells = cells.where("n_parts > 1").select("anchor")
     if cut_cells.isEmpty():
         return groups
-    seats = save(_remaining_pairs(members.join(_sized(cut_cells), "anchor"), groups, settings.block_shingles / 4, save))
+    in_cut_cells = members.join(_sized(cut_cells), "anchor")
+    seats = save(_remaining_pairs(in_cut_cells, groups, settings.block_shingles // 4 + 1, save))
     return connected_components(_search(seats, seated, settings).union(groups), save)
 
 
