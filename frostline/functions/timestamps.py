@@ -33,6 +33,11 @@ def time_text(ts: Column | str) -> Column:
     return F.substring(_column(ts).cast("string"), 1, TIME_TEXT_LENGTH)
 
 
+def month_start(ts: Column | str) -> Column:
+    """The first day of the month of `ts`."""
+    return F.trunc(_column(ts).cast("date"), "month")
+
+
 def duration(span: timedelta) -> str:
     """`span` in the form that `window` and `withWatermark` take."""
     return f"{span // MICROSECOND} microseconds"

@@ -9,6 +9,7 @@ class Location:
     """A path, opened through Hadoop with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,7 +25,12 @@ class Location:
         """The entries of the folder; none if it is absent."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        # All paths come as one string, `{a,b}`, because asking for each name would take three calls into the JVM.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        if len(paths) == 0:
+            return []
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].toString().rpartition('/')[0]}/")[1:]
 
     def fingerprint(self) -> str:
         """A text that changes when files at the path are added or rewritten."""

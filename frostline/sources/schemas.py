@@ -25,10 +25,10 @@ TRAINING_RUNS = (
     "started_at timestamp_ntz, ended_at timestamp_ntz, params array<struct<name: string, value: string>>, "
     "metrics array<struct<name: string, value: double, logged_at: timestamp_ntz>>"
 )
-API_REQUESTS = (
-    "request_id bigint, ts timestamp_ntz, method string, endpoint string, status int, latency_s double, "
-    "model_id string, series_id bigint, date_prefix string, start_date string, end_date string"
+REQUESTS = (
+    "request_id bigint, ts timestamp_ntz, method string, endpoint string, status int, latency_s double, model_id string"
 )
+API_REQUESTS = f"{REQUESTS}, series_id bigint, date_prefix string, start_date string, end_date string"
 SERVICE_LOG = "line_id bigint, instance_id bigint, line string"
 COUNTER_SCRAPES = (
     "instance_id bigint, endpoint string, scraped_at timestamp_ntz, requests_total bigint, "
@@ -58,9 +58,10 @@ REJECTED_DOWNLOADS = f"{FEED_PAYLOADS}, outcome string, reason string"
 FEED_TOTALS = "feed string, n_downloads bigint, n_rejected bigint, offered bigint, inserted bigint"
 EXPORT_LINES = "file_id bigint, line_no int, series_id bigint, line string"
 ARCHIVE_HISTORY = f"{OBSERVATIONS}, n_values bigint"
-FIRST_READINGS = (
-    "series_id bigint, ts timestamp_ntz, reading_id bigint, feed string, temperature double, n_ignored bigint"
-)
+PROVIDER_FILES = "file_id bigint, path string, kind string, series_id bigint, reason string"
+RESPONSE_MEANS = f"{STORED_OBSERVATIONS}, n_values bigint"
+READING_IDS = "series_id bigint, ts timestamp_ntz, reading_id bigint"
+FIRST_READINGS = f"{READING_IDS}, feed string, temperature double"
 READING_MEANS = "series_id bigint, feed string, ts timestamp_ntz, temperature double, n_readings bigint"
 PROVISIONAL_MEANS = f"{OBSERVATIONS}, n_on_time bigint"
 ORDERED_SERIES = "series_id bigint, position bigint, time_text string, day_text string, temperature double"
@@ -89,11 +90,27 @@ SERVED_FORECASTS = (
 SERIES_TAILS = "series_id bigint, newest array<struct<ts: timestamp_ntz, temperature: double>>"
 CURRENT_FORECASTS = f"{SERIES_TAILS}, forecast array<double>"
 
+# Tables written by studies.
+SERIES_REASONS = "series_id bigint, reason string"
+DIAGNOSTICS = (
+    "series_id bigint, n_values bigint, acf array<double>, pacf array<double>, adf_stat double, stationary boolean"
+)
+_BATCH = "series_id bigint, issued_at timestamp_ntz, model_id string"
+SHADOW_SCORES = f"{_BATCH}, origin_ts timestamp_ntz, n_points bigint, logged_mae double, shadow_mae double"
+BATCH_REASONS = f"{_BATCH}, reason string"
+
 # Tables written by monitoring.
 MATCHES = "series_id bigint, ts timestamp_ntz, actual double, predicted double"
 GAUGES = "series_id bigint, metric string, value double, refreshed boolean"
 GAUGE_STATUS = "series_id bigint, metric string, label string, ts timestamp_ntz, value double, band string"
 LIVE_ACCURACY = "series_id bigint, n_points bigint, last_ts timestamp_ntz, mae double, rmse double"
+ERROR_SUMS = (
+    "series_id bigint, last_ts timestamp_ntz, n_points bigint, n_errors bigint, abs_sum double, square_sum double"
+)
+BAND_EPISODES = (
+    "series_id bigint, metric string, episode_no int, band string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+    "n_updates bigint, peak double"
+)
 GAUGE_STATES = "update_id bigint, series_id bigint, metric string, ts timestamp_ntz, value double"
 BAND_ALERTS = f"{GAUGE_STATES}, previous_band string, band string"
 REQUEST_PANEL = (
@@ -104,3 +121,11 @@ LOGGED_REQUESTS = (
     "line_id bigint, instance_id bigint, ts timestamp_ntz, level string, method string, endpoint string, "
     "status int, latency_ms double, model_id string"
 )
+LOG_COUNTS = "n_requests bigint, n_other_lines bigint"
+REQUEST_TOTALS = (
+    "endpoint string, minute_start timestamp_ntz, n_requests bigint, n_errors bigint, requests_total bigint, "
+    "errors_total bigint"
+)
+LATENCY_HISTOGRAMS = (
+    "endpoint string, bucket_no int, upper_bound double, n_at_most bigint, n_requests bigint, latency_sum_s double"
+)

@@ -6,21 +6,10 @@ from frostline.sources import schemas
 from frostline.sources.table import Table, UpsertTable
 
 JSON_RECORDS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-VERBATIM_CSV = {
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 
 _SERIES_TIME = ("series_id", "ts")
 
 
-def _month_then_series(ts: str) -> list[str]:
-    """A file order in which a period is one stretch, and a series' rows still lie together."""
-    return [f"trunc(CAST({ts} AS date), 'month')", "series_id", ts]
-
-
 class Store:
     """The tables under `root`. Opening a store touches no file, and absent tables read as empty."""
 
@@ -28,16 +17,17 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-        self.observations = self.table(
-            "observations", schemas.STORED_OBSERVATIONS, key=_SERIES_TIME, sort_by=_month_then_series("ts")
-        )
+        self.observations = self.monthly_table("observations", schemas.STORED_OBSERVATIONS, "ts", *_SERIES_TIME)
         self.downloads = self.table("downloads", schemas.DOWNLOADS)
         self.rejected_downloads = self.table("rejected_downloads", schemas.REJECTED_DOWNLOADS, key=["fetch_id"])
         self.feed_totals = self.table("feed_totals", schemas.FEED_TOTALS)
-        self.landed_lines = self.table("landed_lines", schemas.EXPORT_LINES, file_format="csv", options=VERBATIM_CSV)
+        self.provider_files = self.table("provider_files", schemas.PROVIDER_FILES)
+        self.response_means = self.table("response_means", schemas.RESPONSE_MEANS)
         self.rejected_lines = self.table("rejected_lines", schemas.EXPORT_LINES)
-        self.archive_history = self.table("archive_history", schemas.ARCHIVE_HISTORY)
-        self.first_readings = self.table("first_readings", schemas.FIRST_READINGS, key=_SERIES_TIME)
+        self.archive_history = self.upsert_table("archive_history", schemas.ARCHIVE_HISTORY, *_SERIES_TIME)
+        self.first_readings = self.monthly_table("first_readings", schemas.FIRST_READINGS, "ts", *_SERIES_TIME)
+        self.offered_readings = self.monthly_table("offered_readings", schemas.READING_IDS, "ts", "reading_id", "ts")
+        self.seen_readings = self.monthly_table("seen_readings", schemas.READING_IDS, "ts", "reading_id", "ts")
         self.reading_means = self.upsert_table("reading_means", schemas.READING_MEANS, "series_id", "feed", "ts")
         self.open_means = self.table("open_means", schemas.PROVISIONAL_MEANS)
         self.closed_means = self.table("closed_means", schemas.PROVISIONAL_MEANS)
@@ -57,9 +47,7 @@ class Store:
         self.series_models = self.table("series_models", schemas.SERIES_MODELS)
         self.unfitted_series = self.table("unfitted_series", schemas.UNFITTED_SERIES)
 
-        self.forecast_log = self.table(
-            "forecast_log", schemas.FORECAST_LOG, key=["forecast_id"], sort_by=_month_then_series("target_ts")
-        )
+        self.forecast_log = self.monthly_table("forecast_log", schemas.FORECAST_LOG, "target_ts", "forecast_id")
         self.skipped_series = self.table("skipped_series", schemas.SKIPPED_SERIES)
         self.skipped_days = self.table("skipped_days", schemas.SKIPPED_DAYS)
         self.published_forecasts = self.json_table("published_forecasts", schemas.PUBLISHED_FORECASTS)
@@ -68,15 +56,30 @@ class Store:
         )
         self.current_forecasts = self.upsert_table("current_forecasts", schemas.CURRENT_FORECASTS, "series_id")
 
+        self.diagnostics = self.table("diagnostics", schemas.DIAGNOSTICS)
+        self.diagnostics_skipped = self.table("diagnostics_skipped", schemas.SERIES_REASONS)
+        self.arima_skipped = self.table("arima_skipped", schemas.SERIES_REASONS)
+        self.comparison_skipped = self.table("comparison_skipped", schemas.SERIES_REASONS)
+        self.shadow_scores = self.table("shadow_scores", schemas.SHADOW_SCORES)
+        self.shadow_skipped = self.table("shadow_skipped", schemas.BATCH_REASONS)
+
         self.matches = self.json_table("matches", schemas.MATCHES)
         self.gauges = self.table("gauges", schemas.GAUGES)
+        self.gauge_log = self.monthly_table("gauge_log", schemas.GAUGE_UPDATES, "ts", "series_id", "metric", "ts")
+        self.gauge_episodes = self.table("gauge_episodes", schemas.BAND_EPISODES)
+        self.gauge_alerts = self.table("gauge_alerts", schemas.BAND_ALERTS)
         self.gauge_status = self.table("gauge_status", schemas.GAUGE_STATUS)
+        self.error_sums = self.upsert_table("error_sums", schemas.ERROR_SUMS, "series_id")
         self.live_accuracy = self.upsert_table("live_accuracy", schemas.LIVE_ACCURACY, "series_id")
         self.gauge_states = self.upsert_table("gauge_states", schemas.GAUGE_STATES, "series_id", "metric")
         self.band_alerts = self.table("band_alerts", schemas.BAND_ALERTS)
         self.request_panel = self.upsert_table("request_panel", schemas.REQUEST_PANEL, "endpoint", "window_end")
         self.logged_requests = self.table("logged_requests", schemas.LOGGED_REQUESTS)
-        self.other_log_lines = self.table("other_log_lines", schemas.SERVICE_LOG)
+        self.other_log_lines = self.table("other_log_lines", schemas.SERVICE_LOG, key=["line_id"])
+        self.log_counts = self.table("log_counts", schemas.LOG_COUNTS)
+        self.requests = self.monthly_table("requests", schemas.REQUESTS, "ts", "request_id", "ts")
+        self.request_totals = self.table("request_totals", schemas.REQUEST_TOTALS)
+        self.latency_histograms = self.table("latency_histograms", schemas.LATENCY_HISTOGRAMS)
 
     def tables(self) -> dict[str, Table]:
         """All of the tables above, by name."""
@@ -90,6 +93,10 @@ class Store:
         """Open the table `name` under the root."""
         return Table(self.spark, f"{self.root}/{name}", ddl, **layout)
 
+    def monthly_table(self, name: str, ddl: str, ts: str, *key: str) -> Table:
+        """Open a table that is partitioned by the month of `ts`, and within it sorted by series, if any, and time."""
+        return self.table(name, ddl, key=key, month_of=ts, sort_by=["series_id", ts] if "series_id" in ddl else [ts])
+
     def json_table(self, name: str, ddl: str) -> Table:
         """Open a table of JSON records, in which nulls are written out."""
         return self.table(name, ddl, file_format="json", options=JSON_RECORDS)

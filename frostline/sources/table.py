@@ -5,9 +5,11 @@ its `_SUCCESS` marker there. Nothing is renamed, overwritten or deleted, so this
 and a reader keeps its view while a job writes. A table has one writer at a time.
 """
 
+import hashlib
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
@@ -15,16 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from frostline.functions.timestamps import month_start, time_literal
 from frostline.session import from_records
 from frostline.sources.files import Location
 
 _MARKER = "_SUCCESS"
 _LINK_NOTE = "_LOCATION"
-_FOLDER_NAME = re.compile(r"(\d+)\.(append|replace|link)\.?([\w-]*)")
+_MONTH = "month"
+_FOLDER_NAME = re.compile(r"(\d+)\.(append|merge|replace|link)\.?([\w-]*)")
+
+
+def write_name(text: str) -> str:
+    """A name for a write that stands for any `text`: the text itself if a folder can be called so, else a digest."""
+    return text if re.fullmatch(r"[A-Za-z0-9_-]{1,120}", text) else hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
+def months_of(rows: DataFrame, ts: str) -> list[date]:
+    """The first day of every month in which one of `rows` lies."""
+    return [month for (month,) in rows.select(month_start(ts)).dropna().distinct().collect()]
 
 
 class Commit(NamedTuple):
-    """One write to a table."""
+    """One write to a table. A `merge` stands in for all writes from the number that is its name."""
 
     number: int
     kind: str
@@ -35,12 +49,20 @@ class Commit(NamedTuple):
         """The name of the subfolder that holds the write."""
         return ".".join(filter(None, [f"{self.number:010d}", self.kind, self.name]))
 
+    @property
+    def covers_from(self) -> int:
+        """The number of the oldest write that this one replaces, or its own."""
+        if self.kind == "merge":
+            return int(self.name)
+        return self.number if self.kind == "append" else 0
+
 
 @dataclass
 class Table:
     """A table with a declared schema. A write that carries a name happens at most once.
 
-    Each file is sorted by the expressions in `sort_by`, so that Parquet statistics let filters skip most of it.
+    With `month_of`, every write is partitioned by the month of that time column. Each file is sorted by `sort_by`,
+    so that Parquet statistics let filters skip most of it. Every `compact_after` appends are merged into one write.
     """
 
     spark: SparkSession
@@ -49,8 +71,10 @@ class Table:
     key: Sequence[str] = ()
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
+    month_of: str | None = None
     sort_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
+    compact_after: int = 32
 
     @cached_property
     def schema(self) -> StructType:
@@ -67,50 +91,86 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The finished writes that make up the table now, oldest first."""
-        live = []
-        for commit in filter(self._is_finished, reversed(self._attempts())):
-            live.append(commit)
-            if commit.kind != "append":
-                break
+        live: list[Commit] = []
+        for commit in reversed(self._attempts()):
+            if (not live or commit.number < live[-1].covers_from) and self._is_finished(commit):
+                live.append(commit)
         return live[::-1]
 
     def find(self, name: str) -> Commit | None:
         """The finished write called `name`, even if it has been replaced since."""
-        return next((c for c in self._attempts() if c.name == name and self._is_finished(c)), None)
+        return next((commit for commit in self.find_all(name) if commit.name == name), None)
+
+    def find_all(self, prefix: str) -> list[Commit]:
+        """The finished writes whose names start with `prefix`, even if they have been replaced since."""
+        return [c for c in self._attempts() if c.kind != "merge" and c.name.startswith(prefix) and self._is_finished(c)]
 
     def superseded(self) -> list[str]:
         """The folders of replaced and abandoned writes, for a retention policy to clear away."""
         live = self.commits()
         return [f"{self.path}/{c.folder}" for c in self._attempts() if live and c < live[-1] and c not in live]
 
-    def read(self) -> DataFrame:
-        """The table's rows. A table that was never written is empty."""
-        return self.read_commits(self.commits())
-
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that the given writes brought."""
-        reader = self.spark.read.format(self.file_format).schema(self.schema).options(**self.options)
-        written = [f"{self.path}/{c.folder}" for c in commits if c.kind != "link"]
-        linked = [self._location.read_note(f"{c.folder}/{_LINK_NOTE}") for c in commits if c.kind == "link"]
-        parts = [reader.load(paths).selectExpr(*self.schema.names) for paths in (linked, written) if paths]
+    def read(self, months: Collection[date] | None = None) -> DataFrame:
+        """The table's rows, or only those of some `months`. A table that was never written is empty."""
+        return self._combine(self.commits(), months)
+
+    def read_commits(self, commits: Sequence[Commit], months: Collection[date] | None = None) -> DataFrame:
+        """The rows that the given writes brought. Other months' files are not opened."""
+        reader = self.spark.read.format(self.file_format).options(ignoreInvalidPartitionPaths=True, **self.options)
+        parts = []
+        if linked := [self._location.read_note(f"{c.folder}/{_LINK_NOTE}") for c in commits if c.kind == "link"]:
+            rows = reader.schema(self.schema).load(linked)
+            if months is not None:
+                is_recent = F.col(self.month_of) >= time_literal(min(months, default=date.max))
+                rows = rows.where(is_recent & month_start(self.month_of).isin(*months))
+            parts.append(rows.selectExpr(*self.schema.names))
+        if written := [f"{self.path}/{c.folder}" for c in commits if c.kind != "link"]:
+            rows = reader.schema(f"{self.ddl}, {_MONTH} date" if self.month_of else self.ddl).load(written)
+            rows = rows if months is None else rows.where(F.col(_MONTH).isin(*months))
+            parts.append(rows.selectExpr(*self.schema.names))
         if not parts:
             return from_records(self.spark, [], self.ddl)
         return parts[0].union(parts[1]) if len(parts) > 1 else parts[0]
 
+    def id_range(self, column: str) -> tuple[int, int]:
+        """Bounds that enclose 0 and all of an integer `column`. They are noted, so each write is scanned only once."""
+        commits, note, known, unread = self.commits(), f"_RANGE_{column}", [0], []
+        for commit in reversed(commits):
+            path = f"{commit.folder}/{note}"
+            if self._location.exists(path) and (text := self._location.read_note(path)).endswith("\n"):
+                known = list(map(int, text.split()))
+                break
+            unread.append(commit)
+        if unread:
+            known += filter(None, self.read_commits(unread).agg(F.min(column), F.max(column)).first())
+            if not self._location.exists(path := f"{commits[-1].folder}/{note}"):
+                self._location.write_note(path, f"{min(known)} {max(known)}\n")
+        return min(known), max(known)
+
     def append(self, rows: DataFrame, name: str = "") -> Commit:
         """Add all of `rows`, or none of them if the job stops on the way."""
-        return self._write(rows, "append", name)
+        commit = self._write(rows, "append", name)
+        if commit.number > self.compact_after:
+            self._merge_small_writes()
+        return commit
 
     def replace(self, rows: DataFrame, name: str = "") -> Commit:
         """Make `rows` the table's content. The earlier content shows until the write has finished."""
         return self._write(rows, "replace", name)
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key the table lacks. If the key has the table's time, only their months are read."""
+        if not self.commits():
+            return rows
+        months = months_of(rows, self.month_of) if self.month_of in self.key else None
+        return rows.join(self.read(months), list(self.key), "left_anti")
+
     def insert_new(self, rows: DataFrame, name: str = "") -> Commit:
         """Append those of `rows`, themselves unique by key, whose key the table lacks."""
-        return self.append(rows.join(self.read(), list(self.key), "left_anti"), name)
+        return (name and self.find(name)) or self.append(self.unseen(rows), name)
 
     def compact(self) -> Commit:
-        """Rewrite the table in one piece, after many small writes. Its rows stay the same."""
+        """Rewrite the table in one piece. Its rows stay the same."""
         return self.replace(self.read())
 
     def start_from(self, path: str) -> None:
@@ -120,6 +180,20 @@ class Table:
             self._location.write_note(f"{folder}/{_LINK_NOTE}", path)
             self._location.write_note(f"{folder}/{_MARKER}", "")
 
+    def _combine(self, commits: Sequence[Commit], months: Collection[date] | None = None) -> DataFrame:
+        return self.read_commits(commits, months)
+
+    def _merge_small_writes(self) -> None:
+        """An earlier merge is taken in only if it covers no more writes, so a row is rewritten only a few times."""
+        later = self.commits()[1:]
+        start = sum(commit.kind == "merge" for commit in later)
+        n_writes = len(later) - start
+        if n_writes < self.compact_after:
+            return
+        while start and (covered := later[start - 1].number - later[start - 1].covers_from) < 2 * n_writes:
+            start, n_writes = start - 1, n_writes + covered
+        self._write(self._combine(later[start:]), "merge", str(later[start].covers_from))
+
     def _attempts(self) -> list[Commit]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._location.names()))
         return sorted(Commit(int(match[1]), match[2], match[3]) for match in matches)
@@ -134,49 +208,41 @@ class Table:
         return commit
 
     def _write(self, rows: DataFrame, kind: str, name: str) -> Commit:
-        if name and (done := self.find(name)):
+        if name and kind != "merge" and (done := self.find(name)):
             return done
         commit = self._next_commit(kind, name)
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        rows, folders = rows.selectExpr(*self.schema.names).to(self.schema), list(self.partition_by)
+        if self.month_of:
+            rows, folders = rows.withColumn(_MONTH, month_start(self.month_of)).hint("rebalance", _MONTH), [_MONTH]
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*map(F.expr, self.sort_by))
+            rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         (
             rows.write.format(self.file_format)
             .options(**self.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/{commit.folder}", partitionBy=list(self.partition_by) or None)
+            .save(f"{self.path}/{commit.folder}", partitionBy=folders or None)
         )
         return commit
 
 
-@dataclass
 class UpsertTable(Table):
-    """A table in which a later row replaces the earlier one with the same non-null key.
-
-    An upsert writes only the changed rows. Every `compact_after` writes, the table is rewritten in one piece.
-    """
-
-    compact_after: int = 32
+    """A table in which a later row replaces the earlier one with the same non-null key."""
 
     def upsert(self, rows: DataFrame, name: str = "") -> Commit:
-        """Add or replace `rows`, which must be unique by key."""
-        commit = self.append(rows, name)
-        if len(self.commits()) > self.compact_after:
-            self.compact()
-        return commit
+        """Add or replace `rows`, which must be unique by key. Only they are written."""
+        return self.append(rows, name)
 
-    def read(self) -> DataFrame:
+    def _combine(self, commits: Sequence[Commit], months: Collection[date] | None = None) -> DataFrame:
         """The current row of every key. Only the changes since the first write are aggregated."""
-        commits = self.commits()
-        base = self.read_commits(commits[:1])
+        base = self.read_commits(commits[:1], months)
         if len(commits) < 2:
             return base
-        changes = self.read_commits(commits[1:])
+        changes = self.read_commits(commits[1:], months)
         # Folder numbers are zero-padded, so file paths sort in the order of writing.
         current = (
             changes.withColumn("_file", F.col("_metadata.file_path"))
             .groupBy(*self.key)
             .agg(F.max_by(F.struct(*self.schema.names), "_file").alias("row"))
-            .select("row.*")
+            .select(*self.key, *(f"row.{name}" for name in self.schema.names if name not in self.key))
         )
-        return current.unionByName(base.join(changes, list(self.key), "left_anti"))
+        return current.unionByName(base.join(changes, list(self.key), "left_anti")).select(self.schema.names)

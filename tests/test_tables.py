@@ -1,13 +1,15 @@
 """Tables show whole writes only, and never touch files that they did not write."""
 
+from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from frostline.sources.table import Table, UpsertTable
-from tests.building import frame, tuples
+from tests.building import START, frame, observations, tuples
 
 SCHEMA = "key int, value string"
 
@@ -92,3 +94,30 @@ def test_later_upserts_win_before_and_after_compaction(spark, tmp_path, rows):
         assert dict(tuples(table.read())) == expected
         assert table.read().count() == len(expected)
         assert len(table.commits()) <= 3
+
+
+def test_appends_are_merged_without_rewriting_the_first_write(spark, tmp_path, rows):
+    table = Table(spark, f"{tmp_path}/appends", SCHEMA, compact_after=2)
+    writes = [table.append(rows((number, "a")), f"load-{number}") for number in (*range(1, 8), 2)]
+    assert tuples(table.read(), "key") == [(number,) for number in range(1, 8)]
+    assert table.commits()[0] == writes[0] and [commit.kind for commit in table.commits()[1:]] == ["merge", "merge"]
+
+
+def test_id_range_scans_each_write_once(table, rows):
+    assert table.id_range("key") == (0, 0)
+    table.append(rows((-4, "a"), (7, "b")))
+    assert table.id_range("key") == (-4, 7)
+    newest = table.append(rows((9, "c")))
+    with patch.object(table, "read_commits", wraps=table.read_commits) as read:
+        assert table.id_range("key") == table.id_range("key") == (-4, 9)
+    read.assert_called_once_with([newest])
+
+
+def test_months_are_picked_from_linked_and_written_rows(spark, store, tmp_path):
+    days = [(1, START + timedelta(days=number), 1.0) for number in range(90)]
+    observations(spark, days[::2]).write.parquet(f"{tmp_path}/given")
+    store.observations.start_from(f"{tmp_path}/given")
+    for part in (days[1::4], days[3::4]):
+        store.observations.append(observations(spark, part).selectExpr("*", "1L AS fetch_id"))
+    assert tuples(store.observations.read([date(2025, 2, 1)]).drop("fetch_id")) == days[31:59]
+    assert store.observations.read([]).isEmpty()
