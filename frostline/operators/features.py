@@ -11,6 +11,7 @@ from frostline.functions.timestamps import time_literal
 from frostline.operators.history import TAIL_DEFECT, newest_rows, series_tails
 from frostline.operators.joins import lookup_join
 from frostline.operators.sequences import by_series_time, with_lags
+from frostline.session import materialize
 
 _TEMPERATURE_LAGS = {name: ("temperature", distance) for distance, name in enumerate(LAG_COLUMNS, start=1)}
 _IS_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in ("temperature", *LAG_COLUMNS))
@@ -70,14 +71,16 @@ def _first_from(features: DataFrame, start: datetime) -> DataFrame:
 
 
 def with_split(features: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
-    """Add `split`: `train`, `test`, or `unused` between the cut-offs and for a series' first row after them."""
-    openers = _first_from(features, cutoffs.test_start).withColumn("_opener", F.lit(True))
-    split = (
-        F.when(F.col("ts") <= time_literal(cutoffs.train_end), "train")
-        .when((F.col("ts") >= time_literal(cutoffs.test_start)) & F.isnull("_opener"), "test")
-        .otherwise("unused")
-    )
-    return features.join(openers, ["series_id", "ts"], "left").withColumn("split", split).drop("_opener")
+    """Add `split`: `train`, `test`, or `unused` between the cut-offs and for a series' first row after them.
+
+    The features are computed once, and only the rows of the test period are joined.
+    """
+    features = materialize(features)
+    is_late = F.col("ts") >= time_literal(cutoffs.test_start)
+    early_split = F.when(F.col("ts") <= time_literal(cutoffs.train_end), "train").otherwise("unused")
+    openers = _first_from(features, cutoffs.test_start).withColumn("split", F.lit("unused"))
+    late = features.where(is_late).join(openers, ["series_id", "ts"], "left").fillna("test", ["split"])
+    return late.unionByName(features.where(~is_late).withColumn("split", early_split))
 
 
 def training_rows(features: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from frostline.config import HORIZON, STEP
 from frostline.functions.periods import has_prefix
 from frostline.functions.timestamps import EPOCH, MICROSECOND, time_literal, whole_spans
-from frostline.operators.sequences import IDS_PER_BLOCK, Ordering, id_block
+from frostline.operators.sequences import IDS_PER_BLOCK, Ordering, id_block, with_ids
 
 TARGET = ["series_id", "target_ts"]
 BATCH = ["series_id", "issued_at", "model_id"]
 
 # A usual batch has neighbouring ids and falls into one lane. A huge one is dealt out over all of them.
 _BATCH_LANE = "pmod(forecast_id div 4096, 1024)"
-_ID_LANES = 4096
 
 
 def latest_forecasts(log: DataFrame) -> DataFrame:
@@ -51,16 +50,8 @@ def forecasts_with_lead(log: DataFrame, observations: DataFrame, lead: timedelta
 
 
 def with_forecast_ids(batch: DataFrame, beyond: int, upwards: bool = True) -> DataFrame:
-    """Add unique ids that all lie above, or below, `beyond` and rise with issue time and step in each series.
-
-    Batches are hashed into lanes that count independently and interleave. That needs no global sort, and a
-    retried task hands out the same ids.
-    """
-    order = [F.asc(name) if upwards else F.desc(name) for name in ("series_id", "issued_at", "step")]
-    lane = F.expr(f"pmod(xxhash64(series_id), {_ID_LANES})")
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(*order)).cast("bigint")
-    distance = (place - 1) * _ID_LANES + lane + 1
-    return batch.withColumn("forecast_id", beyond + distance if upwards else beyond - distance)
+    """Add unique ids that all lie above, or below, `beyond` and rise with issue time and step in each series."""
+    return with_ids(batch, "forecast_id", "series_id", ["issued_at", "step"], beyond, upwards)
 
 
 def batch_starts(log: DataFrame) -> DataFrame:

@@ -1,39 +1,11 @@
 """Logged models compared with each other on the targets that they have in common."""
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.operators.accuracy import match_forecasts
 from frostline.operators.forecast_log import TARGET
 
-_TALLY = "model_a string, model_b string, n bigint, sum_a double, sum_b double, wins_a bigint, wins_b bigint"
-
-
-def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Reduce all targets of a batch that have the same line-up of models to one cross table."""
-    for batch in batches:
-        for line_up, targets in batch.groupby("line_up"):
-            models, errors = json.loads(line_up), np.stack(targets["errors"])
-            sums = errors.sum(axis=0)
-            for place, model in enumerate(models[:-1]):
-                own, rivals = errors[:, [place]], errors[:, place + 1 :]
-                yield pd.DataFrame(
-                    {
-                        "model_a": model,
-                        "model_b": models[place + 1 :],
-                        "n": len(errors),
-                        "sum_a": sums[place],
-                        "sum_b": sums[place + 1 :],
-                        "wins_a": (own < rivals).sum(axis=0),
-                        "wins_b": (own > rivals).sum(axis=0),
-                    }
-                )
-
 
 def compare_models(observations: DataFrame, log: DataFrame) -> DataFrame:
     """For each two models, their errors and wins where the latest forecasts of both can be scored.
@@ -51,16 +23,16 @@ def compare_models(observations: DataFrame, log: DataFrame) -> DataFrame:
         .groupBy("series_id", "ts")
         .agg(F.expr("sort_array(collect_list(struct(model_id, abs(error) AS error))) AS entries"))
         .where("size(entries) > 1")
-        .selectExpr("to_json(entries.model_id) AS line_up", "entries.error AS errors")
     )
     return (
-        contested.mapInPandas(_tally, _TALLY)
-        .groupBy("model_a", "model_b")
+        contested.selectExpr("entries", "posexplode(entries) AS (place, a)")
+        .selectExpr("a", "explode(slice(entries, place + 2, size(entries))) AS b")
+        .groupBy(F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b"))
         .agg(
-            F.sum("n").alias("n_common"),
-            F.expr("sum(sum_a) / sum(n) AS mae_a"),
-            F.expr("sum(sum_b) / sum(n) AS mae_b"),
-            F.sum("wins_a").alias("wins_a"),
-            F.sum("wins_b").alias("wins_b"),
+            F.count("*").alias("n_common"),
+            F.avg("a.error").alias("mae_a"),
+            F.avg("b.error").alias("mae_b"),
+            F.expr("count_if(a.error < b.error) AS wins_a"),
+            F.expr("count_if(b.error < a.error) AS wins_b"),
         )
     )

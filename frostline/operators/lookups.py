@@ -6,7 +6,7 @@ questions are answered once, and each reaches its rows through equi-joins on pre
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.measures import as_gauge
@@ -14,13 +14,22 @@ from frostline.functions.periods import like_pattern
 from frostline.functions.timestamps import TIME_TEXT_LENGTH, time_text
 from frostline.operators.accuracy import latest_matches
 from frostline.operators.forecast_log import latest_forecasts
-from frostline.operators.joins import salted_join
+from frostline.operators.joins import SALTS, salted_join
+from frostline.session import materialize
 
 FORECAST_ENDPOINT = "/predictions"
 MONITORING_ENDPOINT = "/monitoring/data"
 
 # How much of `YYYY-MM-DD HH:MM:SS` names all time, a year, a month and a day.
 _ALL, _YEAR, _MONTH, _DAY = 0, 4, 7, 10
+_UNITS = (_DAY, _MONTH, _YEAR, _ALL)
+_DAY_SUMS = {
+    "n_forecasts": "count(*)",
+    "first_target": "min(target_ts)",
+    "last_target": "max(target_ts)",
+    "total": "sum(predicted)",
+    "n_filled": "count(predicted)",
+}
 
 
 def answer_lookups(requests: DataFrame, log: DataFrame) -> DataFrame:
@@ -29,37 +38,59 @@ def answer_lookups(requests: DataFrame, log: DataFrame) -> DataFrame:
     calls = requests.where((F.col("endpoint") == FORECAST_ENDPOINT) & F.isnotnull("series_id")).selectExpr(
         "request_id", "series_id", "coalesce(date_prefix, '') AS prefix"
     )
-    targets = latest_forecasts(log).withColumn("text", time_text("target_ts"))
+    questions, days = materialize(_anchored(calls.select(*question).distinct())), materialize(_target_days(log))
+    units = days.withColumn("unit", F.explode(F.array(*(F.substring("day", 1, length) for length in _UNITS))))
+    summed = questions.where("is_unit").join(units, ["series_id", "unit"]).select(*question, *_DAY_SUMS)
+    tested = _matching_targets(questions.where("NOT is_unit"), units, days).groupBy(*question).agg(*_day_sums())
     answers = (
-        _matching_targets(calls.select(*question).distinct(), targets)
+        summed.union(tested)
         .groupBy(*question)
         .agg(
-            F.count("*").alias("n_forecasts"),
-            F.min("target_ts").alias("first_target"),
-            F.max("target_ts").alias("last_target"),
-            F.avg("predicted").alias("mean_predicted"),
+            F.sum("n_forecasts").alias("n_forecasts"),
+            F.min("first_target").alias("first_target"),
+            F.max("last_target").alias("last_target"),
+            F.expr("try_divide(sum(total), sum(n_filled)) AS mean_predicted"),
         )
     )
     return salted_join(calls, answers, question, "request_id", "left").drop(*question).fillna(0, ["n_forecasts"])
 
 
-def _matching_targets(questions: DataFrame, targets: DataFrame) -> DataFrame:
-    """Join each prefix to the days that its text before any wildcard allows, then test only their targets."""
-    units = (_DAY, _MONTH, _YEAR, _ALL)
-    whole_unit = " ".join(f"WHEN length(head) >= {length} THEN left(head, {length})" for length in units)
-    anchored = (
-        questions.withColumn("pattern", like_pattern(F.col("prefix")))
-        .selectExpr("*", "regexp_extract(prefix, '^[^%_]*', 0) AS head")
-        .selectExpr("*", f"CASE {whole_unit} END AS unit")
+def _day_sums() -> list[Column]:
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _DAY_SUMS.items()]
+
+
+def _target_days(log: DataFrame) -> DataFrame:
+    """The latest forecasts of each series and `day`, both summed up and as the array `targets`."""
+    return (
+        latest_forecasts(log)
+        .withColumn("text", time_text("target_ts"))
+        .groupBy("series_id", F.expr(f"left(text, {_DAY}) AS day"))
+        .agg(*_day_sums(), F.expr("collect_list(struct(text, target_ts, predicted)) AS targets"))
     )
-    days = (
-        targets.groupBy("series_id", F.expr(f"left(text, {_DAY}) AS day"))
-        .agg(F.expr("collect_list(struct(text, target_ts, predicted)) AS targets"))
-        .withColumn("unit", F.explode(F.array(*(F.substring("day", 1, length) for length in units))))
+
+
+def _anchored(questions: DataFrame) -> DataFrame:
+    """Add the smallest `unit` that a prefix names before any wildcard, and whether it asks for just that."""
+    whole_unit = " ".join(f"WHEN length(head) >= {length} THEN left(head, {length})" for length in _UNITS)
+    return questions.withColumn("pattern", like_pattern(F.col("prefix"))).selectExpr(
+        "*",
+        "regexp_extract(prefix, '^[^%_]*', 0) AS head",
+        f"CASE {whole_unit} END AS unit",
+        "pattern = unit || '%' AS is_unit",
     )
+
+
+def _matching_targets(questions: DataFrame, units: DataFrame, days: DataFrame) -> DataFrame:
+    """Test each prefix on the targets of the days that its head allows.
+
+    A prefix first gets the names of those days, by a salted join to one row per unit. The tests then run where
+    each day's targets are, so the questions about a busy series are spread over all its days.
+    """
+    calendars = units.groupBy("series_id", "unit").agg(F.collect_list("day").alias("days"))
     return (
-        anchored.join(days, ["series_id", "unit"])
-        .where(f"startswith(day, left(head, {_DAY}))")
+        salted_join(questions, calendars, ["series_id", "unit"], "prefix")
+        .withColumn("day", F.expr(f"explode(filter(days, day -> startswith(day, left(head, {_DAY}))))"))
+        .join(days, ["series_id", "day"])
         .selectExpr("series_id", "prefix", "head", "pattern", "inline(targets)")
         .where("startswith(text, head) AND (head = prefix OR text LIKE pattern)")
     )
@@ -106,8 +137,11 @@ def _covering_units(periods: DataFrame, matches: DataFrame) -> DataFrame:
            unit BETWEEN start_date AND end_date,
            unit > left(start_date, length(unit)) AND unit < left(end_date, length(unit)))
     """
+    # All periods of a series meet its few months and days, so those are copied to spread the periods.
+    salts = f"IF(length(parent) < {_DAY}, {SALTS}, 1)"
     return (
         periods.selectExpr("*", f"explode(array_distinct(array({cut_bounds}))) AS parent")
-        .join(units, ["series_id", "parent"])
+        .selectExpr("*", f"pmod(hash(start_date, end_date), {salts}) AS salt")
+        .join(units.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt"), ["series_id", "parent", "salt"])
         .where(inside)
     )

@@ -18,6 +18,7 @@ from frostline.session import materialize
 BLOCK = "_block"
 SERIES_BLOCK = timedelta(days=30)
 IDS_PER_BLOCK = 1 << 16
+ID_LANES = 4096
 
 
 @dataclass(frozen=True)
@@ -79,25 +80,28 @@ def in_even_blocks(
 def with_lags(rows: DataFrame, ordering: Ordering, lags: Mapping[str, tuple[str, int]]) -> DataFrame:
     """For each `name: (column, distance)` in `lags`, add the column's value `distance` rows earlier.
 
-    Only the first few rows of a block look beyond it, and only at the last few rows of earlier blocks. These
-    edge rows alone go through a second window per key, however short or far apart the blocks are.
+    Only the first few rows of a block look beyond it. Each block passes on one summary row with its last few
+    values, and gets back the last few of all earlier blocks, however short or far apart those are.
     """
     reach = max(distance for _, distance in lags.values())
-    within_block, within_key = (
-        f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(ordering.order)})"
-        for keys in (ordering.block_keys, ordering.keys)
-    )
-    opens_block = f"isnull(lag({BLOCK}, {reach}) {within_block}) AS _opens"
-    closes_block = f"isnull(lead({BLOCK}, {reach}) {within_block}) AS _closes"
+    values = ", ".join(dict.fromkeys(column for column, _ in lags.values()))
+    blocked = ordering.with_block(rows).where(F.isnotnull(BLOCK)).repartition(*ordering.block_keys)
 
-    def lagged(window: str) -> list[str]:
-        return [f"lag({column}, {distance}) {window} AS {name}" for name, (column, distance) in lags.items()]
+    last_rows = top_rows(blocked, ordering.block_keys, [F.desc(name) for name in ordering.order], reach, "_back")
+    summaries = last_rows.groupBy(*ordering.block_keys).agg(
+        F.expr(f"reverse(sort_array(collect_list(struct(_back, {values})))) AS _last")
+    )
+    earlier = F.flatten(F.collect_list("_last").over(ordering.across_blocks.rowsBetween(-reach, -1)))
+    carries = summaries.select(*ordering.block_keys, F.slice(F.reverse(earlier), 1, reach).alias("_carry"))
 
-    blocked = ordering.with_block(rows)
-    inner = blocked.selectExpr("*", opens_block, *lagged(within_block)).where("NOT _opens")
-    edges = blocked.selectExpr("*", opens_block, closes_block).where("_opens OR _closes").drop("_closes")
-    heads = edges.selectExpr("*", *lagged(within_key)).where("_opens")
-    return inner.union(heads).drop(BLOCK, "_opens")
+    within = f"OVER (PARTITION BY {', '.join(ordering.block_keys)} ORDER BY {', '.join(ordering.order)})"
+    own = [f"lag({column}, {distance}) {within} AS {name}" for name, (column, distance) in lags.items()]
+    whole = [
+        f"IF(_place > {distance}, {name}, get(_carry, {distance} - _place).{column}) AS {name}"
+        for name, (column, distance) in lags.items()
+    ]
+    lagged = blocked.selectExpr("*", f"row_number() {within} AS _place", *own)
+    return lagged.join(carries, ordering.block_keys, "left").selectExpr(*rows.drop(BLOCK).columns, *whole)
 
 
 def _with_carry(
@@ -115,6 +119,20 @@ def with_position(rows: DataFrame, ordering: Ordering, name: str = "position") -
     return _with_carry(rows, ordering, F.count("*"), F.sum).withColumn(name, position).drop(BLOCK, "_carry")
 
 
+def with_ids(
+    rows: DataFrame, name: str, key: str, order: Sequence[str], beyond: int, upwards: bool = True
+) -> DataFrame:
+    """Add unique ids that all lie above, or below, `beyond` and rise along `order` within each `key`.
+
+    Keys are hashed into lanes that count independently and interleave. That needs no global sort, and a
+    retried task hands out the same ids.
+    """
+    lane = F.expr(f"pmod(xxhash64({key}), {ID_LANES})")
+    in_lane = Window.partitionBy(lane).orderBy(*map(F.asc if upwards else F.desc, [key, *order]))
+    distance = (F.row_number().over(in_lane).cast("bigint") - 1) * ID_LANES + lane + 1
+    return rows.withColumn(name, beyond + distance if upwards else beyond - distance)
+
+
 def with_running_max(rows: DataFrame, ordering: Ordering, column: str, name: str) -> DataFrame:
     """Add the greatest value of `column` up to and including each row."""
     so_far = ordering.within_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
