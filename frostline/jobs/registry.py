@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.config import POOLED_MODEL_NAME
-from frostline.models.saved import FALLBACK, PRIMARY, Model, load_model
+from frostline.errors import MissingModelError
+from frostline.models.saved import FALLBACK, PRIMARY, Model, load_model, load_slots
 from frostline.operators.runs import unregistered_versions
 from frostline.session import from_records
 from frostline.sources import schemas
 from frostline.sources.dataset import read_input
 from frostline.sources.store import Store
+from frostline.sources.table import write_name
 
 
 def utc_now() -> datetime:
@@ -85,22 +87,36 @@ def register_versions(store: Store) -> DataFrame:
 
 def keep_model(store: Store, model: Model) -> None:
     """Save a fitted model under its id. It serves no forecasts until it is put in a slot."""
-    store.fitted_models.append(from_records(store.spark, [model.to_record()], schemas.MODEL), model.model_id)
+    row = from_records(store.spark, [model.to_record()], schemas.MODEL)
+    store.fitted_models.append(row, write_name(model.model_id))
 
 
 def kept_model(store: Store, model_id: str) -> Model | None:
     """The model that was saved under `model_id`, if there is one."""
-    commit = store.fitted_models.find(model_id)
+    commit = store.fitted_models.find(write_name(model_id))
     return load_model(store.fitted_models.read_commits([commit])) if commit else None
 
 
-def make_primary(store: Store, model: Model) -> None:
-    """Serve `model` from now on, with the model that served so far as the fallback.
+def make_primary(store: Store, model: Model, promotion: str = "") -> None:
+    """Serve `model` from now on, with the model that served so far as the fallback, unless it is serving already.
 
-    All slots change in one write, so a stop leaves either the old ones or the new ones.
+    All slots change in one write, so a stop leaves either the old ones or the new ones. A `promotion` that has
+    a name happens once, so restarting an old training run does not undo a later rollback.
     """
     others = store.saved_models.read()
-    if not others.where(F.col("slot") == PRIMARY).isEmpty():
+    serving = load_slots(others.where(F.col("slot") == PRIMARY)).get(PRIMARY)
+    if serving == model:
+        return
+    if serving is not None:
         others = others.where(F.col("slot") != FALLBACK).replace(PRIMARY, FALLBACK, "slot")
     primary = from_records(store.spark, [{"slot": PRIMARY, **model.to_record()}], schemas.SAVED_MODELS)
-    store.saved_models.replace(primary.unionByName(others), model.model_id)
+    store.saved_models.replace(primary.unionByName(others), promotion)
+
+
+def roll_back(store: Store) -> Model:
+    """Swap the primary and the fallback model, and return the one that serves now."""
+    fallback = load_slots(store.saved_models.read().where(F.col("slot") == FALLBACK)).get(FALLBACK)
+    if fallback is None:
+        raise MissingModelError(f"no model is saved as {FALLBACK!r}, so there is none to go back to")
+    make_primary(store, fallback)
+    return fallback

@@ -68,11 +68,10 @@ def run_windows(readings: DataFrame, run_day: date, archive_days: int = 35, rece
 
 
 def first_arrivals(readings: DataFrame) -> DataFrame:
-    """The first usable reading to arrive for each series and exact time, and how many others it beat."""
+    """The first of the `usable_readings` to arrive for each series and exact time."""
     first = F.min(F.struct("received_at", "feed", "reading_id", "temperature"))
     return (
-        usable_readings(readings)
-        .groupBy("series_id", "ts")
-        .agg(first.alias("first"), F.expr("count(*) - 1 AS n_ignored"))
-        .select("series_id", "ts", "first.reading_id", "first.feed", "first.temperature", "n_ignored")
+        readings.groupBy("series_id", "ts")
+        .agg(first.alias("first"))
+        .select("series_id", "ts", "first.reading_id", "first.feed", "first.temperature")
     )

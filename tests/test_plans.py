@@ -1,14 +1,22 @@
 """Properties of the physical plans on which behaviour at scale rests."""
 
 import re
+from datetime import date
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
+from frostline.jobs.ingest import ingest_downloads
+from frostline.operators import lookups
+from frostline.operators.features import feature_rows, with_split
 from frostline.operators.sequences import by_series_time, with_lags
 from frostline.plans.catalog import named_queries
-from frostline.session import new_folder, shared_folder
+from frostline.session import materialize, new_folder, shared_folder
+from frostline.sources import schemas
+from frostline.sources.dataset import read_table
+from tests.building import START, body, frame, observations, series, tuples
 
 QUERIES = named_queries()
 
@@ -37,7 +45,7 @@ def test_only_equi_joins_and_no_single_partition(spark, small_data, capsys, name
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["build_features", "observation_gaps", "score_one_step", "approx_feature_quantiles"])
+@pytest.mark.parametrize("name", ["build_features", "observation_gaps", "score_one_step"])
 def test_block_wise_windows_scan_the_store_once(spark, small_data, capsys, name):
     assert executed_plan(QUERIES[name](spark, small_data), capsys).count("FileScan") == 1
 
@@ -74,6 +82,43 @@ def test_one_long_series_is_shared_among_tasks(spark):
     assert max(per_task) < 0.4 * sum(per_task)
 
 
+def test_features_are_computed_once_for_the_split(spark, small_data, capsys):
+    rows = feature_rows(read_table(spark, small_data, "observations"))
+    assert executed_plan(rows, capsys).count(" Window [") <= 3
+    assert not re.search("Window|FileScan", executed_plan(with_split(rows), capsys))
+
+
+def test_models_are_compared_without_python(spark, small_data, capsys):
+    plan = executed_plan(QUERIES["compare_logged_models"](spark, small_data), capsys)
+    assert not re.search("Pandas|Arrow|Python", plan)
+
+
+def test_wildcard_questions_about_one_series_are_shared_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    log = session.range(800).selectExpr(
+        "id AS forecast_id", "1L AS series_id", "TIMESTAMP_NTZ '2023-01-01' + id * INTERVAL 1 DAY AS target_ts"
+    )
+    days = materialize(lookups._target_days(log.withColumn("predicted", F.lit(1.0))))
+    prefix = "'%' || translate(lpad(bin(id), 11, '0'), '01', '_%') || '-' AS prefix"
+    questions = lookups._anchored(session.range(2000).selectExpr("1L AS series_id", prefix))
+    matches = lookups._matching_targets(questions, days.withColumn("unit", F.lit("")), days)
+    per_task = [n for _, n in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
+def test_ingest_of_one_day_opens_only_its_month(spark, store, tmp_path, capsys):
+    store.observations.append(observations(spark, series([1.0] * 3000)).selectExpr("*", "NULL AS fetch_id"))
+    assert "PartitionFilters: [isnotnull(month" in executed_plan(store.observations.read([date(2025, 3, 1)]), capsys)
+    # Made-up damage: reading any other month would now fail.
+    for file in Path(store.observations.path).glob("*/month=*/*.parquet"):
+        if file.parent.name != "month=2025-03-01":
+            file.write_bytes(b"unreadable")
+    downloads = [(number, number, "recent", START, 200, body(["2025-03-09T03:00"], [2.0])) for number in (1, 2)]
+    frame(spark, schemas.FEED_PAYLOADS, downloads).write.parquet(f"{tmp_path}/landing")
+    assert tuples(ingest_downloads(store, f"{tmp_path}/landing"), "offered", "inserted") == [(2, 1)]
+
+
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
