@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.config import STEP
-from frostline.functions.timestamps import DAY, bucket_start, duration, time_literal
+from frostline.functions.timestamps import bucket_start, time_literal
 from frostline.jobs.ingest import merge_downloads
 from frostline.operators.downloads import BY_LANDING
 from frostline.operators.readings import measured, resample
@@ -67,20 +67,15 @@ def start_closing_buckets(
 
     Buckets wait in `open_means` and move to `closed_means` once a reading shows that their time is up.
     Readings received after that go to `late_readings`. Lateness follows from a reading's own two times, so
-    it does not depend on how the stream is cut into batches.
+    it does not depend on how the stream is cut into batches. A reading from a delayed file is never lost: if its
+    own times say that it was on time, it adds a correction to its closed bucket. Copies are recognised at any
+    distance by the ids in `seen_readings`, of which a batch reads only its own months.
     """
-    # Copies share their `received_at`, so a day's worth of ids is enough to recognise them.
-    distinct = (
-        _thin_out_copies(measured(readings).where("feed = 'recent'"))
-        .withColumn("arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("arrival", duration(DAY))
-        .dropDuplicates(["reading_id", "arrival"])
-        .drop("arrival")
-    )
     lifetime = F.lit(STEP + grace)
 
     def sink(batch: DataFrame, name: str) -> None:
-        arrived = materialize(batch.withColumn("late", F.col("received_at") > bucket_start("ts", STEP) + lifetime))
+        fresh = store.seen_readings.unseen(materialize(batch.distinct()))
+        arrived = materialize(fresh.withColumn("late", F.col("received_at") > bucket_start("ts", STEP) + lifetime))
         (clock,) = arrived.agg(F.max("received_at")).first()
         if clock is None:
             return
@@ -94,10 +89,11 @@ def start_closing_buckets(
                 lambda: store.closed_means.append(means.where(is_closed), name),
             ],
         )
-        # Written last, so that a replay finds the open buckets as they were before this batch.
+        # Written last, so that a replay finds the open buckets and the ids as they were before this batch.
         store.open_means.replace(means.where(~is_closed), name)
+        store.seen_readings.append(arrived, name)
 
-    return start_stream(store, "close-buckets", distinct, sink, every)
+    return start_stream(store, "close-buckets", measured(readings).where("feed = 'recent'"), sink, every)
 
 
 def bucket_report(store: Store) -> DataFrame:

@@ -6,27 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from frostline.functions.measures import gauge_measures
-from frostline.functions.timestamps import time_literal
-from frostline.operators.accuracy import match_forecasts
-from frostline.operators.forecast_log import TARGET, latest_forecasts
+from frostline.functions.measures import as_gauge
+from frostline.functions.timestamps import month_start, time_literal
+from frostline.operators.accuracy import latest_matches
+from frostline.operators.forecast_log import TARGET
 from frostline.operators.gauges import GAUGE, band_changes, banded_updates, last_settings
 from frostline.operators.requests import DEFAULT_PANEL, Panel, panel_rows, request_panes
 from frostline.session import materialize
 from frostline.sources.store import Store
 from frostline.streaming.runner import start_stream, start_upserts
 
+_WINDOW = ["endpoint", "window_end"]
+
 
 def start_accuracy(store: Store, observations: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Keep each series' gauges in `live_accuracy` current as its observations arrive, in any order.
 
-    They are compared with the forecast log as it stands when the stream starts. The state is a few sums per
-    series, and only the published values are rounded.
+    They are compared with the forecast log as it stands when the stream starts, of which a batch reads only its
+    own months and series. `error_sums` holds a few sums per series, and only the published values are rounded.
     """
-    latest = materialize(latest_forecasts(store.forecast_log.read()).select(*TARGET, "predicted"))
-    matches = match_forecasts(observations, latest)
-    gauges = matches.groupBy("series_id").agg(F.max("ts").alias("last_ts"), *gauge_measures())
-    return start_upserts(store, "accuracy", gauges, store.live_accuracy.upsert, every)
+    logged = store.forecast_log.commits()
+    summed = ("n_points", "n_errors", "abs_sum", "square_sum")
+
+    def sink(batch: DataFrame, name: str) -> None:
+        batch = materialize(batch)
+        low, high, months = batch.agg(F.min("series_id"), F.max("series_id"), F.collect_set(month_start("ts"))).first()
+        nearby = store.forecast_log.read_commits(logged, months).where(F.col("series_id").between(low, high))
+        asked = nearby.join(batch.withColumnRenamed("ts", "target_ts"), TARGET, "left_semi")
+        added = latest_matches(batch, asked).selectExpr(
+            "series_id", "ts", "1L", "bigint(error IS NOT NULL)", "abs(error)", "error * error"
+        )
+        earlier = store.error_sums.read().join(batch.select("series_id").distinct(), "series_id", "left_semi")
+        totals = [F.max("last_ts").alias("last_ts"), *(F.sum(column).alias(column) for column in summed)]
+        written = store.error_sums.upsert(earlier.union(added).groupBy("series_id").agg(*totals), name)
+        gauges = {
+            "mae": as_gauge(F.try_divide("abs_sum", "n_errors")),
+            "rmse": as_gauge(F.sqrt(F.try_divide("square_sum", "n_errors"))),
+        }
+        store.live_accuracy.upsert(store.error_sums.read_commits([written]).withColumns(gauges), name)
+
+    return start_stream(store, "accuracy", observations, sink, every)
 
 
 def start_request_panel(
@@ -34,7 +53,7 @@ def start_request_panel(
 ) -> StreamingQuery:
     """Keep `request_panel` current. Every request counts, however late it comes.
 
-    The state holds panes, so a request updates one row of it. The windows over the span of the changed panes
+    The state holds panes, so a request updates one row of it. Only the windows that hold a changed pane
     are then rebuilt from the pane table.
     """
     panes = request_panes(requests, panel)
@@ -47,7 +66,8 @@ def start_request_panel(
             return
         start, end = time_literal(first), time_literal(last + panel.window)
         nearby = pane_table.read().where(F.col("pane_start").between(start - F.lit(panel.window), end))
-        store.request_panel.upsert(panel_rows(nearby, panel).where(F.col("window_end").between(start, end)))
+        own = nearby.join(written.select("endpoint").distinct(), "endpoint", "left_semi")
+        store.request_panel.upsert(panel_rows(own, panel).join(panel_rows(written, panel), _WINDOW, "left_semi"))
 
     return start_upserts(store, "request-panel", panes, upsert, every)
 

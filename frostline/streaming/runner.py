@@ -21,6 +21,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A batch of small files is otherwise looked up with one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 _STARTING = threading.Lock()
 

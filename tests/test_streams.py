@@ -108,6 +108,28 @@ def test_bucket_closes_after_its_grace_and_later_readings_are_diverted(spark, st
     assert tuples(store.late_readings.read(), "reading_id") == [(3,)]
 
 
+def test_readings_from_a_file_that_is_weeks_late_count_once(spark, store, tmp_path):
+    now = [(1, 1, "recent", at("2025-02-20"), 9.0, at("2025-02-20"))]
+    delayed = [(2, 1, "recent", START, 4.0, at("2025-01-01 01:00")), (3, 1, "recent", START, 50.0, at("2025-01-02"))]
+    for rows in (now, delayed, delayed):
+        frame(spark, schemas.HOURLY_READINGS, rows).coalesce(1).write.parquet(f"{tmp_path}/readings", mode="append")
+        catch_up(store, "close-buckets", f"{tmp_path}/readings")
+    assert tuples(bucket_report(store)) == [(1, START, 4.0, 1, 1), (1, at("2025-02-20"), 9.0, 1, 0)]
+    assert tuples(store.late_readings.read(), "reading_id") == [(3,)]
+
+
+def test_late_request_rewrites_only_its_own_twelve_windows(spark, store, tmp_path):
+    def request(endpoint, minute):
+        return (0, START + timedelta(minutes=minute), "GET", endpoint, 200, 0.1, *[None] * 5)
+
+    usual = [request(endpoint, minute) for endpoint in ("/a", "/b") for minute in range(30)]
+    for rows in (usual, [request("/a", 2), request("/b", 30)]):
+        frame(spark, schemas.API_REQUESTS, rows).coalesce(1).write.parquet(f"{tmp_path}/requests", mode="append")
+        catch_up(store, "request-panel", f"{tmp_path}/requests")
+    rewritten = store.request_panel.read_commits(store.request_panel.commits()[-1:])
+    assert tuples(rewritten.groupBy("endpoint").count()) == [("/a", 12), ("/b", 12)]
+
+
 def test_observation_out_of_order_is_set_aside(spark, store, tmp_path):
     rows = series([float(value) for value in range(12)])
     for arrivals in (rows[:9] + rows[10:11], [rows[9], rows[11]]):
