@@ -1,20 +1,85 @@
-"""Loading the provider's CSV exports of settled hourly history."""
+"""Loading folders of files from the provider.
+
+Each job is a file stream that runs until it has caught up. Spark keeps track of the files that it has seen, so a
+later run opens only new ones, and a run that was stopped takes up the same files again.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from frostline.session import cached
-from frostline.sources.archive_csv import archive_means, malformed_lines, parse_lines, split_lines
+from frostline.operators.readings import resample
+from frostline.operators.sequences import top_rows
+from frostline.session import materialize, run_together
+from frostline.sources.archive_csv import line_totals, parse_lines, split_lines, with_ids_from_name
+from frostline.sources.landing import stream_texts
+from frostline.sources.provider_files import locate_files
 from frostline.sources.store import Store
+from frostline.sources.table import write_name
+from frostline.streaming.runner import Sink, start_stream
 
+_BUCKET = ["series_id", "ts"]
 
-def load_exports(store: Store, files: DataFrame) -> DataFrame:
-    """Land the exports in `files`, then rebuild the 3-hour archive history and the quarantine from that folder.
 
-    Exports are small and many. They land in a few large, splittable CSV files, in which each line stands
-    unchanged beside its file and its number.
-    """
-    store.landed_lines.replace(split_lines(files))
-    with cached(parse_lines(store.landed_lines.read())) as lines:
-        store.rejected_lines.replace(malformed_lines(lines))
-        store.archive_history.replace(archive_means(lines))
+def _catch_up(store: Store, job: str, folder: str, sink: Sink) -> None:
+    name = f"{job}-{write_name(folder.rstrip('/'))}"
+    start_stream(store, name, stream_texts(store.spark, folder), sink).awaitTermination()
+
+
+def _merge_exports(store: Store, files: DataFrame, name: str) -> None:
+    """Quarantine the malformed lines of new exports, and pool their numbers with those of the buckets they touch."""
+    totals = materialize(line_totals(parse_lines(split_lines(files))))
+    added = totals.where("n_values > 0").select(*_BUCKET, "total", "n_values")
+    earlier = store.archive_history.read().join(added, _BUCKET, "left_semi")
+    pooled = (
+        added.union(earlier.selectExpr(*_BUCKET, "temperature * n_values", "n_values"))
+        .groupBy(*_BUCKET)
+        .agg(F.expr("sum(total) / sum(n_values) AS temperature"), F.sum("n_values").alias("n_values"))
+    )
+    run_together(
+        store.spark,
+        [
+            lambda: store.rejected_lines.append(totals.where("line IS NOT NULL"), name),
+            lambda: store.archive_history.upsert(pooled, name),
+        ],
+    )
+
+
+def load_exports(store: Store, folder: str) -> DataFrame:
+    """Add the new files `<series_id>_<file_id>.csv` in `folder` to the 3-hour archive history, and return it."""
+    _catch_up(store, "exports", folder, lambda files, name: _merge_exports(store, with_ids_from_name(files), name))
     return store.archive_history.read()
+
+
+def load_provider_files(store: Store, folder: str, sites: DataFrame) -> DataFrame:
+    """Load the new exports and responses in `folder`, finding their sites by coordinates, and return all means.
+
+    Exports are pooled in the archive history. Responses fill the observation store, where the first write wins
+    and, within a run, the lowest download number. `provider_files` lists every file, with the reason if it was
+    rejected whole, under the `file_id` by which `rejected_lines` names it.
+    """
+
+    def sink(batch: DataFrame, name: str) -> None:
+        files = materialize(locate_files(batch, sites).withColumn("file_id", F.xxhash64("path")))
+        accepted = files.where("reason IS NULL")
+        means = resample(accepted.select("series_id", "fetch_id", F.inline("hours")), ["series_id", "fetch_id"])
+        first = top_rows(means, _BUCKET, ["fetch_id"], 1).withColumnRenamed("n_readings", "n_values")
+
+        def insert_responses() -> None:
+            noted = store.response_means.append(store.observations.unseen(first), name)
+            store.observations.insert_new(store.response_means.read_commits([noted]), name)
+
+        run_together(
+            store.spark,
+            [
+                insert_responses,
+                lambda: _merge_exports(store, accepted.where("kind = 'csv'"), name),
+                lambda: store.provider_files.append(files, name),
+            ],
+        )
+
+    _catch_up(store, "provider", folder, sink)
+    archive, stored = (
+        table.read().selectExpr("series_id", f"'{source}' AS source", "ts", "temperature", "n_values")
+        for source, table in (("archive", store.archive_history), ("store", store.response_means))
+    )
+    return archive.union(stored)

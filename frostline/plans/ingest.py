@@ -3,8 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from frostline.jobs.archive import load_exports
+from frostline.jobs.archive import load_exports, load_provider_files
 from frostline.jobs.ingest import ingest_downloads, initialise, load_readings
 from frostline.operators.downloads import account_for, first_offers, with_offers
 from frostline.operators.readings import resample, run_windows, usable_readings
@@ -13,6 +14,7 @@ from frostline.session import materialize
 from frostline.sources.archive_csv import malformed_lines, parse_lines, split_lines
 from frostline.sources.dataset import read_table, table_path
 from frostline.sources.feed_json import distinct_downloads, hourly_rows, parse_downloads, rejected_downloads
+from frostline.sources.landing import land_texts, safe_name
 
 RUN_DAY = date(2025, 2, 25)
 
@@ -48,7 +50,21 @@ def read_hourly_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the exports as CSV files, and load that folder into a table of 3-hour means."""
-    return load_exports(new_store(spark, data_dir), read_table(spark, data_dir, "archive_files"))
+    store, files = new_store(spark, data_dir), read_table(spark, data_dir, "archive_files")
+    land_texts(files.withColumn("name", F.format_string("%d_%d.csv", "series_id", "file_id")), f"{store.root}/landing")
+    return load_exports(store, f"{store.root}/landing")
+
+
+def ingest_provider_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land exports and responses as files that name no series, and load them by the coordinates that they hold."""
+    exports = read_table(spark, data_dir, "archive_files").select(
+        F.format_string("%d-%s.csv", "file_id", safe_name(F.regexp_replace("file_name", r"\.csv$", ""))), "content"
+    )
+    answered = read_table(spark, data_dir, "feed_payloads").where("http_status = 200 AND body IS NOT NULL")
+    responses = distinct_downloads(answered).select(F.format_string("%d.json", "fetch_id"), "body")
+    store = new_store(spark, data_dir)
+    land_texts(exports.union(responses).toDF("name", "content"), f"{store.root}/landing")
+    return load_provider_files(store, f"{store.root}/landing", read_table(spark, data_dir, "sites"))
 
 
 def read_hourly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
