@@ -6,11 +6,12 @@ For a given `seasonal_ma`, the seasonal part is an exponentially smoothed daily
 from that profile follow an AR(2) process that the Yule-Walker equations fit from three sums. Each 90-day
 stretch of a series yields these sums for a grid of `seasonal_ma` values, conditional on its own first day.
 Spark adds them up and keeps the value with the least innovation variance, so no task holds a whole series.
+The profile that forecasts start from is carried through all stretches, however long the gaps between them.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.config import HORIZON, STEP
@@ -24,11 +25,14 @@ SEASON = DAY // STEP
 SEASONAL_MA_GRID = (0.0, 0.3, 0.5, 0.7, 0.8, 0.9, 0.95)
 STRETCH_DAYS = 90
 MIN_DEVIATIONS = 2 * SEASON
+TOO_SHORT = f"fewer than {MIN_DEVIATIONS} values that repeat an earlier time of day"
 
 _SLOTS = STRETCH_DAYS * SEASON
-# What a stretch yields per grid value: these sums, then its state, the last two deviations and the profile.
+# What a stretch yields per grid value: these sums, its last two deviations, its profile, and the number of days
+# behind each value of the profile.
 _SUMS = ("n_fit", "c0", "c1", "c2")
-_WIDTH = len(_SUMS) + 2 + SEASON
+_PROFILE = len(_SUMS) + 2
+_WIDTH = _PROFILE + 2 * SEASON
 _STRETCHES_AT_ONCE = 256
 
 
@@ -57,7 +61,8 @@ def _summarise(grid: np.ndarray) -> np.ndarray:
     flat = (deviations * counted).reshape(len(grid), len(smoothing), _SLOTS)
     sums = [counted.sum(axis=(2, 3)), *((flat[..., lag:] * flat[..., : _SLOTS - lag]).sum(-1) for lag in range(3))]
     profile = np.where(times_seen[:, :, -1] > 0, profile, np.nanmean(grid, axis=(1, 2), keepdims=True))
-    return np.concatenate([np.stack(sums, axis=-1), flat[..., -2:], profile], axis=-1).reshape(len(grid), -1)
+    n_days = np.broadcast_to(times_seen[:, :, -1], profile.shape)
+    return np.concatenate([np.stack(sums, axis=-1), flat[..., -2:], profile, n_days], axis=-1).reshape(len(grid), -1)
 
 
 def _summarise_batch(batch: pa.RecordBatch) -> np.ndarray:
@@ -77,6 +82,21 @@ def _stretches(observations: DataFrame) -> DataFrame:
     )
 
 
+def _final_state() -> Column:
+    """The newest two deviations and the profile. Each day of a stretch discounts the profile of the earlier ones."""
+    newest = F.element_at("oldest_first", -1)
+
+    def carried(slot: Column) -> Column:
+        def smooth(earlier: Column, summary: Column) -> Column:
+            own, n_days = summary[_PROFILE + slot], summary[_PROFILE + SEASON + slot]
+            blended = own + F.pow("seasonal_ma", n_days) * (F.coalesce(earlier, own) - own)
+            return F.when(n_days > 0, blended).otherwise(earlier)
+
+        return F.coalesce(F.aggregate("oldest_first", F.lit(None).cast("double"), smooth), newest[_PROFILE + slot])
+
+    return F.concat(F.slice(newest, len(_SUMS) + 1, 2), F.transform(F.lit(list(range(SEASON))), carried))
+
+
 def fit_seasonal_arima(observations: DataFrame) -> DataFrame:
     """One model for each series with three days of values: coefficients, innovation `sigma` and final `state`."""
     stretch = ["series_id", "last_ts", "stretch"]
@@ -87,9 +107,10 @@ def fit_seasonal_arima(observations: DataFrame) -> DataFrame:
         .groupBy("series_id", "last_ts", "seasonal_ma")
         .agg(
             *(F.expr(f"sum(summary[{index}]) AS {name}") for index, name in enumerate(_SUMS)),
-            F.expr(f"min_by(slice(summary, {len(_SUMS) + 1}, {_WIDTH}), stretch) AS state"),
+            F.expr("sort_array(collect_list(struct(stretch, summary)), false).summary AS oldest_first"),
         )
         .where(f"n_fit >= {MIN_DEVIATIONS}")
+        .withColumn("state", _final_state())
         .selectExpr("*", "coalesce(try_divide(c1, c0), 0) AS r1", "coalesce(try_divide(c2, c0), 0) AS r2")
         .selectExpr("*", "r1 * (1 - r2) / (1 - r1 * r1) AS ar_1", "(r2 - r1 * r1) / (1 - r1 * r1) AS ar_2")
         .selectExpr("*", "sqrt(c0 / n_fit * (1 - ar_1 * r1 - ar_2 * r2)) AS sigma")
@@ -98,6 +119,12 @@ def fit_seasonal_arima(observations: DataFrame) -> DataFrame:
     return candidates.groupBy("series_id", "last_ts").agg(best.alias("best")).select("series_id", "last_ts", "best.*")
 
 
+def unfitted_series(observations: DataFrame, models: DataFrame) -> DataFrame:
+    """The observed series that `models` lacks, with the `reason`."""
+    reason = F.when(F.count("temperature") == 0, "no values").otherwise(TOO_SHORT).alias("reason")
+    return observations.groupBy("series_id").agg(reason).join(models, "series_id", "left_anti")
+
+
 def forecast_seasonal_arima(models: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """One row per fitted series and step after its newest value, with the model's coefficients."""
 

@@ -4,27 +4,36 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from frostline.config import DAYS_PER_YEAR, HISTORY_ROWS, LAGS, STEP
+from frostline.config import DAYS_PER_YEAR, FEATURES, HISTORY_ROWS, LAGS, STEP
+
+
+class Inputs(pd.DataFrame):
+    """The eleven inputs as named columns in model order. `inputs[rows, columns]` also picks by position."""
+
+    def __getitem__(self, key):
+        return self.to_numpy()[key] if isinstance(key, tuple) else super().__getitem__(key)
 
 
 class HasPredict(Protocol):
     """A fitted estimator in the usual Python style."""
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
+    def predict(self, inputs: Inputs) -> ArrayLike:
         """One temperature per row of `inputs`."""
 
 
-# Maps a matrix with one column per model input to one temperature per row. It has to be picklable.
-Predictor = HasPredict | Callable[[np.ndarray], np.ndarray]
+# Maps the model inputs to one temperature per row. It has to be picklable.
+Predictor = HasPredict | Callable[[Inputs], ArrayLike]
 
 
 def predict_with(predictor: Predictor, inputs: np.ndarray) -> np.ndarray:
     """Call either form of predictor. A single number stands for all rows."""
-    predicted = getattr(predictor, "predict", predictor)(inputs)
+    predicted = getattr(predictor, "predict", predictor)(Inputs(inputs, columns=FEATURES, copy=False))
     return np.broadcast_to(np.ravel(predicted).astype(np.float64), len(inputs))
 
 

@@ -11,24 +11,35 @@ from frostline.operators.forecast_log import TARGET
 from frostline.operators.forecasting import as_origins, last_value_forecast, recursive_forecast
 from frostline.operators.history import series_tails
 from frostline.operators.joins import lookup_join
+from frostline.session import materialize
 
 
-def compare_with_rivals(observations: DataFrame, predictor: Predictor, horizon: int = HORIZON) -> DataFrame:
+def compare_with_rivals(
+    observations: DataFrame, predictor: Predictor, horizon: int = HORIZON
+) -> tuple[DataFrame, DataFrame]:
     """Hold back the last `horizon` steps of every series, forecast them three ways, and give the MAE per step.
 
-    Only targets that all three methods forecast count, so a method gains nothing by skipping hard series.
+    Only targets that all three methods forecast count, so a method gains nothing by skipping hard series. The
+    second result lists the series without such a target, each with its `reason`.
     """
     cuts = observations.groupBy("series_id").agg((F.max("ts") - F.lit(horizon * STEP)).alias("cut"))
     past = lookup_join(observations, cuts, ["series_id"], "ts").where("ts <= cut").drop("cut")
 
     model = recursive_forecast(as_origins(series_tails(past)), predictor, horizon)
     arima = forecast_seasonal_arima(fit_seasonal_arima(past), horizon)
-    errors = [mae(F.expr(f"temperature - {name}")).alias(f"{name}_mae") for name in ("model", "arima", "last_value")]
-    return (
+    forecasts = materialize(
         model.selectExpr(*TARGET, "step", "predicted AS model")
-        .join(arima.selectExpr(*TARGET, "predicted AS arima"), TARGET)
+        .join(arima.selectExpr(*TARGET, "predicted AS arima"), TARGET, "left")
         .join(last_value_forecast(past, horizon).selectExpr(*TARGET, "predicted AS last_value"), TARGET)
-        .join(observations.where("temperature IS NOT NULL").withColumnRenamed("ts", "target_ts"), TARGET)
-        .groupBy("step")
-        .agg(F.count("*").alias("n_points"), *errors)
+        .join(observations.withColumnRenamed("ts", "target_ts"), TARGET, "left")
     )
+
+    is_scored = "arima IS NOT NULL AND temperature IS NOT NULL"
+    errors = [mae(F.expr(f"temperature - {name}")).alias(f"{name}_mae") for name in ("model", "arima", "last_value")]
+    reason = f"""
+        CASE WHEN count(step) = 0 THEN 'no eight known values before the held-back hours'
+             WHEN count(arima) = 0 THEN 'no ARIMA forecast for these targets'
+             WHEN count_if({is_scored}) = 0 THEN 'no target was observed' END AS reason
+    """
+    by_series = cuts.join(forecasts, "series_id", "left").groupBy("series_id").agg(F.expr(reason))
+    return forecasts.where(is_scored).groupBy("step").agg(F.count("*").alias("n_points"), *errors), by_series.dropna()

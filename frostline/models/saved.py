@@ -6,6 +6,7 @@ from functools import cached_property
 from typing import Any
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +40,9 @@ class Model:
     def _leaf_index(self) -> LeafIndex:
         return LeafIndex(self.trees)
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
+    def predict(self, inputs: ArrayLike) -> np.ndarray:
         """One temperature per row of the eleven inputs."""
+        inputs = np.asarray(inputs)
         return self.base + (inputs * self.weights).sum(axis=1) + self._leaf_index.sum(inputs)
 
     def first_trees(self, count: int, model_id: str) -> "Model":

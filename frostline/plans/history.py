@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.jobs.ingest import export_series
+from frostline.jobs.studies import diagnose_series
 from frostline.operators import history
 from frostline.plans.workspace import new_store
 from frostline.session import materialize
@@ -52,3 +53,8 @@ def forecast_readiness(spark: SparkSession, data_dir: str, stale_before: datetim
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each series' 3-hour grid, after which lags are older than they seem."""
     return history.gaps(read_table(spark, data_dir, "observations"))
+
+
+def series_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' autocorrelations, partial autocorrelations and unit-root test, for choosing lags and orders."""
+    return diagnose_series(new_store(spark, data_dir, "observations"))

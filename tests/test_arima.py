@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from frostline.models.arima import fit_seasonal_arima, forecast_seasonal_arima
+from frostline.jobs.studies import compare_methods, forecast_with_arima
+from frostline.models.arima import TOO_SHORT, fit_seasonal_arima, forecast_seasonal_arima
 from frostline.operators.accuracy import match_forecasts
 from frostline.operators.forecasting import last_value_forecast
-from frostline.plans.forecasting import compare_forecast_methods, seasonal_arima_baseline
+from frostline.plans.forecasting import seasonal_arima_baseline
+from frostline.plans.workspace import new_store
 from frostline.sources.dataset import read_table
 from tests import brute_force
 from tests.building import START, STEP, daily_wave, observations, series, tuples
@@ -36,6 +38,16 @@ def test_pure_cycle_is_continued_across_gaps_and_short_series_are_skipped(spark)
     )
 
 
+def test_daily_cycle_outlasts_any_gap_and_short_series_are_reported(spark, store):
+    wave, rows = daily_wave(1600, noise=0), series([1.0] * 20, series_id=8) + series([None], series_id=9)
+    for days in (80, 95, 700):
+        rows += [*series(wave, series_id=days), (days, START + (1600 + 8 * days) * STEP, wave[0])]
+    store.observations.append(observations(spark, rows).selectExpr("*", "1L AS fetch_id"))
+    expected = [(days, step, wave[step]) for days in (80, 95, 700) for step in range(1, 9)]
+    assert_rows(forecast_with_arima(store, horizon=8).select("series_id", "step", "predicted"), expected)
+    assert tuples(store.arima_skipped.read()) == [(8, TOO_SHORT), (9, "no values")]
+
+
 def test_held_out_days_are_forecast_better_than_by_the_last_value(spark, medium_data):
     observed = read_table(spark, medium_data, "observations")
     past = observed.where("ts < TIMESTAMP_NTZ '2025-02-20 00:00:00'")
@@ -58,11 +70,14 @@ def test_methods_are_compared_on_the_same_held_out_targets(spark, data_dir):
     fitted = fit_seasonal_arima(observations(spark, [(number, *row) for number, rows in past.items() for row in rows]))
     arima = {(row.series_id, row.target_ts): row.predicted for row in forecast_seasonal_arima(fitted).collect()}
 
-    errors = defaultdict(list)
+    errors, left_out = defaultdict(list), set(history)
     for number, rows in past.items():
         for step, target, predicted in brute_force.forecast(model, rows):
             actual = dict(history[number]).get(target)
             if actual is not None and (number, target) in arima:
+                left_out.discard(number)
                 errors[step].append([actual - guess for guess in (predicted, arima[number, target], rows[-1][1])])
     expected = [(step, len(found), *np.abs(found).mean(axis=0)) for step, found in errors.items()]
-    assert_rows(compare_forecast_methods(spark, data_dir), expected)
+    store = new_store(spark, data_dir, "observations", "saved_models")
+    assert_rows(compare_methods(store), expected)
+    assert tuples(store.comparison_skipped.read(), "series_id") == [(number,) for number in sorted(left_out)]
