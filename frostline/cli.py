@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -10,12 +11,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.config import DEFAULT_CUTOFFS, HORIZON, Cutoffs
-from frostline.jobs import archive, cycle, features, forecasting, ingest, monitoring, registry, training
+from frostline.functions.periods import months_between
+from frostline.jobs import archive, cycle, features, forecasting, ingest, monitoring, registry, studies, training
 from frostline.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from frostline.operators.forecast_log import forecasts_with_prefix
 from frostline.plans.catalog import named_queries
 from frostline.session import build_session
-from frostline.sources.archive_csv import read_export_folder
 from frostline.sources.dataset import read_input, stream_input
 from frostline.sources.store import Store
 from frostline.sources.table import Table
@@ -58,8 +59,6 @@ _FITTING = (
     _option("--learning-rate", type=float, default=DEFAULT_BOOSTING.learning_rate),
     _option("--max-depth", type=int, default=DEFAULT_BOOSTING.max_depth),
     _option("--seed", type=int, default=DEFAULT_BOOSTING.seed),
-    _option("--trees-per-stage", type=int, default=DEFAULT_BOOSTING.trees_per_stage),
-    _option("--max-folds", type=int, default=DEFAULT_BOOSTING.max_folds),
 )
 
 _JOBS: dict[str, tuple[Job, Sequence[argparse.ArgumentParser]]] = {}
@@ -76,9 +75,7 @@ def _job(name: str, *options: argparse.ArgumentParser) -> Callable[[Job], Job]:
 
 
 def _fitting(args: Namespace) -> dict[str, Any]:
-    settings = BoostingSettings(
-        args.trees, args.learning_rate, args.max_depth, args.seed, args.trees_per_stage, args.max_folds
-    )
+    settings = BoostingSettings(args.trees, args.learning_rate, args.max_depth, args.seed)
     return {"cutoffs": Cutoffs(args.train_end, args.test_start), "settings": settings, "run_at": args.at}
 
 
@@ -104,8 +101,18 @@ def _init(store: Store, args: Namespace) -> DataFrame:
 
 @_job("load-archive", _option("--folder", required=True, help="folder of files named <series_id>_<file_id>.csv"))
 def _load_archive(store: Store, args: Namespace) -> DataFrame:
-    """Rebuild the archive history from the CSV exports."""
-    return archive.load_exports(store, read_export_folder(store.spark, args.folder))
+    """Add new CSV exports to the archive history."""
+    return archive.load_exports(store, args.folder)
+
+
+@_job(
+    "load-files",
+    _option("--folder", required=True, help="folder of the provider's CSV exports and <number>.json responses"),
+    _option("--sites", required=True, help="Parquet table of sites"),
+)
+def _load_files(store: Store, args: Namespace) -> DataFrame:
+    """Load the provider's own files, finding their sites by coordinates."""
+    return archive.load_provider_files(store, args.folder, read_input(store.spark, args.sites, "sites"))
 
 
 @_job("ingest", _LANDING)
@@ -132,6 +139,24 @@ def _challenge(store: Store, args: Namespace) -> DataFrame:
     return training.challenge_champion(store, **_fitting(args))
 
 
+@_job("rollback")
+def _rollback(store: Store, args: Namespace) -> None:
+    """Serve the fallback model again."""
+    print(registry.roll_back(store).model_id)
+
+
+@_job("diagnose")
+def _diagnose(store: Store, args: Namespace) -> DataFrame:
+    """Test every series for autocorrelation and a unit root."""
+    return studies.diagnose_series(store)
+
+
+@_job("shadow", _option("predictor", help="importable predictor, as module:name"), _HORIZON)
+def _shadow(store: Store, args: Namespace) -> DataFrame:
+    """Try your own predictor on every logged batch."""
+    return studies.shadow_test(store, pkgutil.resolve_name(args.predictor), args.horizon)
+
+
 @_job("register")
 def _register(store: Store, args: Namespace) -> DataFrame:
     """Give finished training runs their versions."""
@@ -159,7 +184,8 @@ def _publish(store: Store, args: Namespace) -> DataFrame:
 @_job("lookup", _option("prefix", nargs="?", help="start of the target time, such as 2025-02 or '2025-02-26 12'"))
 def _lookup(store: Store, args: Namespace) -> DataFrame:
     """Look up the latest forecasts for a year, month, day or hour."""
-    return forecasts_with_prefix(store.forecast_log.read(), args.prefix)
+    months = months_between(args.prefix, args.prefix) if args.prefix else None
+    return forecasts_with_prefix(store.forecast_log.read(months), args.prefix)
 
 
 @_job("monitor", _option("--period", nargs=2, metavar=("START", "END"), help="dates or full times"))
@@ -168,6 +194,25 @@ def _monitor(store: Store, args: Namespace) -> DataFrame:
     return monitoring.measure_accuracy(store, args.period)
 
 
+@_job(
+    "dashboard",
+    _option("--model-id", required=True, help="id of the active model"),
+    _option("--active-since", type=datetime.fromisoformat, help="when it took over; by default, with the first batch"),
+    _option("--runs", nargs=2, type=datetime.fromisoformat, metavar=("FIRST", "LAST"), help="nightly runs to make"),
+    _option("--hours", type=int, default=72, help="length of the period that a run looks back on"),
+)
+def _dashboard(store: Store, args: Namespace) -> DataFrame:
+    """Log the gauges of nightly monitoring runs, and write the model dashboard from that log."""
+    schedule = monitoring.Schedule(args.runs and tuple(args.runs), timedelta(hours=args.hours))
+    return monitoring.monitor_on_schedule(store, args.model_id, schedule, args.active_since)
+
+
+@_job("load-log", _option("--lines", required=True, help="Parquet table of the service's raw log lines"))
+def _load_log(store: Store, args: Namespace) -> DataFrame:
+    """Recover requests from log lines, and write the service dashboard from them."""
+    return monitoring.dashboard_from_log(store, read_input(store.spark, args.lines, "service_log"))
+
+
 @_job("cycle", _LANDING, _HORIZON, *_FITTING)
 def _cycle(store: Store, args: Namespace) -> DataFrame:
     """Ingest, retrain, forecast and measure accuracy."""

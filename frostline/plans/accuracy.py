@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.jobs.monitoring import measure_accuracy
+from frostline.jobs.monitoring import Schedule, measure_accuracy, monitor_on_schedule
 from frostline.operators import accuracy
 from frostline.operators.forecast_log import monthly_coverage
 from frostline.operators.forecasting import last_value_accuracy
@@ -29,6 +29,13 @@ def monitor_accuracy(
     return measure_accuracy(store, (start, end), read_table(spark, data_dir, "gauge_updates"))
 
 
+def monitoring_to_dashboard(
+    spark: SparkSession, data_dir: str, model_id: str = "trees_v3", schedule: Schedule = Schedule()
+) -> DataFrame:
+    """The gauge log of nightly monitoring runs, with each update's band. The model dashboard is written from it."""
+    return monitor_on_schedule(new_store(spark, data_dir, "observations", "forecast_log"), model_id, schedule)
+
+
 def forecast_vs_actual(
     spark: SparkSession, data_dir: str, start: str = "2025-02-01", end: str = "2025-02-25"
 ) -> DataFrame:

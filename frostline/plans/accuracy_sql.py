@@ -157,3 +157,22 @@ BASELINE_ON_ANY_TABLE = f"""
     SELECT event_type, count(*) AS n_points, {MAE_AND_RMSE}
     FROM (SELECT event_type, value - predicted AS error FROM means JOIN latest USING (event_type, ts)) GROUP BY 1
 """
+
+# The gauge log without its ids, which are free.
+NIGHTLY_GAUGE_LOG = f"""
+    WITH {MATCHES},
+    placed AS (
+        SELECT series_id, error, ts::DATE::TIMESTAMP + unnest([1, 2, 3]) * INTERVAL 1 DAY AS run_at FROM matches
+    ),
+    runs AS (SELECT series_id, run_at AS ts, count(*)::DOUBLE AS n_points, {GAUGE_ERRORS} FROM placed GROUP BY 1, 2),
+    updates AS (
+        SELECT series_id, 'model_info' AS metric, min(issued_at) AS ts, 'trees_v3' AS label, 1::DOUBLE AS value,
+            'green' AS band
+        FROM forecast_log GROUP BY 1
+        UNION ALL SELECT series_id, 'model_prediction_count', ts, NULL, n_points, NULL FROM runs
+        UNION ALL SELECT series_id, 'model_mae', ts, NULL, mae, {band("mae", 1, 2)} FROM runs
+        UNION ALL SELECT series_id, 'model_rmse', ts, NULL, rmse, {band("rmse", 1.5, 2.5)} FROM runs
+    )
+    SELECT *, lag(band) OVER gauge AS previous_band, lead(ts) OVER gauge IS NULL AS is_current
+    FROM updates WHERE value IS NOT NULL WINDOW gauge AS (PARTITION BY series_id, metric ORDER BY ts)
+"""

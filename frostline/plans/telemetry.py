@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from frostline.config import LATENCY_BOUNDS
 from frostline.functions.histogram import Histogram
 from frostline.functions.timestamps import MINUTE
-from frostline.jobs.monitoring import load_service_log, write_gauge_status, write_request_panel
+from frostline.jobs.monitoring import dashboard_from_log, load_service_log, write_gauge_status, write_request_panel
 from frostline.operators import counters, gauges, requests
 from frostline.operators.requests import REFRESH, Panel
 from frostline.plans.workspace import new_store
@@ -60,6 +60,11 @@ def parse_service_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_service_log(new_store(spark, data_dir), read_table(spark, data_dir, "service_log"))
 
 
+def service_log_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service dashboard's panel, rebuilt from the raw log lines alone."""
+    return dashboard_from_log(new_store(spark, data_dir), read_table(spark, data_dir, "service_log"))
+
+
 def scraped_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's one-minute request rate, from sampled counters that restart from zero."""
     return counters.counter_rates(read_table(spark, data_dir, "counter_scrapes"), "requests_total", "request_rate")

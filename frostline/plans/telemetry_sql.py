@@ -38,10 +38,11 @@ def _rates(counter: str, name: str) -> str:
     """
 
 
-REQUEST_DASHBOARD = f"""
+def _panel(requests: str) -> str:
+    return f"""
     WITH placed AS (
         SELECT *, time_bucket(INTERVAL 5 SECOND, ts) + unnest(range(1, 13)) * INTERVAL 5 SECOND AS window_end
-        FROM api_requests
+        FROM {requests}
     ),
     windows AS (
         SELECT endpoint, window_end, count(*) / 60 AS request_rate, count(*) FILTER (status >= 400) / 60 AS error_rate,
@@ -50,7 +51,10 @@ REQUEST_DASHBOARD = f"""
     )
     SELECT endpoint, window_end, request_rate, error_rate, {histogram_quantiles()}
     FROM (SELECT *, {_COUNTS} AS counts FROM windows)
-"""
+    """
+
+
+REQUEST_DASHBOARD = _panel("api_requests")
 
 CLASSIFY_REQUESTS = """
     SELECT request_id, round_even(latency_s * 1000, 2) AS latency_ms,
@@ -95,6 +99,8 @@ PARSE_SERVICE_LOG = r"""
     FROM fields WHERE ts IS NOT NULL
 """
 
+SERVICE_LOG_TO_DASHBOARD = _panel(f"(SELECT *, latency_ms / 1000 AS latency_s FROM ({PARSE_SERVICE_LOG}))")
+
 SCRAPED_REQUEST_RATES = _rates("requests_total", "request_rate")
 
 SCRAPED_ERROR_RATES = _rates("errors_total", "error_rate")
