@@ -13,7 +13,8 @@ def awkward_rows():
     texts = [*AWKWARD_TEXTS, prose(60_000, seed=1), "x" * 30_000, *(prose(80, seed) for seed in range(2, 8))]
     rows = [(number - 3, text, random.Random(number).choice(["en", None]), "web") for number, text in enumerate(texts)]
     twice, shared = (500, prose(70, seed=8), "en", None), prose(90, seed=2)
-    return [*rows, twice, twice, (501, shared, None, None), (501, prose(60, 9), "en", "web"), (None, shared, "en", "web")]
+    one_id = [(501, shared, None, None), (501, prose(60, seed=9), "en", "web")]
+    return [*rows, twice, twice, *one_id, (None, shared, "en", "web")]
 
 
 @pytest.fixture(scope="session")
