@@ -161,7 +161,8 @@ class LineLedger:
         self._spark.sql(f"CREATE TABLE {table} ({RUN}) USING parquet {layout} LOCATION {{at}}", at=self._address(run))
         entries = self._spark.table(table)
         self._spark.sql(f"DROP TABLE {table}")
-        return entries
+        # Without a filter, Spark 4.1 plans a union of such scans bucket by bucket but then runs them end to end.
+        return entries.where("n_docs > 0")
 
     def _address(self, run: Run) -> str:
         return f"{Location(self._spark, self._path).absolute()}/{run.name}"
