@@ -62,7 +62,7 @@ class Table:
     """A table with a declared schema. A write that carries a name happens at most once.
 
     With `month_of`, every write is partitioned by the month of that time column. Each file is sorted by `sort_by`,
-    so that Parquet statistics let filters skip most of it. Every `compact_after` appends are merged into one write.
+    so that Parquet statistics let filters skip most of it. Beyond `compact_after` writes, the newest are merged.
     """
 
     spark: SparkSession
@@ -184,14 +184,14 @@ class Table:
         return self.read_commits(commits, months)
 
     def _merge_small_writes(self) -> None:
-        """An earlier merge is taken in only if it covers no more writes, so a row is rewritten only a few times."""
+        """The first write stays out, and so do much larger merges, so that a row is rewritten only a few times."""
         later = self.commits()[1:]
-        start = sum(commit.kind == "merge" for commit in later)
-        n_writes = len(later) - start
-        if n_writes < self.compact_after:
+        if len(later) < max(2, self.compact_after):
             return
-        while start and (covered := later[start - 1].number - later[start - 1].covers_from) < 2 * n_writes:
-            start, n_writes = start - 1, n_writes + covered
+        spans = [commit.number - commit.covers_from + 1 for commit in later]
+        start = min(sum(commit.kind == "merge" for commit in later), len(later) - 2)
+        while start and spans[start - 1] < 2 * sum(spans[start:]):
+            start -= 1
         self._write(self._combine(later[start:]), "merge", str(later[start].covers_from))
 
     def _attempts(self) -> list[Commit]:
