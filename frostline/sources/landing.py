@@ -18,7 +18,7 @@ def safe_name(name: Column | str) -> Column:
 
 
 def land_texts(files: DataFrame, folder: str) -> None:
-    """Write each row's `content`, byte for byte, to the file `name` in `folder`.
+    """Write each row's `content`, byte for byte, to the file `name` in `folder`, unless that has landed before.
 
     Spark's own writers would add a line ending, so tasks open the files themselves. A file gets its name only
     once it is whole, so a lost task leaves nothing that a reader sees.
@@ -31,6 +31,8 @@ def land_texts(files: DataFrame, folder: str) -> None:
         system, root = FileSystem.from_uri(address)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
+                if system.get_file_info(f"{root}/{name}").is_file:
+                    continue
                 hidden = f"{root}/_{uuid.uuid4().hex}"
                 with system.open_output_stream(hidden) as stream:
                     stream.write(content.as_buffer())

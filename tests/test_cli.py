@@ -79,6 +79,26 @@ def test_imported_model_serves_without_training(spark, run, store, small_data, t
     assert found == {(at("2025-02-27 12"), brute_force.serving_model(small_data)["model_id"])}
 
 
+def test_folders_dashboards_studies_and_rollback(spark, run, store, small_data, tmp_path, capsys):
+    names = ("observations", "forecast_log", "saved_models")
+    run("init", *(f"--{name.replace('_', '-')}={table_path(small_data, name)}" for name in names))
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "1_1.csv").write_text("a\nb\n\ntime\n2025-01-01T00:00,4", encoding="utf-8")
+    run("load-archive", "--folder", f"{tmp_path}/files")
+    run("load-files", "--folder", f"{tmp_path}/files", "--sites", table_path(small_data, "sites"))
+    run("dashboard", "--model-id", "m", "--runs", "2025-02-20", "2025-02-20", "--hours", "24")
+    run("load-log", "--lines", table_path(small_data, "service_log"))
+    run("diagnose")
+    run("shadow", "builtins:len", "--horizon", "2")
+    run("rollback")
+
+    assert capsys.readouterr().out.splitlines()[-1] == brute_force.read_models(small_data)["fallback"]["model_id"]
+    assert tuples(store.archive_history.read(), "temperature") == [(4.0,)]
+    assert tuples(store.provider_files.read(), "reason") == [("no coordinates",)]
+    assert set(tuples(store.gauge_log.read().where("label IS NULL"), "ts")) == {(at("2025-02-20"),)}
+    assert not any(table.read().isEmpty() for table in (store.request_panel, store.diagnostics, store.shadow_scores))
+
+
 def test_compaction_keeps_the_rows_and_names_the_folders_to_clear(spark, run, store, capsys):
     writes = [store.skipped_days.append(frame(spark, schemas.SKIPPED_DAYS, [(n, date(2025, 1, n))])) for n in (1, 2)]
     run("compact", "skipped_days")
