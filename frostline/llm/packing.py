@@ -7,7 +7,6 @@ numbers in a binary column, which a trainer can map without parsing.
 
 import math
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,50 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from frostline.llm.frames import ids_and_texts, spare_name
+from frostline.llm.frames import ids_and_texts, once_per_worker, spare_name
 from frostline.llm.scratch import save_table
-from frostline.llm.text import CachedMap, binary_array, bounded_slices, offsets_of, ranges, raw_bytes
+from frostline.llm.text import binary_array, bounded_slices, offsets_of, ranges
+from frostline.llm.tokenizing import TextEncoder
 
 SEQUENCE_LENGTH = 2048
-TOKEN_ID = np.dtype("<u4")
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 _SLICE_BYTES = 4 << 20
-_WORDS_PER_CALL = 256
-
-
-class _Encoder:
-    """Tokenizes texts. If the tokenizer discards white space, each distinct word is tokenized only once."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = " It's  two\n\nlines,\t42 \r\x0b\x0cwords "
-        self._by_word = self._encode_text(probe) == b"".join(self._encode_words(probe.split()))
-        self._words = CachedMap(self._encode_words, pa.binary())
-
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for some in batched(words, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-            cuts = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * TOKEN_ID.itemsize).tolist()
-            yield from (ids[start:stop] for start, stop in zip(cuts, cuts[1:]))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and each text's offset in it."""
-        if self._by_word:
-            words = pc.ascii_split_whitespace(texts)
-            data, offsets = raw_bytes(self._words(words.flatten()))
-            offsets = offsets[words.offsets.to_numpy()]
-        else:
-            data, offsets = raw_bytes(pa.array(map(self._encode_text, texts.to_pylist()), pa.binary()))
-        return data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
 
 
 def tokenize_pieces(
@@ -73,12 +38,11 @@ def tokenize_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = once_per_worker(docs.sparkSession, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
         for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"], _SLICE_BYTES)):
-            ids, offsets = encoder.encode(part["text"])
+            ids, offsets = encoder().encode(part["text"])
             sizes = np.diff(offsets) + 1
             n_pieces = -(-sizes // capacity)
             owner = np.repeat(np.arange(len(part)), n_pieces)
