@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.frames import BROADCAST_LIMIT
-from frostline.llm.scratch import Saver
+from frostline.llm.scratch import Saver, sized
 
 
 def connected_components(links: DataFrame, save: Saver) -> DataFrame:
     """`doc_id` and `component_id`, the smallest id that `links` (`a`, `b`) reach, for each id that is not that one.
 
-    The rounds grow only with the logarithm of a component's size, and no step gathers a node's neighbours.
+    The number of steps grows only with the logarithm of a component's size, and no step gathers a node's neighbours.
     """
 
     def with_parent(edges: DataFrame, end: str, n_edges: int) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, save: Saver) -> DataFrame:
         nodes = ends.groupBy("node").agg(F.sum("parents").alias("parents"), F.max("is_parent").alias("is_parent"))
         n_edges, n_unsettled = nodes.selectExpr("sum(parents)", "count_if(parents + is_parent > 1)").first()
         if not n_unsettled:
-            return edges.toDF("doc_id", "component_id")
+            return sized(edges).toDF("doc_id", "component_id")
         shortcut = with_parent(edges, "low", n_edges).selectExpr("high", "coalesce(parent, low) AS low")
         hooked = with_parent(shortcut, "high", n_edges)
         edges = save(hooked.selectExpr("IF(low = parent, high, low) AS high", "parent AS low").distinct())

@@ -27,7 +27,7 @@ from frostline.llm.components import connected_components
 from frostline.llm.frames import broadcast_if_small, ids_and_texts, task_count
 from frostline.llm.learning import count_over_corpus
 from frostline.llm.overlap_search import at_least, connect_similar
-from frostline.llm.scratch import Saver, save_table, scratch_tables
+from frostline.llm.scratch import Saver, figures, save_table, scratch_tables, sized
 from frostline.llm.text import ODD_MULTIPLIER, bounded_slices, hash_words, mix, offsets_of, ranges, split_words
 
 _WORD_COUNTERS = 1 << 22
@@ -126,14 +126,10 @@ def _profiles(texts: DataFrame, settings: JoinSettings, levels: Broadcast) -> Da
     return texts.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, prefix array<long>, min_shared long")
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    return broadcast_if_small(table, table.count())
-
-
 def _copies(profiles: DataFrame, save: Saver) -> DataFrame:
     """`digest`, `doc_id` and `original` of each document whose set a smaller id has too."""
     originals = profiles.groupBy("digest").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
-    copied = _sized(save(originals.where("original < last").drop("last")))
+    copied = sized(save(originals.where("original < last").drop("last")))
     return save(profiles.select("digest", "doc_id").join(copied, "digest").where("doc_id != original"))
 
 
@@ -141,13 +137,16 @@ def _cell_members(profiles: DataFrame, save: Saver) -> DataFrame:
     """`anchor`, `doc_id` and `weight`, for the documents that share enough of their prefix to have a partner."""
     postings = profiles.select("doc_id", F.explode("prefix").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("length"))
-    hits = postings.join(_sized(save(lists.where("length > 1").drop("length"))), "shingle")
+    hits = postings.join(save(lists.where("length > 1").drop("length")).hint("shuffle_hash"), "shingle")
     shared = hits.groupBy("doc_id").agg(F.count("*").alias("n_shared"), F.collect_set("anchor").alias("anchors"))
     needs = profiles.groupBy("doc_id").agg(
-        F.min("min_shared").alias("min_shared"), (F.max("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+        F.min("min_shared").alias("min_shared"),
+        (F.max("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"),
+        (F.count("*") > 1).alias("repeated"),
     )
     hopeful = shared.join(needs, "doc_id").where("n_shared >= min_shared")
-    return save(hopeful.select(F.explode("anchors").alias("anchor"), "doc_id", "weight"))
+    members = hopeful.select(F.explode("anchors").alias("anchor"), "doc_id", "weight", "repeated")
+    return save(members, has_repeats=F.bool_or("repeated"))
 
 
 def _part_count(weight: str, members: str, part_weight: int) -> str:
@@ -157,7 +156,7 @@ def _part_count(weight: str, members: str, part_weight: int) -> str:
 def _overlapping_parts(members: DataFrame, cells: DataFrame) -> DataFrame:
     """Seat each member in two random parts of its cell, which are the same one if the cell is small."""
     parts = "array_distinct(transform(array(1, 2), draw -> pmod(xxhash64(doc_id, anchor, draw), n_parts)))"
-    seats = members.join(_sized(cells), "anchor").withColumn("part", F.explode(F.expr(parts)))
+    seats = members.join(sized(cells), "anchor").withColumn("part", F.explode(F.expr(parts)))
     return seats.selectExpr("doc_id", "doc_id AS label", "weight", "xxhash64(anchor, part) AS meeting")
 
 
@@ -176,16 +175,13 @@ def _remaining_pairs(members: DataFrame, groups: DataFrame, part_weight: int, sa
     )
     part = "IF(label = main_label, stray_parts + pmod(hash(doc_id), main_parts), pmod(hash(doc_id), stray_parts))"
     other = "explode(sequence(0, stray_parts + IF(label = main_label, 0, main_parts) - 1))"
-    seats = labelled.join(_sized(save(cells)), "anchor").selectExpr("*", f"{part} AS part", f"{other} AS other")
+    seats = labelled.join(sized(save(cells)), "anchor").selectExpr("*", f"{part} AS part", f"{other} AS other")
     meeting = "xxhash64(anchor, least(part, other), greatest(part, other)) AS meeting"
     return seats.selectExpr("doc_id", "label", "weight", meeting)
 
 
 def _search(seats: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Deal whole meetings into blocks, search each block, and return links (`a`, `b`) between the seats' labels."""
-    total = seats.agg(F.sum("weight")).first()[0]
-    if total is None:
-        return seats.selectExpr("label AS a", "label AS b")
 
     def search(block: pa.Table) -> pa.Table:
         documents = block["text"].combine_chunks()
@@ -195,27 +191,30 @@ def _search(seats: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataF
         after = connect_similar(shingles, offsets_of(sizes), before, settings.share)
         return pa.table({"a": before[before != after], "b": after[before != after]})
 
-    n_blocks = task_count(seats.sparkSession, total, settings.block_shingles)
+    n_blocks = task_count(seats.sparkSession, figures(seats)["weight"], settings.block_shingles)
     blocks = seats.selectExpr("doc_id", "label", f"int(pmod(meeting, {n_blocks})) AS block").distinct()
-    filled = blocks.join(texts, "doc_id").select("block", "label", "text")
+    filled = texts.join(broadcast_if_small(blocks, figures(seats)["n_rows"]), "doc_id").select("block", "label", "text")
     return filled.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(search, "a long, b long")
 
 
 def _groups(texts: DataFrame, profiles: DataFrame, settings: JoinSettings, save: Saver) -> DataFrame:
     copies = _copies(profiles, save)
-    members = _cell_members(profiles.join(_sized(copies), ["digest", "doc_id"], "left_anti"), save)
-    n_parts = F.expr(_part_count("sum(weight)", "count(*)", settings.block_shingles // 16 + 1)).alias("n_parts")
-    cells = save(members.groupBy("anchor").agg(n_parts, F.count("*").alias("n")).where("n > 1").drop("n"))
-
-    seats = save(_overlapping_parts(members, cells))
-    seated = save(texts.join(_sized(seats.select("doc_id")), "doc_id", "left_semi").distinct())
+    members = _cell_members(profiles.join(sized(copies), ["digest", "doc_id"], "left_anti"), save)
+    n_parts = F.expr(_part_count("sum(weight)", "count(*)", settings.block_shingles // 64 + 1)).alias("n_parts")
+    shared = members.groupBy("anchor").agg(n_parts, F.count("*").alias("n")).where("n > 1").drop("n")
+    cells = save(shared, n_cut=F.expr("count_if(n_parts > 1)"))
+
+    seats = save(_overlapping_parts(members, cells), weight=F.expr("coalesce(sum(weight), 0)"))
+    seated = texts.join(sized(seats), "doc_id", "left_semi")
+    seated = save(seated.distinct() if figures(members)["has_repeats"] else seated)
     groups = connected_components(_search(seats, seated, settings).union(copies.drop("digest")), save)
+    if not figures(cells)["n_cut"]:
+        return groups
 
-    cut_cells = cells.where("n_parts > 1").select("anchor")
-    if cut_cells.isEmpty():
+    in_cut_cells = members.join(sized(cells).where("n_parts > 1"), "anchor", "left_semi")
+    seats = save(_remaining_pairs(in_cut_cells, groups, settings.block_shingles // 4 + 1, save), weight=F.sum("weight"))
+    if not figures(seats)["n_rows"]:
         return groups
-    in_cut_cells = members.join(_sized(cut_cells), "anchor")
-    seats = save(_remaining_pairs(in_cut_cells, groups, settings.block_shingles // 4 + 1, save))
     return connected_components(_search(seats, seated, settings).union(groups), save)
 
 
@@ -232,7 +231,7 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     with scratch_tables(docs.sparkSession) as save:
         profiles = save(_profiles(texts, settings, levels))
         groups = _groups(texts, profiles.where("doc_id IS NOT NULL AND n_shingles > 0"), settings, save)
-        grouped = profiles.join(_sized(groups), "doc_id", "left")
+        grouped = profiles.join(groups, "doc_id", "left")
         return save_table(grouped.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"))
 
 
@@ -240,10 +239,9 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """Keep the smallest id of each group, unchanged, and a repeated row of it once. Rows without an id all stay."""
     groups = near_duplicate_groups(docs, settings).where("doc_id IS NOT NULL")
     counted = groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
-    affected = save_table(counted.where("NOT stays OR count > 1"))
-    untouched = docs.join(_sized(affected.select("doc_id")), "doc_id", "left_anti")
-    repeated = affected.where("stays").select("doc_id")
-    if repeated.isEmpty():
+    affected = save_table(counted.where("NOT stays OR count > 1"), n_repeated=F.count_if("stays"))
+    untouched = docs.join(sized(affected), "doc_id", "left_anti")
+    if not figures(affected)["n_repeated"]:
         return untouched
-    once = docs.join(_sized(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    once = docs.join(sized(affected).where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return untouched.unionByName(once)
