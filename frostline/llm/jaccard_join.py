@@ -1,4 +1,4 @@
-"""The exact Jaccard self-join on word shingles, as groups of near duplicates.
+"""The exact Jaccard self-join on word shingles, as groups of near duplicates or as scored pairs.
 
 Similar documents are found by T-occurrence search (`overlap_search`). Spark's part is to bring every pair that
 could reach the required overlap into one bounded *block*, whose task indexes and searches it:
@@ -12,9 +12,10 @@ could reach the required overlap into one bounded *block*, whose task indexes an
 No list or cell is capped, so no link is lost. Shingles are compared by 58-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from frostline.llm.components import connected_components
 from frostline.llm.frames import broadcast_if_small, ids_and_texts, task_count
 from frostline.llm.learning import count_over_corpus
-from frostline.llm.overlap_search import at_least, connect_similar
+from frostline.llm.overlap_search import at_least, connect_similar, find_similar
 from frostline.llm.scratch import Saver, figures, save_table, scratch_tables, sized
 from frostline.llm.text import ODD_MULTIPLIER, bounded_slices, hash_words, mix, offsets_of, ranges, split_words
 
@@ -35,6 +36,9 @@ _LEVEL_BITS = 6
 # A document weighs its shingles plus this, which also bounds the number of documents in a block.
 _DOCUMENT_WEIGHT = 200
 _MIN_DOCUMENTS_PER_PART = 8
+_LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
+_MEETING_OF_PARTS = "xxhash64(anchor, least(part, other), greatest(part, other)) AS meeting"
+_MATCH = np.dtype([("first", np.int32), ("second", np.int32), ("similarity", np.float64)])
 
 
 @dataclass(frozen=True)
@@ -60,6 +64,13 @@ class JoinSettings:
         return np.minimum(overlap, 1 + (sizes - overlap) // 4)
 
 
+class SimilarPairs(NamedTuple):
+    """A join's links between distinct shingle sets, and the documents that each of these sets stands for."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def shingle_sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of all texts in one array, and the size of each text's set.
 
@@ -153,6 +164,12 @@ def _part_count(weight: str, members: str, part_weight: int) -> str:
     return f"least(ceil(({weight}) / {part_weight}), ceil(({members}) / {_MIN_DOCUMENTS_PER_PART}))"
 
 
+def _cells(members: DataFrame, part_weight: int) -> DataFrame:
+    """`anchor` and `n_parts` of each cell with several members."""
+    n_parts = F.expr(_part_count("sum(weight)", "count(*)", part_weight)).alias("n_parts")
+    return members.groupBy("anchor").agg(n_parts, F.count("*").alias("n")).where("n > 1").drop("n")
+
+
 def _overlapping_parts(members: DataFrame, cells: DataFrame) -> DataFrame:
     """Seat each member in two random parts of its cell, which are the same one if the cell is small."""
     parts = "array_distinct(transform(array(1, 2), draw -> pmod(xxhash64(doc_id, anchor, draw), n_parts)))"
@@ -176,33 +193,62 @@ def _remaining_pairs(members: DataFrame, groups: DataFrame, part_weight: int, sa
     part = "IF(label = main_label, stray_parts + pmod(hash(doc_id), main_parts), pmod(hash(doc_id), stray_parts))"
     other = "explode(sequence(0, stray_parts + IF(label = main_label, 0, main_parts) - 1))"
     seats = labelled.join(sized(save(cells)), "anchor").selectExpr("*", f"{part} AS part", f"{other} AS other")
-    meeting = "xxhash64(anchor, least(part, other), greatest(part, other)) AS meeting"
-    return seats.selectExpr("doc_id", "label", "weight", meeting)
+    return seats.selectExpr("doc_id", "label", "weight", _MEETING_OF_PARTS)
+
+
+def _all_meetings(members: DataFrame, part_weight: int, save: Saver) -> DataFrame:
+    """Seat members so that every two parts of a cell meet, and each part meets itself."""
+    seats = members.join(sized(save(_cells(members, part_weight))), "anchor").selectExpr(
+        "*", "pmod(hash(doc_id), n_parts) AS part", "explode(sequence(0, n_parts - 1)) AS other"
+    )
+    return seats.selectExpr("doc_id", "doc_id AS label", "weight", _MEETING_OF_PARTS)
+
+
+def _block_sets(block: pa.Table, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a block's texts in one array, and each text's offset in it."""
+    documents = block["text"].combine_chunks()
+    sets = (shingle_sets(documents[rows], settings.shingle_words) for rows in bounded_slices(documents))
+    shingles, sizes = map(np.concatenate, zip(*sets, strict=True))
+    return shingles, offsets_of(sizes)
+
+
+def _in_blocks(
+    seats: DataFrame, texts: DataFrame, settings: JoinSettings, search: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Deal whole meetings into blocks of `label` and `text`, and return what `search` finds in each block."""
+    n_blocks = task_count(seats.sparkSession, figures(seats)["weight"], settings.block_shingles)
+    blocks = seats.selectExpr("doc_id", "label", f"int(pmod(meeting, {n_blocks})) AS block").distinct()
+    filled = texts.join(broadcast_if_small(blocks, figures(seats)["n_rows"]), "doc_id").select("block", "label", "text")
+    return filled.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(search, schema)
 
 
 def _search(seats: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Deal whole meetings into blocks, search each block, and return links (`a`, `b`) between the seats' labels."""
+    """Enough links (`a`, `b`) between the seats' labels to connect all similar documents that meet."""
 
     def search(block: pa.Table) -> pa.Table:
-        documents = block["text"].combine_chunks()
-        sets = (shingle_sets(documents[rows], settings.shingle_words) for rows in bounded_slices(documents))
-        shingles, sizes = map(np.concatenate, zip(*sets, strict=True))
         before = block["label"].to_numpy()
-        after = connect_similar(shingles, offsets_of(sizes), before, settings.share)
+        after = connect_similar(*_block_sets(block, settings), before, settings.share)
         return pa.table({"a": before[before != after], "b": after[before != after]})
 
-    n_blocks = task_count(seats.sparkSession, figures(seats)["weight"], settings.block_shingles)
-    blocks = seats.selectExpr("doc_id", "label", f"int(pmod(meeting, {n_blocks})) AS block").distinct()
-    filled = texts.join(broadcast_if_small(blocks, figures(seats)["n_rows"]), "doc_id").select("block", "label", "text")
-    return filled.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(search, "a long, b long")
+    return _in_blocks(seats, texts, settings, search, "a long, b long")
+
+
+def _scored_pairs(seats: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Every two similar documents that meet, once, however many blocks they share."""
+
+    def search(block: pa.Table) -> pa.Table:
+        found = np.fromiter(find_similar(*_block_sets(block, settings), settings.share), _MATCH)
+        low, high = np.sort(block["label"].to_numpy()[np.stack([found["first"], found["second"]])], axis=0)
+        return pa.table({"doc_id": low, "other_id": high, "similarity": found["similarity"]})
+
+    found = _in_blocks(seats, texts, settings, search, "doc_id long, other_id long, similarity double")
+    return found.where("doc_id < other_id").groupBy("doc_id", "other_id").agg(F.max("similarity").alias("similarity"))
 
 
 def _groups(texts: DataFrame, profiles: DataFrame, settings: JoinSettings, save: Saver) -> DataFrame:
     copies = _copies(profiles, save)
     members = _cell_members(profiles.join(sized(copies), ["digest", "doc_id"], "left_anti"), save)
-    n_parts = F.expr(_part_count("sum(weight)", "count(*)", settings.block_shingles // 64 + 1)).alias("n_parts")
-    shared = members.groupBy("anchor").agg(n_parts, F.count("*").alias("n")).where("n > 1").drop("n")
-    cells = save(shared, n_cut=F.expr("count_if(n_parts > 1)"))
+    cells = save(_cells(members, settings.block_shingles // 64 + 1), n_cut=F.expr("count_if(n_parts > 1)"))
 
     seats = save(_overlapping_parts(members, cells), weight=F.expr("coalesce(sum(weight), 0)"))
     seated = texts.join(sized(seats), "doc_id", "left_semi")
@@ -230,11 +276,36 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     levels = docs.sparkSession.sparkContext.broadcast(_word_levels(texts))
     with scratch_tables(docs.sparkSession) as save:
         profiles = save(_profiles(texts, settings, levels))
-        groups = _groups(texts, profiles.where("doc_id IS NOT NULL AND n_shingles > 0"), settings, save)
+        groups = _groups(texts, profiles.where(_LINKABLE), settings, save)
         grouped = profiles.join(groups, "doc_id", "left")
         return save_table(grouped.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"))
 
 
+def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> SimilarPairs:
+    """Every link of the join with its exact similarity, for reviewing groups or choosing a threshold.
+
+    `members` has each row's `doc_id` and `representative`, the smallest id with the same non-empty set, or else
+    its own. `pairs` has `doc_id`, the larger `other_id` and the `similarity` of every two representatives that
+    link, so copies add no pairs. Odd rows count as in `near_duplicate_groups`, and an id with several texts has
+    the highest similarity of any. Mutually similar texts have quadratically many links, which are all listed;
+    `near_duplicate_groups` finds their group without that cost.
+    """
+    texts = ids_and_texts(docs)
+    levels = docs.sparkSession.sparkContext.broadcast(_word_levels(texts))
+    with scratch_tables(docs.sparkSession) as save:
+        profiles = save(_profiles(texts, settings, levels))
+        linkable = profiles.where(_LINKABLE)
+        copies = sized(_copies(linkable, save))
+        members = _cell_members(linkable.join(copies, ["digest", "doc_id"], "left_anti"), save)
+        meetings = _all_meetings(members, settings.block_shingles // 4 + 1, save)
+        seats = save(meetings, weight=F.expr("coalesce(sum(weight), 0)"))
+        represented = profiles.join(copies.distinct(), ["digest", "doc_id"], "left")
+        return SimilarPairs(
+            save_table(_scored_pairs(seats, texts, settings)),
+            save_table(represented.selectExpr("doc_id", "coalesce(original, doc_id) AS representative")),
+        )
+
+
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep the smallest id of each group, unchanged, and a repeated row of it once. Rows without an id all stay."""
     groups = near_duplicate_groups(docs, settings).where("doc_id IS NOT NULL")

@@ -62,10 +62,11 @@ class InvertedIndex:
         self._places[order] = np.arange(len(order))
         self.n_shared = np.bincount(self._members[~(opens_list[:-1] & opens_list[1:])], minlength=self._n_sets)
 
-    def divide_skip(self, query: int, candidates: np.ndarray, required: np.ndarray) -> Iterator[int]:
+    def divide_skip(self, query: int, candidates: np.ndarray, required: np.ndarray) -> Iterator[tuple[int, int]]:
         """Those of the sorted `candidates`, all before set `query`, that share their `required` overlap with it.
 
-        Only the short lists are merged. The long ones are binary-probed for the sets that the merge lets through.
+        Each comes with its overlap. Only the short lists are merged. The long ones are binary-probed for the sets
+        that the merge lets through.
         """
         ends = self._places[self._offsets[query] : self._offsets[query + 1]]
         starts = self._list_starts[ends]
@@ -83,29 +84,51 @@ class InvertedIndex:
                 probes = long_lists + candidates[choice]
                 count += np.count_nonzero(self._postings[self._postings.searchsorted(probes)] == probes)
                 if count >= required[choice]:
-                    yield int(candidates[choice])
+                    yield int(candidates[choice]), int(count)
 
 
-def connect_similar(elements: np.ndarray, offsets: np.ndarray, labels: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Give non-empty sets whose Jaccard similarity reaches `threshold` the smaller of their labels, transitively.
-
-    Sets that already have one label are never compared, so a group of near copies takes one search per member.
-    """
+def _index_by_size(elements: np.ndarray, offsets: np.ndarray) -> tuple[InvertedIndex, np.ndarray, np.ndarray]:
+    """An index in which the sets are numbered smallest first, and their sizes and former numbers in that order."""
     by_size = np.argsort(np.diff(offsets), stable=True)
-    sizes, labels = np.diff(offsets)[by_size], labels[by_size]
-    index = InvertedIndex(elements[ranges(offsets[by_size], sizes)], offsets_of(sizes))
+    sizes = np.diff(offsets)[by_size]
+    return InvertedIndex(elements[ranges(offsets[by_size], sizes)], offsets_of(sizes)), sizes, by_size
+
+
+def _searches(
+    index: InvertedIndex, sizes: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each set that an earlier one could be similar to, with those candidates and the overlaps that they need."""
     first_large_enough = np.searchsorted(sizes, at_least(threshold, sizes))
     share_of_both = threshold / (1 + threshold)
-
     for query in np.flatnonzero(index.n_shared >= at_least(threshold, sizes)).tolist():
         smaller = np.arange(first_large_enough[query], query)
         required = at_least(share_of_both, sizes[smaller] + sizes[query])
-        is_open = required <= np.minimum(index.n_shared[smaller], index.n_shared[query])
-        while (is_open := is_open & (labels[smaller] != labels[query])).any():
-            match = next(index.divide_skip(query, smaller[is_open], required[is_open]), None)
+        possible = required <= np.minimum(index.n_shared[smaller], index.n_shared[query])
+        if possible.any():
+            yield query, smaller[possible], required[possible]
+
+
+def find_similar(elements: np.ndarray, offsets: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, int, float]]:
+    """The numbers of every two non-empty sets whose Jaccard similarity reaches `threshold`, and that similarity."""
+    index, sizes, by_size = _index_by_size(elements, offsets)
+    for query, candidates, required in _searches(index, sizes, threshold):
+        for match, overlap in index.divide_skip(query, candidates, required):
+            yield by_size[match], by_size[query], overlap / (sizes[match] + sizes[query] - overlap)
+
+
+def connect_similar(elements: np.ndarray, offsets: np.ndarray, labels: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Give non-empty sets whose Jaccard similarity reaches `threshold` the smaller of their labels, transitively.
+
+    Sets that already have one label are never compared, so a group of near copies takes one search per member.
+    """
+    index, sizes, by_size = _index_by_size(elements, offsets)
+    labels = labels[by_size]
+    for query, candidates, required in _searches(index, sizes, threshold):
+        match = -1
+        while (is_open := (candidates > match) & (labels[candidates] != labels[query])).any():
+            match, _ = next(index.divide_skip(query, candidates[is_open], required[is_open]), (None, 0))
             if match is None:
                 break
             low, high = sorted((labels[query], labels[match]))
             labels[labels == high] = low
-            is_open &= smaller > match
     return labels[np.argsort(by_size)]

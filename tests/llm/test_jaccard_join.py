@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from frostline.llm import components, frames, jaccard_join
 from frostline.llm.components import connected_components
-from frostline.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_groups
-from frostline.llm.overlap_search import InvertedIndex, connect_similar, merge_skip
+from frostline.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from frostline.llm.overlap_search import InvertedIndex, connect_similar, find_similar, merge_skip
 from frostline.llm.queries import near_copies
 from frostline.llm.scratch import save_table
 from frostline.llm.text import offsets_of
@@ -43,6 +43,11 @@ def plain_components(labelled_sets, threshold):
     return component
 
 
+def plain_pairs(labelled_sets, threshold):
+    scored = ((a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(labelled_sets, 2))
+    return sorted((min(a, b), max(a, b), float(similarity)) for a, b, similarity in scored if similarity >= threshold)
+
+
 def plain_groups(rows, join):
     sets = [(row[0], shingles(row[1], join.shingle_words)) for row in rows]
     component = plain_components(sets, join.share)
@@ -75,7 +80,15 @@ def test_merge_skip_counts_like_a_plain_loop(lists, threshold, wanted):
 def test_divide_skip_finds_all_sets_with_the_overlap(sets, query, overlap):
     index = InvertedIndex(*packed([*sets, sorted(query)]))
     found = index.divide_skip(len(sets), np.arange(len(sets)), np.full(len(sets), overlap))
-    assert list(found) == [number for number, one in enumerate(sets) if len(query.intersection(one)) >= overlap]
+    overlaps = [(number, len(query.intersection(one))) for number, one in enumerate(sets)]
+    assert list(found) == [(number, shared) for number, shared in overlaps if shared >= overlap]
+
+
+@many_examples
+@given(sets=small_sets, threshold=st.sampled_from([Fraction(1, 2), Fraction(2, 3), Fraction(4, 5), Fraction(1)]))
+def test_block_search_lists_each_similar_pair_once(sets, threshold):
+    found = [(min(a, b), max(a, b), similarity) for a, b, similarity in find_similar(*packed(sets), threshold)]
+    assert sorted(found) == plain_pairs(list(enumerate(map(set, sets))), threshold)
 
 
 @many_examples
@@ -127,6 +140,31 @@ def test_large_group_of_near_copies_is_searched_in_small_meetings(spark, monkeyp
     assert max(meetings) < 100 and sum(meetings) <= 2 * 3000
 
 
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_pairs_are_all_links_between_distinct_sets(spark, monkeypatch, limit):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT", limit)
+    rng, texts, join = random.Random(2), [prose(90, seed) for seed in range(2)], JoinSettings(3, 0.8, 20_000)
+    while len(texts) < 150:
+        texts.append(edited(rng.choice(texts), rng.randint(0, 3), rng))
+    rows = list(zip(rng.sample(range(10_000), len(texts)), texts, strict=True))
+    sets = {doc_id: frozenset(shingles(text, join.shingle_words)) for doc_id, text in rows}
+    representative = {sets[doc_id]: doc_id for doc_id in sorted(sets, reverse=True)}
+    expected = plain_pairs([(doc_id, found) for found, doc_id in representative.items()], join.share)
+    assert len(representative) < len(rows) < len(expected)
+
+    pairs, members = similar_pairs(documents(spark, rows), join)
+    assert_rows(pairs, expected)
+    assert_rows(members, [(doc_id, representative[found]) for doc_id, found in sets.items()])
+
+
+def test_pairs_of_awkward_documents(spark):
+    text, other = "a b c d e f g h i j", "k l m n o"
+    rows = [(1, text), (2, text), (2, text), (3, f"{text} x"), (3, other), (4, None), (5, ""), (None, text)]
+    pairs, members = similar_pairs(documents(spark, rows, clashing=True), JoinSettings(1, 0.9))
+    assert_rows(pairs, [(1, 3, 10 / 11)])
+    assert_rows(members, [(1, 1), (2, 1), (2, 1), (3, 3), (3, 3), (4, 4), (5, 5), (None, None)])
+
+
 def test_awkward_documents(awkward, awkward_rows):
     expected = plain_groups(awkward_rows, JoinSettings())
     assert_rows(near_duplicate_groups(awkward), expected)
@@ -137,6 +175,7 @@ def test_awkward_documents(awkward, awkward_rows):
 
 def test_empty_table_has_no_groups(nothing):
     assert near_duplicate_groups(nothing).isEmpty()
+    assert all(table.isEmpty() for table in similar_pairs(nothing))
 
 
 def test_query_equals_the_comparison_of_all_pairs(spark, medium_data):
