@@ -56,3 +56,25 @@ def assign_shards(
     place = F.row_number().over(Window.partitionBy("shard", stripe).orderBy(*order)) - 1
     numbered = placed.join(F.broadcast(starts), same_stripe, "left").withColumn("slot", F.col(start)["slot"] + place)
     return numbered.drop(stripe, start)
+
+
+def moved_rows(rows: DataFrame, before: Sequence[float], after: Sequence[float], key: str = "doc_id") -> DataFrame:
+    """The rows that change their shard when the weights do, with `old_shard` and the new `shard`.
+
+    Nothing is shuffled. Rows with an equal or a null key move together, and equal weights move none.
+    """
+    shards = {"old_shard": rendezvous_shard(F.col(key), before), "shard": rendezvous_shard(F.col(key), after)}
+    return rows.withColumns(shards).where("old_shard != shard")
+
+
+def write_shards(rows: DataFrame, path: str, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
+    """Write every row to the Parquet folder `shard=<number>` under the new `path`, and return the files' manifest.
+
+    The manifest has `shard`, `file`, `n_bytes` and `n_rows`. A large shard is split over tasks and files, also if
+    one key fills it. A `shard` column of `rows` is replaced. No rows give no files, and an existing `path` fails.
+    """
+    placed = rows.withColumn("shard", rendezvous_shard(F.col(key), weights))
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path, compression="zstd")
+    written = rows.sparkSession.read.schema("shard int").parquet(path)
+    files = written.selectExpr("shard", "_metadata.file_name AS file", "_metadata.file_size AS n_bytes")
+    return files.groupBy(*files.columns).agg(F.count("*").alias("n_rows"))
