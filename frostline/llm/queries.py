@@ -24,9 +24,14 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 RECORD_HEADER_BYTES = 16
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `documents`: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
-    return use_all_cores(spark.read.parquet(table_path(data_dir, "documents")))
+    return spark.read.parquet(table_path(data_dir, "documents"))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `documents` for operators that run Python, which gain from all cores even if the table is one small file."""
+    return use_all_cores(scan_documents(spark, data_dir))
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 40) -> DataFrame:
     """Each document's shard and slot, its record's size and checksum, and its shard if there were one more."""
-    records = read_documents(spark, data_dir).select(
+    records = scan_documents(spark, data_dir).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + RECORD_HEADER_BYTES).alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
@@ -90,7 +95,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether they are usual for its language and source."""
-    return quality_verdicts(read_documents(spark, data_dir)).drop("row_hash")
+    return quality_verdicts(scan_documents(spark, data_dir)).drop("row_hash")
 
 
 def best_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
