@@ -12,6 +12,7 @@ from frostline.config import HORIZON, STEP
 from frostline.functions.periods import has_prefix
 from frostline.functions.timestamps import EPOCH, MICROSECOND, time_literal, whole_spans
 from frostline.operators.sequences import IDS_PER_BLOCK, Ordering, id_block, with_ids
+from frostline.session import in_bounded_tasks
 
 TARGET = ["series_id", "target_ts"]
 BATCH = ["series_id", "issued_at", "model_id"]
@@ -98,10 +99,12 @@ def revisions(log: DataFrame, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
     """How the prediction moved for every target that was forecast at least twice.
 
     Versions are summarised per block of ids first. The jump between two blocks follows from their summaries.
+    The log is counted first, to keep the tasks of both steps at a fixed size.
     """
     ordering = Ordering(TARGET, ["forecast_id"], id_block("forecast_id", ids_per_block))
+    n_rows = log.count()
     blocks = (
-        ordering.with_block(log.where("predicted IS NOT NULL"))
+        in_bounded_tasks(ordering.with_block(log.where("predicted IS NOT NULL")), ordering.block_keys, n_rows)
         .withColumn("jump", F.abs(F.col("predicted") - F.lag("predicted").over(ordering.within_block)))
         .groupBy(*ordering.block_keys)
         .agg(
@@ -115,7 +118,8 @@ def revisions(log: DataFrame, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
         )
     )
     return (
-        blocks.withColumn("jump_into", F.abs(F.col("first") - F.lag("last").over(ordering.across_blocks)))
+        in_bounded_tasks(blocks, TARGET, n_rows)
+        .withColumn("jump_into", F.abs(F.col("first") - F.lag("last").over(ordering.across_blocks)))
         .groupBy(*TARGET)
         .agg(
             F.sum("n").alias("n_versions"),

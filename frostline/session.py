@@ -1,5 +1,6 @@
 """Sessions, the cluster's shared folder, and small helpers for running work on them."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -22,6 +23,7 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
+ROWS_PER_TASK = 400_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -72,6 +74,16 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], size: int, per_task: int | None = None) -> DataFrame:
+    """Shuffle `rows` by `keys` into tasks that each get about `per_task` of their `size`, by default a row count.
+
+    Adaptive execution goes by compressed bytes, which say little about the memory that a sort or an aggregate
+    takes. Here more input makes more tasks instead of larger ones.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(size / (per_task or ROWS_PER_TASK))), *keys)
+
+
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """Turn a few records, such as a model or a run's figures, into a DataFrame without starting a job."""
     struct = StructType.fromDDL(schema)

@@ -123,6 +123,15 @@ def test_revisions_do_not_depend_on_the_block_length(spark, odd_data, ids_per_bl
     assert_same_rows(found, run_sql(forecasting_sql.FORECAST_REVISIONS, odd_data))
 
 
+def test_a_longer_log_is_revised_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("frostline.session.ROWS_PER_TASK", 10)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    rows = [(number, number // 2, START, START + STEP, number % 2 * 1.5, "m") for number in range(10 * tasks)]
+    found = revisions(frame(spark, schemas.FORECAST_LOG, rows))
+    assert found.rdd.getNumPartitions() == tasks
+    assert_rows(found, [(series_id, START + STEP, 2, 0.0, 1.5, 1.5, 1.5) for series_id in range(5 * tasks)])
+
+
 def test_every_log_line_ends_up_in_exactly_one_table(spark, store, odd_data):
     lines = read_table(spark, odd_data, "service_log")
     requests = load_service_log(store, lines)
