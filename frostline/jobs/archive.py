@@ -15,14 +15,21 @@ from frostline.sources.landing import stream_texts
 from frostline.sources.provider_files import locate_files
 from frostline.sources.store import Store
 from frostline.sources.table import write_name
-from frostline.streaming.runner import Sink, start_stream
+from frostline.streaming.runner import Sink, start_stream, unless_set
 
 _BUCKET = ["series_id", "ts"]
+# By default Spark looks up each file of a batch in a task of its own, and reads at most 32 files per task.
+_SMALL_FILES = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.files.openCostInBytes": "64k",
+}
 
 
 def _catch_up(store: Store, job: str, folder: str, sink: Sink) -> None:
     name = f"{job}-{write_name(folder.rstrip('/'))}"
-    start_stream(store, name, stream_texts(store.spark, folder), sink).awaitTermination()
+    # A file source consults the session that made it, not the stream's copy, so the settings must last to the end.
+    with unless_set(store.spark, _SMALL_FILES):
+        start_stream(store, name, stream_texts(store.spark, folder), sink).awaitTermination()
 
 
 def _merge_exports(store: Store, files: DataFrame, name: str) -> None:

@@ -28,7 +28,7 @@ _STARTING = threading.Lock()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply `defaults` where the session has no setting of its own. A stream copies them when it starts."""
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:
@@ -48,7 +48,7 @@ def start_stream(
     Started again on the same store, the stream resumes where it stopped.
     """
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    with _STARTING, _unless_set(rows.sparkSession, _STREAM_DEFAULTS):
+    with _STARTING, unless_set(rows.sparkSession, _STREAM_DEFAULTS):
         return (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{store.root}/stream_progress/{name}")

@@ -2,9 +2,11 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from frostline.jobs.archive import load_exports, load_provider_files
 from frostline.plans.ingest import ingest_provider_files
@@ -120,3 +122,21 @@ def test_provider_files_give_the_means_of_their_sites(spark, small_data):
 
 def test_no_provider_files_give_no_rows(spark, empty_data):
     assert ingest_provider_files(spark, empty_data).isEmpty()
+
+
+def test_many_small_files_share_their_tasks(spark, store, tmp_path):
+    most_tasks = 32 + 2 * spark.sparkContext.defaultParallelism
+    n_files, folder = 40 * most_tasks, tmp_path / "many"
+    folder.mkdir()
+    for number in range(n_files):
+        (folder / f"1_{number}.csv").write_bytes(export(f"{HOURS[0]},2.0"))
+    wait = StreamingQuery.awaitTermination
+    with patch.object(StreamingQuery, "awaitTermination", autospec=True, side_effect=wait) as waited:
+        history = load_exports(store, str(folder))
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(waited.call_args.args[0].runId))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= most_tasks
+    assert tuples(history) == [(1, START, 2.0, n_files)]
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
