@@ -13,7 +13,13 @@ from frostline.plans.workspace import new_store
 from frostline.session import materialize
 from frostline.sources.archive_csv import malformed_lines, parse_lines, split_lines
 from frostline.sources.dataset import read_table, table_path
-from frostline.sources.feed_json import distinct_downloads, hourly_rows, parse_downloads, rejected_downloads
+from frostline.sources.feed_json import (
+    distinct_downloads,
+    downloads_to_parse,
+    hourly_rows,
+    parse_downloads,
+    rejected_downloads,
+)
 from frostline.sources.landing import land_texts, safe_name
 
 RUN_DAY = date(2025, 2, 25)
@@ -37,7 +43,7 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an ingest would make of each download: its outcome, the rows it offers, and how many are new."""
     payloads, observations = (read_table(spark, data_dir, name) for name in ("feed_payloads", "observations"))
-    downloads = materialize(with_offers(parse_downloads(distinct_downloads(payloads))))
+    downloads = materialize(with_offers(parse_downloads(downloads_to_parse(payloads))))
     return account_for(downloads, first_offers(downloads).join(observations, ["series_id", "ts"], "left_anti"))
 
 
