@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 
-from frostline.llm.text import binary_array, raw_bytes
+from frostline.llm.text import binary_array, offsets_of
 
 PARCELS = "address int, kind string, sender int, records binary, amount double"
 
@@ -42,17 +42,18 @@ class Inbox:
 
     def __init__(self, parcels: pa.Table) -> None:
         self.address: int = parcels["address"][0].as_py()
-        self._parcels = parcels
+        self._parcels, self._senders = parcels, parcels["sender"].to_numpy()
 
     def records(self, kind: str, layout: DTypeLike) -> np.ndarray:
         """All records of a kind, in the order of their senders."""
-        return raw_bytes(self._of_kind(kind)["records"].combine_chunks())[0].view(layout)
+        records = self._parcels["records"]
+        return np.frombuffer(b"".join(records[row].as_buffer() for row in self._rows_of(kind).tolist()), layout)
 
     def reply(self, asked: str, layout: DTypeLike, kind: str, answers: np.ndarray) -> pa.Table:
         """Parcels that return one answer to the sender of each record of the kind `asked`."""
-        questions = self._of_kind(asked)
-        cuts = raw_bytes(questions["records"].combine_chunks())[1] // np.dtype(layout).itemsize
-        return _parcels(kind, questions["sender"].to_numpy(), self.address, binary_array(answers, cuts))
+        rows = self._rows_of(asked)
+        cuts = offsets_of(pc.binary_length(self._parcels["records"]).to_numpy()[rows]) // np.dtype(layout).itemsize
+        return _parcels(kind, self._senders[rows], self.address, binary_array(answers, cuts))
 
     def keep(self, kind: str, records: np.ndarray, number: int = 0) -> pa.Table:
         """A parcel for this same address in a later step. `number` orders several of one kind."""
@@ -62,8 +63,9 @@ class Inbox:
         """A parcel with only an `amount`, for Spark to add up over all addresses."""
         return _parcels(kind, np.array([self.address]), 0, pa.array([b""]), amount)
 
-    def _of_kind(self, kind: str) -> pa.Table:
-        return self._parcels.filter(pc.equal(self._parcels["kind"], kind)).sort_by("sender")
+    def _rows_of(self, kind: str) -> np.ndarray:
+        rows = np.flatnonzero(pc.equal(self._parcels["kind"], kind).to_numpy())
+        return rows[np.argsort(self._senders[rows], kind="stable")]
 
 
 def deliver(parcels: DataFrame, n_tasks: int, handle: Callable[[Inbox], Iterable[pa.Table]]) -> DataFrame:

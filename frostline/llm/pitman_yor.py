@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.frames import ids_and_texts, task_count, text_size
+from frostline.llm.hashed_keys import number_keys, run_starts, sort_with_order
 from frostline.llm.parcels import PARCELS, Inbox, deliver, scatter
 from frostline.llm.scratch import figures, save_table, scratch_tables
 from frostline.llm.seating import draw_tables
@@ -33,6 +34,10 @@ BOUNDARY = np.uint64(1)
 
 _TEXT_BYTES_PER_TASK = 10 << 20
 _MIN_RANGES = 32
+# Words and repeated pairs are the smaller part of a range, so a task that gets only those takes several ranges.
+_RANGES_PER_LIGHT_TASK = 3
+# While this much text is hashed, its arrays stay in the processor's cache.
+_TEXT_BYTES_AT_ONCE = 1 << 18
 
 _KEY = np.dtype("<u8")
 _PAIR = np.dtype([("context", _KEY), ("dish", _KEY), ("count", "<i8")])
@@ -82,7 +87,7 @@ def _records(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts in one array, each text's words followed by `BOUNDARY`, and their number per text."""
     tokens, counts = [], []
-    for rows in bounded_slices(texts):
+    for rows in bounded_slices(texts, _TEXT_BYTES_AT_ONCE):
         words = split_words(texts[rows], fold_case=True)
         tokens.append(np.insert(hash_words(words), words.offsets[1:], BOUNDARY))
         counts.append(np.diff(words.offsets) + 1)
@@ -93,48 +98,52 @@ def _pair_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
     return mix(contexts * ODD_MULTIPLIER + dishes)
 
 
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+def _totals(places: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(places, counts, size).astype(np.int64)
 
 
-def _merged(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One record per key, with its counts added up, and the keys, both in key order."""
-    order = np.argsort(keys)
-    starts = _run_starts(keys[order])
-    merged = records.take(order[starts])
-    for name in {"count", "tables", "served"}.intersection(records.dtype.names):
-        merged[name] = np.add.reduceat(records[name][order], starts)
-    return merged, keys[order[starts]]
+def _number_words(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of the pairs in key order, and the place of each context and each dish among them."""
+    words, places = number_keys(np.concatenate([pairs["context"], pairs["dish"]]))
+    return words, places[: len(pairs)], places[len(pairs) :]
 
 
-def _word_tallies(kind: str, pairs: np.ndarray, tables: np.ndarray, n_ranges: int, sender: int) -> pa.Table:
-    as_context = _records(_TALLY, pairs["context"], 0, tables, 0)
-    tallies = np.concatenate([as_context, _records(_TALLY, pairs["dish"], pairs["count"], 0, tables)])
-    return scatter(kind, *_merged(tallies, tallies["key"]), n_ranges, sender)
+def _word_tallies(
+    words: np.ndarray, context: np.ndarray, dish: np.ndarray, counts: np.ndarray, tables: np.ndarray
+) -> np.ndarray:
+    totals = partial(_totals, size=len(words))
+    return _records(_TALLY, words, totals(dish, counts), totals(context, tables), totals(dish, tables))
 
 
 def _count_pairs(n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in bounded_slices(batch["text"], _TEXT_BYTES_PER_TASK):
             tokens = token_hashes(batch["text"][rows])[0]
-            contexts = np.roll(tokens, 1)
-            pairs, keys = _merged(_records(_PAIR, contexts, tokens, 1), _pair_keys(contexts, tokens))
-            yield from scatter("pairs", pairs, keys, n_ranges).to_batches()
+            keys, order = sort_with_order(_pair_keys(np.roll(tokens, 1), tokens))
+            starts = run_starts(keys)
+            first = order[starts]
+            pairs = _records(_PAIR, tokens[first - 1], tokens[first], np.diff(starts, append=len(keys)))
+            yield from scatter("pairs", pairs, keys[starts], n_ranges).to_batches()
 
 
 def _own_pairs(n_ranges: int, inbox: Inbox) -> Iterator[pa.Table]:
     """A pair seen once has one table in every seating, so only repeated pairs take part in the sweeps."""
     offered = inbox.records("pairs", _PAIR)
-    pairs, keys = _merged(offered, _pair_keys(offered["context"], offered["dish"]))
+    keys, order = sort_with_order(_pair_keys(offered["context"], offered["dish"]))
+    starts = run_starts(keys)
+    pairs = offered.take(order[starts])
+    pairs["count"] = np.diff(offsets_of(offered["count"][order])[np.append(starts, len(keys))])
     single = pairs["count"] == 1
-    yield inbox.keep("singles", keys[single])
-    yield inbox.keep("repeats", pairs[~single])
-    yield _word_tallies("tallies", pairs, single, n_ranges, inbox.address)
+    yield inbox.keep("singles", keys[starts[single]])
+    yield inbox.keep("repeats", pairs.compress(~single))
+    tallies = _word_tallies(*_number_words(pairs), pairs["count"], single)
+    yield scatter("tallies", tallies, tallies["key"], n_ranges, inbox.address)
 
 
 def _own_words(inbox: Inbox) -> Iterator[pa.Table]:
     tallies = inbox.records("tallies", _TALLY)
-    words = _merged(tallies, tallies["key"])[0]
+    keys, word = number_keys(tallies["key"])
+    words = _records(_TALLY, keys, *(_totals(word, tallies[name], len(keys)) for name in _TALLY.names[1:]))
     yield inbox.keep("words", words)
     yield inbox.report("n_words", len(words))
     yield inbox.report("n_tokens", words["count"].sum())
@@ -161,13 +170,15 @@ class _Sweep:
         """Seat the customers of each repeated pair, and tell the owners of its two words. Sweep 0 only guesses."""
         pairs, discount = inbox.records("repeats", _PAIR), self.settings.discount
         tables = np.rint(pairs["count"] ** discount).astype(np.int64)
+        words, context, dish = _number_words(pairs)
         if self.number:
-            context, dish = np.unique(np.stack([pairs["context"], pairs["dish"]]), return_inverse=True)[1]
             weights = inbox.records("weights", _WORD_WEIGHTS)
             per_table = weights["as_context"][context].astype(float) * weights["as_dish"][dish] / self.total_weight
             tables = draw_tables(pairs["count"], per_table, discount, self._random(0, inbox.address))
-        yield inbox.keep("pair_samples", (pairs["count"] - discount * tables).astype(np.float32), self.number)
-        yield _word_tallies("tables", pairs, tables, self.n_ranges, inbox.address)
+        if self.number > self.settings.burn_in:
+            yield inbox.keep("pair_samples", (pairs["count"] - discount * tables).astype(np.float32), self.number)
+        tallies = _word_tallies(words, context, dish, pairs["count"], tables)
+        yield scatter("tables", tallies, words, self.n_ranges, inbox.address)
 
     def seat_parent(self, inbox: Inbox) -> Iterator[pa.Table]:
         """Seat each word's customers in the parent, and draw the weights by which the next sweep seats the pairs."""
@@ -217,12 +228,14 @@ def fit_pitman_yor(docs: DataFrame, settings: PitmanYorSettings = PitmanYorSetti
     spark, texts = docs.sparkSession, ids_and_texts(docs).select("text")
     n_ranges = max(_MIN_RANGES, math.ceil(text_size(docs) / _TEXT_BYTES_PER_TASK))
     n_tasks = n_ranges if n_ranges > _MIN_RANGES else min(n_ranges, task_count(spark, 0, 1))
+    cores = spark.sparkContext.defaultParallelism
+    n_light = min(n_tasks, max(_MIN_RANGES, cores, math.ceil(n_ranges / _RANGES_PER_LIGHT_TASK)))
 
     with scratch_tables(spark) as save:
         counted = texts.mapInArrow(partial(_count_pairs, n_ranges), PARCELS)
         owned = save(deliver(counted, n_tasks, partial(_own_pairs, n_ranges)))
         singles, repeats = (save_table(_only(owned, kind)) for kind in ("singles", "repeats"))
-        words = save_table(deliver(_only(owned, "tallies"), n_tasks, _own_words), **_reported("n_words", "n_tokens"))
+        words = save_table(deliver(_only(owned, "tallies"), n_light, _own_words), **_reported("n_words", "n_tokens"))
     corpus = figures(words)
     parent_totals = _reported("total_weight", "parent_customers", "parent_tables")
 
@@ -230,8 +243,8 @@ def fit_pitman_yor(docs: DataFrame, settings: PitmanYorSettings = PitmanYorSetti
         sweep = _Sweep(settings, 0, n_ranges, int(corpus["n_words"]), corpus["n_words"], 1.0)
         to_seat, kept, totals = repeats, [], []
         for number in range(1 + settings.burn_in + settings.samples):
-            seated = deliver(to_seat, n_tasks, sweep.seat_contexts)
-            swept = save(deliver(seated.union(words), n_tasks, sweep.seat_parent), **parent_totals)
+            seated = deliver(to_seat, n_light, sweep.seat_contexts)
+            swept = save(deliver(seated.union(words), n_light, sweep.seat_parent), **parent_totals)
             parent = figures(swept)
             if number > settings.burn_in:
                 kept.append(_only(swept, "pair_samples", "word_samples"))
@@ -272,12 +285,12 @@ class _Scorer:
         tokens = token_hashes(block["text"].combine_chunks())[0]
         questions = []
         for kind, keys in (("word?", np.sort(tokens)), ("pair?", np.sort(_pair_keys(np.roll(tokens, 1), tokens)))):
-            distinct = keys[_run_starts(keys)]
+            distinct = keys[run_starts(keys)]
             questions.append(scatter(kind, distinct, distinct, self.n_ranges, block["block"][0].as_py()))
         return pa.concat_tables(questions)
 
     def answer(self, inbox: Inbox) -> Iterator[pa.Table]:
-        """One owner's answers. The last row of each table of answers stands for what was never seen."""
+        """One owner's answers. In each table of answers, the row after the owner's own stands for the unseen."""
         settings, words, pairs = self.settings, inbox.records("words", _TALLY), inbox.records("repeats", _PAIR)
         known = np.zeros(len(words) + 1, self._word_answer)
         known["count"][:-1] = words["count"]
@@ -285,19 +298,22 @@ class _Scorer:
         known["samples"]["as_context"][-1] = settings.strength
         yield inbox.reply("word?", _KEY, "word", known.take(_look_up(words["key"], inbox.records("word?", _KEY))))
 
-        known = np.zeros(len(pairs) + 1, self._pair_answer)
-        known["samples"][:-1] = inbox.records("pair_samples", np.float32).reshape(settings.samples, -1).T
-        asked, singles = inbox.records("pair?", _KEY), inbox.records("singles", _KEY)
-        answers = known.take(_look_up(_pair_keys(pairs["context"], pairs["dish"]), asked))
-        answers["samples"][_look_up(singles, asked) < len(singles)] = 1 - settings.discount
-        yield inbox.reply("pair?", _KEY, "pair", answers)
+        # All pairs seen once share one more row. Searches in key order stay in the processor's cache.
+        known = np.zeros(len(pairs) + 2, self._pair_answer)
+        known["samples"][:-2] = inbox.records("pair_samples", np.float32).reshape(settings.samples, -1).T
+        known["samples"][-1] = 1 - settings.discount
+        (asked, order), singles = sort_with_order(inbox.records("pair?", _KEY)), inbox.records("singles", _KEY)
+        repeat = _look_up(_pair_keys(pairs["context"], pairs["dish"]), asked)
+        rows = np.empty(len(asked), np.int32)
+        rows[order] = np.where(_look_up(singles, asked) < len(singles), len(pairs) + 1, repeat)
+        yield inbox.reply("pair?", _KEY, "pair", known.take(rows))
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The block's rows of `SCORES`."""
         settings, inbox = self.settings, Inbox(answers)
         tokens, n_tokens = token_hashes(block["text"].combine_chunks())
-        dish = np.unique(tokens, return_inverse=True)[1]
-        context, pair = np.roll(dish, 1), np.unique(_pair_keys(np.roll(tokens, 1), tokens), return_inverse=True)[1]
+        dish, pair = number_keys(tokens)[1], number_keys(_pair_keys(np.roll(tokens, 1), tokens))[1]
+        context = np.roll(dish, 1)
         words, pairs = inbox.records("word", self._word_answer), inbox.records("pair", self._pair_answer)
 
         summed = np.zeros(len(tokens))

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,21 @@ def test_awkward_documents_in_any_partitioning_and_number_of_passes(awkward, awk
     assert_same_rows(score_documents(awkward, again, passes=3), scores)
 
 
+def test_sweeps_take_several_ranges_per_task_and_sample_the_same(spark, monkeypatch):
+    # These texts are made up for the test.
+    rows = [(number, prose(200, number % 7)) for number in range(10)]
+    docs, brief = documents(spark, rows), PitmanYorSettings(burn_in=0, samples=1)
+    monkeypatch.setattr(pitman_yor, "_MIN_RANGES", 1)
+    monkeypatch.setattr(pitman_yor, "_TEXT_BYTES_PER_TASK", sum(len(text.encode()) for _, text in rows) // 6 + 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    with patch.object(pitman_yor, "deliver", side_effect=pitman_yor.deliver) as deliver:
+        shared = fit_pitman_yor(docs, brief)
+    assert [call.args[1] for call in deliver.call_args_list] == [6, 2, 2, 2, 2, 2]
+
+    monkeypatch.setattr(pitman_yor, "_RANGES_PER_LIGHT_TASK", 1)
+    assert sorted(shared.parcels.collect()) == sorted(fit_pitman_yor(docs, brief).parcels.collect())
+
+
 def test_model_of_nothing_scores_zero(spark, nothing):
     model = fit_pitman_yor(nothing, QUICK)
     assert score_documents(nothing, model).isEmpty()
