@@ -10,7 +10,7 @@ from frostline.streaming import forecasting, ingest, monitoring
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after ingesting downloads as they land. The first write wins, and no new key is too old."""
     store = new_store(spark, data_dir, "observations")
-    ingest.start_ingest(store, stream_table(spark, data_dir, "feed_payloads")).awaitTermination()
+    ingest.ingest_backlog(store, stream_table(spark, data_dir, "feed_payloads"))
     return store.observations.read()
 
 

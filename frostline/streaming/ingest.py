@@ -14,9 +14,9 @@ from frostline.functions.timestamps import bucket_start, time_literal
 from frostline.jobs.ingest import merge_downloads
 from frostline.operators.downloads import BY_LANDING
 from frostline.operators.readings import measured, resample
-from frostline.session import materialize, run_together
+from frostline.session import SMALL_SPLITS, materialize, run_together
 from frostline.sources.store import Store
-from frostline.streaming.runner import start_stream, start_upserts
+from frostline.streaming.runner import start_stream, start_upserts, unless_set
 
 GRACE = timedelta(hours=2)
 
@@ -33,6 +33,15 @@ def start_ingest(store: Store, payloads: DataFrame, every: timedelta | None = No
     return start_stream(store, "ingest", payloads, sink, every)
 
 
+def ingest_backlog(store: Store, payloads: DataFrame) -> None:
+    """Run `start_ingest` until all that has landed is merged, in scan tasks that do not grow with the backlog.
+
+    A file stream takes its split size from the session that made it, so the setting has to last for the whole run.
+    """
+    with unless_set(payloads.sparkSession, SMALL_SPLITS):
+        start_ingest(store, payloads).awaitTermination()
+
+
 def _thin_out_copies(readings: DataFrame) -> DataFrame:
     """Drop the copies within each Arrow batch.
 
